@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.plans import rentals
+from spindle.plans import rentals, rooms
 from spindle.sources.tables import Tables
 
 
@@ -95,3 +95,45 @@ def top_category_by_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_city_category_by_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return rentals.top_city_category_by_hours(t.rental, t.inventory, t.film_category, t.category, t.renter)
+
+
+# ---------------------------------------------------------------- rooms
+
+
+def students_per_room(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return rooms.students_per_room(t.rooms, t.students)
+
+
+def rooms_by_name_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return rooms.rooms_by_name_occupancy(t.rooms, t.students)
+
+
+def youngest_rooms(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return rooms.youngest_rooms(t.rooms, t.students)
+
+
+def room_age_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return rooms.room_age_spread(t.rooms, t.students)
+
+
+def room_oldest_resident(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return rooms.room_oldest_resident(t.rooms, t.students)
+
+
+def mixed_sex_rooms(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return rooms.mixed_sex_rooms(t.rooms, t.students)
+
+
+def student_birth_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rooms.student_birth_dates(_t(spark, base_dir).students)
+
+
+def room_load_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return rooms.room_load_validation(t.rooms, t.students)

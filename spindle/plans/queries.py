@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.plans import rentals, rooms
+from spindle.plans import census, rentals, rooms
 from spindle.sources.tables import Tables
 
 
@@ -137,3 +137,74 @@ def student_birth_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 def room_load_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return rooms.room_load_validation(t.rooms, t.students)
+
+
+# ---------------------------------------------------------------- census
+
+
+def census_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_clean(_t(spark, base_dir).census)
+
+
+def census_sex_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_sex_counts(_t(spark, base_dir).census)
+
+
+def census_mean_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_mean_age(_t(spark, base_dir).census)
+
+
+def census_country_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_country_share(_t(spark, base_dir).census)
+
+
+def census_age_by_salary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_age_by_salary(_t(spark, base_dir).census)
+
+
+def census_high_earner_education(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_high_earner_education(_t(spark, base_dir).census)
+
+
+def census_age_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_age_profile(_t(spark, base_dir).census)
+
+
+def census_group_max_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_group_max_age(_t(spark, base_dir).census)
+
+
+def census_marital_earnings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_marital_earnings(_t(spark, base_dir).census)
+
+
+def census_max_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_max_hours(_t(spark, base_dir).census)
+
+
+def census_hours_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_hours_pivot(_t(spark, base_dir).census)
+
+
+def census_age_group_earnings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_age_group_earnings(_t(spark, base_dir).census)
+
+
+def census_top_age_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_top_age_group(_t(spark, base_dir).census)
+
+
+def census_occupation_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_occupation_filter(_t(spark, base_dir).census)
+
+
+def census_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_column_profile(_t(spark, base_dir).census)
+
+
+def census_non_constant_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_non_constant_rows(_t(spark, base_dir).census)
+
+
+def census_distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_distinct_rows(_t(spark, base_dir).census)

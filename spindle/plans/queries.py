@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.plans import census, rentals, rooms
+from spindle.plans import audience, census, numeric, quality, rentals, rooms, series
 from spindle.sources.tables import Tables
 
 
@@ -208,3 +208,77 @@ def census_non_constant_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def census_distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return census.census_distinct_rows(_t(spark, base_dir).census)
+
+
+# ---------------------------------------------------------------- histories, numbers, quality
+
+
+def renter_store_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return series.renter_store_runs(t.rental, t.inventory)
+
+
+def max_payment_after_zero(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.max_payment_after_zero(_t(spark, base_dir).payment)
+
+
+def zero_first_max_payment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.zero_first_max_payment(_t(spark, base_dir).payment)
+
+
+def film_duration_negate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return numeric.film_duration_negate(_t(spark, base_dir).film)
+
+
+def payment_head_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return numeric.payment_head_rows(_t(spark, base_dir).payment)
+
+
+def film_length_vs_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return numeric.film_length_vs_threshold(_t(spark, base_dir).film)
+
+
+def film_pair_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return numeric.film_pair_distance(_t(spark, base_dir).film)
+
+
+def store_category_outer_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return numeric.store_category_outer_product(t.inventory, t.film_category)
+
+
+def staff_handoff_diagonal_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return numeric.staff_handoff_diagonal_product(t.payment, t.rental, t.renter)
+
+
+def customer_category_cover(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return numeric.customer_category_cover(t.rental, t.inventory, t.film_category)
+
+
+def payment_time_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.payment_time_parse(_t(spark, base_dir).payment)
+
+
+def payment_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return quality.payment_orphans(t.payment, t.rental)
+
+
+def rental_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return quality.rental_orphans(t.rental, t.inventory)
+
+
+def late_rental_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_rental_rows(_t(spark, base_dir).rental)
+
+
+def approx_distinct_renters_per_film(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return audience.approx_distinct_renters_per_film(t.rental, t.inventory)
+
+
+def actor_costar_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audience.actor_costar_components(_t(spark, base_dir).film_actor)

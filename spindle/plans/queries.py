@@ -7,10 +7,14 @@ report as a lazy DataFrame. Parameters take the documented defaults.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.plans import audience, census, numeric, quality, rentals, rooms, series
-from spindle.sources.tables import Tables
+from spindle.plans import audience, census, jobs, numeric, quality, rentals, rooms, series
+from spindle.session import new_work_dir, shared_dir
+from spindle.sources import keyed_table
+from spindle.sources.tables import RENTAL_TABLES, Tables
 
 
 def _t(spark: SparkSession, base_dir: str) -> Tables:
@@ -282,3 +286,26 @@ def approx_distinct_renters_per_film(spark: SparkSession, base_dir: str) -> Data
 
 def actor_costar_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return audience.actor_costar_components(_t(spark, base_dir).film_actor)
+
+
+# ---------------------------------------------------------------- jobs over the store tables
+
+
+def rental_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.rental_reports_job(spark, base_dir, new_work_dir(spark, "rental-reports"))
+
+
+def rental_catalog_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    tables = {name: getattr(t, name) for name in RENTAL_TABLES}
+    location = f"{shared_dir(spark)}/catalog"
+    load_id = hashlib.sha1(base_dir.encode()).hexdigest()[:16]
+    return keyed_table.load_catalog(spark, tables, "rental_store", location, load_id)
+
+
+def parameterized_rental_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    tables = {name: getattr(t, name) for name in RENTAL_TABLES}
+    return jobs.parameterized_sql(
+        spark, tables, jobs.STORE_REVENUE_BETWEEN_SQL, {"start_day": "2024-01-01", "end_day": "2025-01-01"}
+    )

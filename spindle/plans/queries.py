@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.plans import audience, census, jobs, numeric, quality, rentals, rooms, series
+from spindle.plans import audience, census, jobs, models, numeric, quality, rentals, rooms, series
 from spindle.session import new_work_dir, shared_dir
 from spindle.sources import keyed_table
 from spindle.sources.tables import RENTAL_TABLES, Tables
@@ -309,3 +309,19 @@ def parameterized_rental_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.parameterized_sql(
         spark, tables, jobs.STORE_REVENUE_BETWEEN_SQL, {"start_day": "2024-01-01", "end_day": "2025-01-01"}
     )
+
+
+# ---------------------------------------------------------------- models
+
+
+def census_salary_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.census_salary_classifier(_t(spark, base_dir).census)
+
+
+def census_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.census_segments(_t(spark, base_dir).census)
+
+
+def film_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return models.film_recommendations(t.rental, t.inventory, t.film)

@@ -139,17 +139,26 @@ SELECT store_id, category_id, copies * films AS value FROM x, y
 
 
 def staff_handoff_diagonal_product(payment: DataFrame, rental: DataFrame, renter: DataFrame) -> DataFrame:
-    """Per renter store: product of the non-zero diagonal of the (rental staff, payment staff) count matrix."""
+    """Per renter store: product of the non-zero diagonal of the (rental staff, payment staff) count matrix.
+
+    Cells are counted per (customer, rental staff, payment staff) before the
+    renter's store is looked up, so the renter join sees a handful of rows
+    per customer however many payments the customer made.
+    """
     pays = unique_payments(payment.select("payment_id", "customer_id", "staff_id", "rental_id")).where(
         F.col("rental_id").isNotNull()
     )
     rentals = unique_rentals(rental.select("rental_id", F.col("staff_id").alias("rental_staff")))
-    cells = (
+    per_customer = (
         pays.join(rentals, "rental_id")
-        .join(renter.select("customer_id", "store_id"), "customer_id")
-        .groupBy("store_id", F.col("rental_staff").alias("i"), F.col("staff_id").alias("j"))
+        .groupBy("customer_id", F.col("rental_staff").alias("i"), F.col("staff_id").alias("j"))
         .agg(F.count("*").alias("value"))
     )
+    cells = (
+        per_customer.join(renter.select("customer_id", "store_id"), "customer_id")
+        .groupBy("store_id", "i", "j")
+        .agg(F.sum("value").alias("value"))
+    )
     return diagonal_product(cells, ["store_id"])
 
 

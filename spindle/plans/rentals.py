@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.functions.dates import elapsed_hours, micros_between
+from spindle.functions.dates import elapsed_hours, micros_between, parse_timestamp
 from spindle.operators.relational import dense_top_n, top_k, top_per_group
 
 # City segments as (label, kind, pattern): a renter's city is in the first
@@ -58,19 +58,32 @@ def _category_names(category: DataFrame) -> DataFrame:
     return category.select("category_id", F.col("name").alias("category_name"))
 
 
+def payments_per_rental(payment: DataFrame, *extra: F.Column) -> DataFrame:
+    """Exact revenue and distinct payments per rental (and per ``extra`` keys derived from a payment).
+
+    Rows equal in ``payment_id`` are copies and share a rental, so one
+    shuffle by ``rental_id`` serves both the de-duplication and the sum: the
+    per-payment and per-rental aggregates run in the same tasks. A rental
+    has only a few payments, so no partition grows with a hot customer.
+    """
+    pays = payment.where(F.col("rental_id").isNotNull()).repartition("rental_id")
+    extra_cols = list(extra)
+    once = pays.groupBy("rental_id", "payment_id").agg(
+        F.first("amount").alias("amount"), *[F.first(c).alias(f"_x{i}") for i, c in enumerate(extra_cols)]
+    )
+    keys = ["rental_id"] + [f"_x{i}" for i in range(len(extra_cols))]
+    return once.groupBy(*keys).agg(F.sum("amount").alias("revenue"), F.count("*").alias("payments"))
+
+
 def revenue_per_film(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """Exact decimal revenue and distinct payments per film.
 
-    Payments are de-duplicated on ``payment_id`` (a balanced shuffle), then
-    summed per rental with map-side partial aggregation, so a rental or
-    customer holding a large share of payments never lands whole in one task.
+    Payments are reduced per rental in one shuffle (:func:`payments_per_rental`),
+    then summed per copy and per film with map-side partial aggregation, so
+    a copy or customer holding a large share of payments never lands whole
+    in one task.
     """
-    pays = unique_payments(payment.select("payment_id", "rental_id", "amount")).where(
-        F.col("rental_id").isNotNull()
-    )
-    per_rental = pays.groupBy("rental_id").agg(
-        F.sum("amount").alias("revenue"), F.count("*").alias("payments")
-    )
+    per_rental = payments_per_rental(payment.select("payment_id", "rental_id", "amount"))
     rentals = unique_rentals(rental.select("rental_id", "inventory_id"))
     per_copy = (
         per_rental.join(rentals, "rental_id")
@@ -322,17 +335,12 @@ def category_monthly_revenue(
     Payments are summed per (rental, month) before walking the rental, copy
     and film joins, so each join carries one row per key and month.
     """
-    from spindle.functions.dates import parse_timestamp
-
-    pays = (
-        unique_payments(payment.select("payment_id", "rental_id", "amount", "payment_date"))
-        .where(F.col("rental_id").isNotNull())
-        .withColumn("month", F.trunc(parse_timestamp("payment_date").cast("date"), "month"))
+    month = F.trunc(parse_timestamp("payment_date").cast("date"), "month")
+    per_rental = (
+        payments_per_rental(payment.select("payment_id", "rental_id", "amount", "payment_date"), month)
+        .withColumnRenamed("_x0", "month")
         .where(F.col("month").isNotNull())
     )
-    per_rental = pays.groupBy("rental_id", "month").agg(
-        F.sum("amount").alias("revenue"), F.count("*").alias("payments")
-    )
     rentals = unique_rentals(rental.select("rental_id", "inventory_id"))
     per_film = (
         per_rental.join(rentals, "rental_id")

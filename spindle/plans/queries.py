@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.plans import audience, census, jobs, models, numeric, quality, rentals, rooms, series
+from spindle.plans import audience, census, jobs, models, numeric, operations, quality, rentals, rooms, series
 from spindle.session import new_work_dir, shared_dir
 from spindle.sources import keyed_table
 from spindle.sources.tables import RENTAL_TABLES, Tables
@@ -325,3 +325,20 @@ def census_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 def film_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return models.film_recommendations(t.rental, t.inventory, t.film)
+
+
+# ---------------------------------------------------------------- store operations
+
+
+def overdue_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return operations.overdue_rentals(t.rental, t.inventory, t.film)
+
+
+def store_category_revenue_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return operations.store_category_revenue_share(t.payment, t.rental, t.inventory, t.film_category, t.category)
+
+
+def renter_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return operations.renter_cohort_retention(_t(spark, base_dir).rental)

@@ -1,7 +1,7 @@
 import pytest
 
-from oracle_check import assert_matches, duck
-from spindle.plans import numeric, quality, queries, series
+from oracle_check import assert_matches
+from spindle.plans import numeric, operations, quality, queries, series
 
 CASES = [
     ("renter_store_runs", series.RENTER_STORE_RUNS_SQL),
@@ -18,6 +18,9 @@ CASES = [
     ("payment_orphans", quality.PAYMENT_ORPHANS_SQL),
     ("rental_orphans", quality.RENTAL_ORPHANS_SQL),
     ("late_rental_rows", quality.LATE_RENTAL_ROWS_SQL),
+    ("overdue_rentals", operations.OVERDUE_RENTALS_SQL),
+    ("store_category_revenue_share", operations.STORE_CATEGORY_REVENUE_SHARE_SQL),
+    ("renter_cohort_retention", operations.RENTER_COHORT_RETENTION_SQL),
 ]
 
 

@@ -114,3 +114,32 @@ def test_distinct_renters_within_five_percent(spark, base):
     got = {r.film_id: r.renters_estimate for r in audience.approx_distinct_renters_per_film(t.rental, t.inventory).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[f] - exact[f]) <= 0.05 * exact[f] for f in exact)
+
+
+def test_relational_helpers_against_brute_force(spark):
+    from spindle.operators.relational import (
+        aligned_ratio,
+        dense_top_n,
+        filter_groups,
+        labelled_union,
+        multiset_equal,
+        rows_at_max,
+        top_k,
+    )
+
+    rows = [(1, "a", 5), (2, "a", 7), (3, "b", 7), (4, "b", 2), (5, "c", 1), (6, "c", None)]
+    df = spark.createDataFrame(rows, "id bigint, g string, v bigint")
+    assert [r.id for r in top_k(df, 2, [F.desc("v"), "id"]).collect()] == [2, 3]
+    assert sorted(r.id for r in dense_top_n(df, "v", 2).collect()) == [1, 2, 3]
+    assert sorted(r.id for r in rows_at_max(df, "v").collect()) == [2, 3]
+    kept = filter_groups(df, ["g"], F.col("_m") > 4, F.max("v").alias("_m"))
+    assert sorted(r.id for r in kept.collect()) == [1, 2, 3, 4]
+    num = spark.createDataFrame([("x", 1), ("y", 4)], "k string, n bigint")
+    den = spark.createDataFrame([("x", 2), ("z", 3), ("y", 0)], "k string, d bigint")
+    ratios = {r.k: r.r for r in aligned_ratio(num, den, "k", "n", "d", "r").collect()}
+    assert ratios == {"x": 0.5, "y": None, "z": None}
+    both = labelled_union([("one", df.limit(1).select("id")), ("two", df.where("id = 6").select("id"))], "label")
+    assert sorted((r.label, r.id) for r in both.collect()) == [("one", 1), ("two", 6)]
+    shuffled = df.repartition(3).orderBy(F.rand(5))
+    assert multiset_equal(df, shuffled).first().same
+    assert not multiset_equal(df, df.union(df.limit(1))).first().same

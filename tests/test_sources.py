@@ -106,3 +106,32 @@ def test_merge_keeps_latest_and_is_idempotent(spark, tmp_path):
         merge_into(batch, path, "k", "ts", buckets=4)
     got = sorted((r.k, r.v) for r in read_keyed(spark, path).collect())
     assert got == [(1, "a2"), (2, "b"), (3, "c")]
+
+
+def test_quarantine_splits_payments_once(spark, tmp_path):
+    from spindle.plans import quality
+
+    payment = spark.createDataFrame(
+        [(1, 1, 1, 10, "1.00", None), (1, 1, 1, 10, "1.00", None), (2, 1, 1, None, "2.00", None), (3, 1, 1, 99, "3.00", None)],
+        "payment_id bigint, customer_id bigint, staff_id bigint, rental_id bigint, amount string, payment_date string",
+    ).withColumn("amount", F.col("amount").cast("decimal(7,2)"))
+    rental = spark.createDataFrame([(10,)], "rental_id bigint")
+    clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    quality.quarantine_payments(payment, rental, clean, quarantine)
+    assert [r.payment_id for r in spark.read.parquet(clean).collect()] == [1]
+    got = sorted((r.payment_id, r.reason) for r in spark.read.parquet(quarantine).collect())
+    assert got == [(2, "no_rental_id"), (3, "unknown_rental")]
+
+
+def test_report_folders_in_every_format(spark, tmp_path):
+    from spindle.sources.exports import write_report_folders
+
+    reports = {
+        "a_b": spark.createDataFrame([(1, "x&y"), (2, None)], "id bigint, name string"),
+        "empty": spark.createDataFrame([], "id bigint"),
+    }
+    for fmt in ("json", "xml", "parquet"):
+        counts = write_report_folders(reports, str(tmp_path / fmt), fmt)
+        assert counts == {"a_b": 2, "empty": 0}
+    # A rerun replaces the earlier output.
+    assert write_report_folders(reports, str(tmp_path / "json"), "json") == {"a_b": 2, "empty": 0}

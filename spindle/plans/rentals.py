@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.functions.dates import elapsed_hours, micros_between, parse_timestamp
+from spindle.operators.quantiles import exact_percentiles
 from spindle.operators.relational import dense_top_n, top_k, top_per_group
 
 # City segments as (label, kind, pattern): a renter's city is in the first
@@ -510,14 +511,13 @@ def _store_hours(rental: DataFrame, inventory: DataFrame) -> DataFrame:
 def rental_hours_percentiles(rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of rental hours per store (linear interpolation).
 
-    Exact percentiles hold each store's values in the aggregation buffer; use
-    :func:`approx_rental_hours_quantiles` for very large histories.
+    Hours are continuous, so nearly every value is distinct; the exact
+    percentiles come from a range-partitioned sort that spreads each store
+    over many tasks (:func:`spindle.operators.quantiles.exact_percentiles`).
+    :func:`approx_rental_hours_quantiles` answers the same question from
+    bounded sketches.
     """
-    return _store_hours(rental, inventory).groupBy("store_id").agg(
-        F.count("*").alias("n"),
-        F.percentile("hours", 0.5).alias("p50"),
-        F.percentile("hours", 0.9).alias("p90"),
-    )
+    return exact_percentiles(_store_hours(rental, inventory), ["store_id"], "hours", [0.5, 0.9], ["p50", "p90"])
 
 
 def approx_rental_hours_quantiles(

@@ -143,3 +143,21 @@ def test_relational_helpers_against_brute_force(spark):
     shuffled = df.repartition(3).orderBy(F.rand(5))
     assert multiset_equal(df, shuffled).first().same
     assert not multiset_equal(df, df.union(df.limit(1))).first().same
+
+
+def test_exact_percentiles_match_numpy_for_any_partitioning(spark):
+    import numpy as np
+
+    from spindle.operators.quantiles import exact_percentiles
+
+    rng = np.random.default_rng(4)
+    groups = {"hot": rng.exponential(5.0, 3000), "one": np.array([2.5]), "two": np.array([1.0, 4.0])}
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("hot", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for parts in (1, 7, 32):
+        got = {r.g: (r.n, r.p50, r.p90) for r in exact_percentiles(df, ["g"], "v", [0.5, 0.9], ["p50", "p90"], parts).collect()}
+        for g, vs in groups.items():
+            n, p50, p90 = got[g]
+            assert n == len(vs)
+            assert p50 == pytest.approx(np.percentile(vs, 50), rel=1e-12)
+            assert p90 == pytest.approx(np.percentile(vs, 90), rel=1e-12)

@@ -4,11 +4,13 @@ A series is the rows of one group (say, one customer) in a total order. A
 plain ``Window.partitionBy(group)`` would put a whole series into one task,
 and one customer can hold a large share of all rows. These operators cut
 each series into *blocks*: a block column that never decreases along the
-order (a day of the timestamp, a range of ids). Work runs per
-``(group, block)``, and only a one-row-per-block summary crosses block
-borders: the last value of the previous block, or a running total of earlier
-blocks. That summary has as many rows per group as there are blocks, so even
-the hottest group stays small there.
+order (a day of the timestamp, a range of ids). One window pass runs per
+``(group, block)`` and also yields a one-row-per-block summary (first and
+last value, local counts). Only that summary crosses block borders, through
+a small window per group ordered by block, and is joined back on
+``(group, block)``, the partitioning the rows already have. The summary has
+as many rows per group as there are blocks, so even the hottest group stays
+small there.
 """
 
 from __future__ import annotations
@@ -22,8 +24,28 @@ from pyspark.sql.window import Window
 _BLK = "_blk"
 
 
-def _cols(cols: Sequence[Column | str]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
+def _local_pass(df: DataFrame, group: Sequence[str], order: Sequence[str], block: Column, value: str) -> DataFrame:
+    """Rows with their block, local lag, local position and the block's first and last value."""
+    ordered = Window.partitionBy(*group, _BLK).orderBy(*order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    v = F.col(value)
+    return df.withColumn(_BLK, block).select(
+        "*",
+        F.lag(v).over(ordered).alias("_lag"),
+        F.row_number().over(ordered).alias("_pos"),
+        F.first(v).over(whole).alias("_block_first"),
+        F.last(v).over(whole).alias("_block_last"),
+    )
+
+
+def _block_links(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per block: the last value of the group's previous block and whether there is one."""
+    across = Window.partitionBy(*group).orderBy(_BLK)
+    return blocks.select(
+        "*",
+        F.lag("_block_last").over(across).alias("_prev_last"),
+        F.lag(F.lit(True)).over(across).isNotNull().alias("_prev_block"),
+    )
 
 
 def with_previous(
@@ -41,47 +63,15 @@ def with_previous(
     whether a preceding row exists at all. ``order`` must be a total order
     within a group, and ``block`` must not decrease along it.
     """
-    local = Window.partitionBy(*group, _BLK).orderBy(*order)
-    staged = df.withColumn(_BLK, block).select(
-        "*",
-        F.lag(F.col(value)).over(local).alias("_lag"),
-        (F.row_number().over(local) == 1).alias("_first"),
+    rows = _local_pass(df, group, order, block, value)
+    blocks = _block_links(rows.where(F.col("_pos") == 1).select(*group, _BLK, "_block_last"), group).drop(
+        "_block_last"
     )
-    order_struct = F.struct(*[F.col(c) for c in order])
-    summary = staged.groupBy(*group, _BLK).agg(F.max_by(F.col(value), order_struct).alias("_last"))
-    across = Window.partitionBy(*group).orderBy(_BLK)
-    summary = summary.select(
-        *group,
-        _BLK,
-        F.lag("_last").over(across).alias("_prev_last"),
-        F.lag(F.lit(True)).over(across).isNotNull().alias("_prev_block"),
-    )
-    joined = staged.join(summary, [*group, _BLK])
-    return joined.select(
+    first = F.col("_pos") == 1
+    return rows.join(blocks, [*group, _BLK]).select(
         *df.columns,
-        _BLK,
-        F.when(F.col("_first"), F.col("_prev_last")).otherwise(F.col("_lag")).alias(out),
-        (~F.col("_first") | F.col("_prev_block")).alias(has_prev),
-    ).drop(_BLK)
-
-
-def running_count(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], block: Column, flag: str, out: str
-) -> DataFrame:
-    """Add the number of rows with a true ``flag`` up to and including each row of its group."""
-    local = Window.partitionBy(*group, _BLK).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    staged = df.withColumn(_BLK, block).withColumn(
-        "_local", F.sum(F.col(flag).cast("bigint")).over(local)
-    )
-    per_block = staged.groupBy(*group, _BLK).agg(F.count_if(F.col(flag)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(*group, _BLK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (
-        staged.join(offsets, [*group, _BLK])
-        .withColumn(out, F.col("_offset") + F.col("_local"))
-        .drop("_offset", "_local", _BLK)
+        F.when(first, F.col("_prev_last")).otherwise(F.col("_lag")).alias(out),
+        (~first | F.col("_prev_block")).alias(has_prev),
     )
 
 
@@ -93,15 +83,54 @@ def run_length_encode(
     Returns ``(*group, run_no, value, run_length)``; run numbers start at 1
     with the first row of the group, and NULL equals NULL. Decoding the runs
     in ``run_no`` order restores the series.
+
+    Runs are first formed inside each block (no shuffle beyond the block
+    partitioning); the block summary decides whether a block's first run
+    continues the previous block's last run and how many runs precede the
+    block; only the local runs, not the rows, are then shuffled to merge the
+    runs that cross block borders.
     """
-    prev = with_previous(df.select(*group, *order, value), group, order, block, value, "_prev", "_has_prev")
-    flagged = prev.withColumn(
-        "_new", ~F.col("_has_prev") | ~F.col("_prev").eqNullSafe(F.col(value))
+    rows = _local_pass(df.select(*group, *order, value), group, order, block, value)
+    local_start = (F.col("_pos") > 1) & ~F.col("_lag").eqNullSafe(F.col(value))
+    ordered = Window.partitionBy(*group, _BLK).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    numbered = running_count(flagged, group, order, block, "_new", "run_no")
-    return numbered.groupBy(*group, "run_no").agg(
-        F.first(value).alias(value), F.count("*").alias("run_length")
+    numbered = rows.select(
+        *group,
+        _BLK,
+        value,
+        "_pos",
+        "_block_first",
+        "_block_last",
+        F.sum(local_start.cast("bigint")).over(ordered).alias("_local_run"),
+    )
+    local_runs = numbered.groupBy(*group, _BLK, "_local_run").agg(
+        F.first(value).alias(value),
+        F.count("*").alias("_len"),
+        F.first("_block_first").alias("_block_first"),
+        F.first("_block_last").alias("_block_last"),
+    )
+    blocks = local_runs.groupBy(*group, _BLK).agg(
+        F.max("_local_run").alias("_inner"),
+        F.first("_block_first").alias("_block_first"),
+        F.first("_block_last").alias("_block_last"),
+    )
+    linked = _block_links(blocks, group)
+    opens = (~F.col("_prev_block") | ~F.col("_prev_last").eqNullSafe(F.col("_block_first"))).cast("bigint")
+    before = Window.partitionBy(*group).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = linked.select(
+        *group,
+        _BLK,
+        opens.alias("_opens"),
+        F.coalesce(F.sum(opens + F.col("_inner")).over(before), F.lit(0)).alias("_offset"),
+    )
+    placed = local_runs.join(offsets, [*group, _BLK]).select(
+        *group,
+        value,
+        "_len",
+        (F.col("_offset") + F.col("_opens") + F.col("_local_run")).alias("run_no"),
     )
+    return placed.groupBy(*group, "run_no").agg(F.first(value).alias(value), F.sum("_len").alias("run_length"))
 
 
 def max_after_marker(

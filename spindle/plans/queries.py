@@ -298,9 +298,10 @@ def rental_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def rental_catalog_load(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     tables = {name: getattr(t, name) for name in RENTAL_TABLES}
-    location = f"{shared_dir(spark)}/catalog"
-    load_id = hashlib.sha1(base_dir.encode()).hexdigest()[:16]
-    return keyed_table.load_catalog(spark, tables, "rental_store", location, load_id)
+    # One catalog per source folder; loading the same folder again is a replay.
+    tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
+    location = f"{shared_dir(spark)}/catalog-{tag}"
+    return keyed_table.load_catalog(spark, tables, f"rental_store_{tag}", location, f"load-{tag}")
 
 
 def parameterized_rental_sql(spark: SparkSession, base_dir: str) -> DataFrame:

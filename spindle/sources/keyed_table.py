@@ -109,14 +109,17 @@ def load_catalog(
     done = spark.table(f"`{database}`.`{LOADS_TABLE}`").where(F.col("load_id") == load_id).limit(1).count()
     if not done:
         for name, df in tables.items():
-            target = f"`{database}`.`{name}_data`"
-            cols = spark.table(target).columns
-            staged = df.withColumn("load_id", F.lit(load_id)).select(*cols)
-            (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .insertInto(target)
+            # A static partition spec replaces only this load's partition, so
+            # a retried load overwrites its own partial attempt and nothing else.
+            view = f"_load_{name}"
+            df.createOrReplaceTempView(view)
+            cols = ", ".join(f"`{c}`" for c in df.columns)
+            spark.sql(
+                f"INSERT OVERWRITE TABLE `{database}`.`{name}_data` PARTITION (load_id = :load_id) "
+                f"SELECT {cols} FROM `{view}`",
+                args={"load_id": load_id},
             )
+            spark.catalog.dropTempView(view)
         spark.createDataFrame([(load_id,)], "load_id string").write.insertInto(f"`{database}`.`{LOADS_TABLE}`")
     counts = []
     for name, df in tables.items():

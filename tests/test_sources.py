@@ -135,3 +135,24 @@ def test_report_folders_in_every_format(spark, tmp_path):
         assert counts == {"a_b": 2, "empty": 0}
     # A rerun replaces the earlier output.
     assert write_report_folders(reports, str(tmp_path / "json"), "json") == {"a_b": 2, "empty": 0}
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    path = str(tmp_path / "keyed-many")
+    merge_into(spark.range(200).select(F.col("id").alias("k"), F.lit("a").alias("v")), path, "k", None, buckets=16)
+    merge_into(spark.createDataFrame([(5, "b"), (500, "c")], "k bigint, v string"), path, "k", None, buckets=16)
+    rows = {r.k: r.v for r in read_keyed(spark, path).collect()}
+    assert len(rows) == 201 and rows[5] == "a" and rows[500] == "c"
+
+
+def test_catalog_loads_append_and_replay_safely(spark, tmp_path):
+    from spindle.sources.keyed_table import load_catalog
+
+    # Made-up store rows for two deliveries.
+    first = {"film": spark.createDataFrame([(1, "A"), (2, "B")], "film_id bigint, title string")}
+    second = {"film": spark.createDataFrame([(3, "C")], "film_id bigint, title string")}
+    loc = str(tmp_path / "catalog")
+    assert load_catalog(spark, first, "store_a", loc, "load-1").first().row_count == 2
+    assert load_catalog(spark, second, "store_a", loc, "load-2").first().row_count == 3
+    assert load_catalog(spark, second, "store_a", loc, "load-2").first().row_count == 3
+    assert sorted(r.film_id for r in spark.table("store_a.film").collect()) == [1, 2, 3]

@@ -112,12 +112,12 @@ def census_high_earner_education(
 
 
 def census_age_profile(census: DataFrame) -> DataFrame:
-    """Per (race, sex): count, mean, sample std, min, exact quartiles and max of age."""
+    """Per (race, sex): count, mean, sample std, min, exact quartiles and max of the non-null ages."""
     clean = census_clean(census.select("race", "sex", "age"))
     age = F.col("age")
     quartiles = F.percentile(age, [0.25, 0.5, 0.75])
     return (
-        clean.where(F.col("race").isNotNull() & F.col("sex").isNotNull())
+        clean.where(F.col("race").isNotNull() & F.col("sex").isNotNull() & age.isNotNull())
         .groupBy("race", "sex")
         .agg(
             F.count(age).alias("n"),
@@ -395,7 +395,7 @@ CENSUS_AGE_PROFILE_SQL = (
     _CLEAN_SQL
     + "SELECT race, sex, count(age) AS n, avg(age) AS mean, stddev_samp(age) AS std, min(age) AS min,"
     " quantile_cont(age, 0.25) AS p25, quantile_cont(age, 0.5) AS p50, quantile_cont(age, 0.75) AS p75,"
-    " max(age) AS max FROM c WHERE race IS NOT NULL AND sex IS NOT NULL GROUP BY race, sex"
+    " max(age) AS max FROM c WHERE race IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL GROUP BY race, sex"
 )
 
 CENSUS_GROUP_MAX_AGE_SQL = (

@@ -556,15 +556,17 @@ def _segment_labels(city_col: str = "city"):
 
 
 def _returned_rentals(rental: DataFrame) -> DataFrame:
-    """Returned rentals with their length in microseconds."""
+    """Microseconds of returned rentals summed per (customer, copy).
+
+    Summing before the renter and copy joins leaves one row per pair, so a
+    customer with a large share of all rentals brings at most one row per
+    copy they rented into the joins.
+    """
     return (
         unique_rentals(rental.select("rental_id", "inventory_id", "customer_id", "rental_date", "return_date"))
         .where(F.col("return_date").isNotNull())
-        .select(
-            "inventory_id",
-            "customer_id",
-            micros_between("rental_date", "return_date").cast("decimal(38,0)").alias("micros"),
-        )
+        .groupBy("customer_id", "inventory_id")
+        .agg(F.sum(micros_between("rental_date", "return_date").cast("decimal(38,0)")).alias("micros"))
     )
 
 

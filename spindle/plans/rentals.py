@@ -562,12 +562,21 @@ def _returned_rentals(rental: DataFrame) -> DataFrame:
     customer with a large share of all rentals brings at most one row per
     copy they rented into the joins.
     """
-    return (
-        unique_rentals(rental.select("rental_id", "inventory_id", "customer_id", "rental_date", "return_date"))
-        .where(F.col("return_date").isNotNull())
-        .groupBy("customer_id", "inventory_id")
-        .agg(F.sum(micros_between("rental_date", "return_date").cast("decimal(38,0)")).alias("micros"))
-    )
+    # Copies of a rental row share customer and copy, so one shuffle by the
+    # pair serves both the per-rental de-duplication and the per-pair sum; a
+    # (customer, copy) pair holds only a few rentals, so no task grows hot.
+    returned = rental.where(F.col("return_date").isNotNull()).select(
+        "rental_id",
+        "inventory_id",
+        "customer_id",
+        micros_between("rental_date", "return_date").cast("decimal(38,0)").alias("micros"),
+    )
+    once = (
+        returned.repartition("customer_id", "inventory_id")
+        .groupBy("customer_id", "inventory_id", "rental_id")
+        .agg(F.first("micros").alias("micros"))
+    )
+    return once.groupBy("customer_id", "inventory_id").agg(F.sum("micros").alias("micros"))
 
 
 def _film_category_names(film_category: DataFrame, category: DataFrame) -> DataFrame:

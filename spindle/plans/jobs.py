@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.plans import census, rentals, rooms
+from spindle.session import new_work_dir
 from spindle.sources.exports import counts_table, round_measures, write_report_document, write_report_folders
 from spindle.sources.files import Paths, read_json_arrays
 from spindle.sources.tables import RENTAL_TABLES, ROOMS, STUDENTS, read_table
@@ -64,8 +65,15 @@ def rental_reports_job(spark: SparkSession, tables_dir: str, out_dir: str, fmt:
 
 
 def census_answers_job(spark: SparkSession, csv_paths: Paths, out_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Read the census CSV extract, clean it and write the fourteen answers, one folder each."""
-    answers = census.census_answers(census.read_census_csv(spark, csv_paths))
+    """Read the census CSV extract, clean it and write the fourteen answers, one folder each.
+
+    The CSV is parsed and cleaned once into Parquet below the shared folder;
+    the fourteen reports then read only the columns each needs from it
+    instead of parsing the text fourteen times.
+    """
+    staged = new_work_dir(spark, "census-clean")
+    census.read_census_csv(spark, csv_paths).write.mode("overwrite").parquet(staged)
+    answers = census.census_answers(spark.read.parquet(staged))
     counts = write_report_folders(answers, out_dir, fmt)
     return counts_table(spark, counts)
 
@@ -108,9 +116,10 @@ def room_report_job(
     """Read both JSON exports, validate them, and write the four room reports.
 
     Validation (unique non-null ids, names, sex and a valid birthday; orphan
-    rooms allowed) runs before anything is written. If a rule fails nothing
-    is written and every section reports 0 rows. Otherwise the sections go
-    into one JSON or XML document at ``out_path`` (or, with
+    rooms allowed) runs on the JSON before anything is written. If a rule
+    fails nothing is written and every section reports 0 rows. Otherwise
+    both tables are loaded as Parquet below the shared folder and the
+    sections go into one JSON or XML document at ``out_path`` (or, with
     ``single_document=False``, one folder per section).
     """
     rooms_df = read_json_arrays(spark, rooms_paths, ROOMS)
@@ -118,6 +127,13 @@ def room_report_job(
     verdict = rooms.room_load_validation(rooms_df, students_df).agg(F.bool_and("valid").alias("ok")).first()
     if not verdict.ok:
         return counts_table(spark, {section: 0 for section, _ in ROOM_SECTIONS})
+    # Load: parse the JSON once into Parquet below the shared folder; the four
+    # sections then read only the columns they need from the loaded tables.
+    loaded = new_work_dir(spark, "room-load")
+    rooms_df.write.mode("overwrite").parquet(f"{loaded}/rooms")
+    students_df.write.mode("overwrite").parquet(f"{loaded}/students")
+    rooms_df = spark.read.schema(ROOMS).parquet(f"{loaded}/rooms")
+    students_df = spark.read.schema(STUDENTS).parquet(f"{loaded}/students")
     sections = room_sections(rooms_df, students_df, as_of)
     if single_document:
         counts = write_report_document(sections, out_path, fmt)

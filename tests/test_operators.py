@@ -161,3 +161,39 @@ def test_exact_percentiles_match_numpy_for_any_partitioning(spark):
             assert n == len(vs)
             assert p50 == pytest.approx(np.percentile(vs, 50), rel=1e-12)
             assert p90 == pytest.approx(np.percentile(vs, 90), rel=1e-12)
+
+
+def test_approx_hour_quantiles_are_data_values_near_the_exact_rank(spark, base):
+    from spindle.plans import rentals
+
+    t = Tables(spark, base)
+    values = duck(base).execute(
+        """SELECT i.store_id, list((epoch_us(r.return_date) - epoch_us(r.rental_date)) / 3600000000.0)
+           FROM (SELECT DISTINCT rental_id, inventory_id, rental_date, return_date FROM rental) r
+           JOIN inventory i ON i.inventory_id = r.inventory_id
+           WHERE r.return_date IS NOT NULL GROUP BY i.store_id"""
+    ).fetchall()
+    got = {r.store_id: r for r in rentals.approx_rental_hours_quantiles(t.rental, t.inventory).collect()}
+    assert got.keys() == {s for s, _ in values}
+    for store, vs in values:
+        vs = sorted(vs)
+        n = len(vs)
+        row = got[store]
+        assert row.n == n
+        for p, q in ((0.5, row.p50), (0.9, row.p90)):
+            ranks = [i for i, v in enumerate(vs) if abs(v - q) <= 1e-9 * max(1.0, abs(v))]
+            assert ranks, f"{q} is not a value of store {store}"
+            assert min(abs(i - p * (n - 1)) for i in ranks) <= 0.01 * n
+
+
+def test_parameterized_sql_binds_values(spark, base):
+    from spindle.plans import jobs
+    from spindle.sources.tables import RENTAL_TABLES
+
+    t = Tables(spark, base)
+    tables = {name: getattr(t, name) for name in RENTAL_TABLES}
+    got = jobs.parameterized_sql(
+        spark, tables, jobs.STORE_REVENUE_BETWEEN_SQL, {"start_day": "2024-03-01", "end_day": "2024-09-01"}
+    )
+    literal = jobs.STORE_REVENUE_BETWEEN_SQL.replace(":start_day", "'2024-03-01'").replace(":end_day", "'2024-09-01'")
+    assert_matches(got, literal, base)

@@ -33,12 +33,14 @@ def classify_payments(payment: DataFrame, rental: DataFrame) -> DataFrame:
     """Distinct payments with ``reason``: NULL when tied to a rental, else why not."""
     known = rental.select("rental_id").distinct().withColumn("_known", F.lit(True))
     pays = unique_payments(payment)
-    joined = pays.join(known, "rental_id", "left")
-    reason = (
-        F.when(F.col("rental_id").isNull(), F.lit("no_rental_id"))
-        .when(F.col("_known").isNull(), F.lit("unknown_rental"))
+    # Payments without a rental id skip the join: NULL keys would otherwise
+    # all hash to one shuffle partition.
+    keyed = pays.where(F.col("rental_id").isNotNull()).join(known, "rental_id", "left")
+    tied = keyed.select(
+        *pays.columns, F.when(F.col("_known").isNull(), F.lit("unknown_rental")).alias("reason")
     )
-    return joined.select(*pays.columns, reason.alias("reason"))
+    unkeyed = pays.where(F.col("rental_id").isNull()).select(*pays.columns, F.lit("no_rental_id").alias("reason"))
+    return tied.unionByName(unkeyed)
 
 
 def payment_orphans(payment: DataFrame, rental: DataFrame) -> DataFrame:

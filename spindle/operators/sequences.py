@@ -24,12 +24,19 @@ from pyspark.sql.window import Window
 _BLK = "_blk"
 
 
-def _local_pass(df: DataFrame, group: Sequence[str], order: Sequence[str], block: Column, value: str) -> DataFrame:
+def _with_block(df: DataFrame, block: Column | str) -> DataFrame:
+    """``df`` with the block as ``_blk``; a column name reuses an existing column (and its partitioning)."""
+    return df.withColumn(_BLK, F.col(block) if isinstance(block, str) else block)
+
+
+def _local_pass(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], block: Column | str, value: str
+) -> DataFrame:
     """Rows with their block, local lag, local position and the block's first and last value."""
     ordered = Window.partitionBy(*group, _BLK).orderBy(*order)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     v = F.col(value)
-    return df.withColumn(_BLK, block).select(
+    return _with_block(df, block).select(
         "*",
         F.lag(v).over(ordered).alias("_lag"),
         F.row_number().over(ordered).alias("_pos"),
@@ -52,7 +59,7 @@ def with_previous(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | str,
     value: str,
     out: str,
     has_prev: str,
@@ -61,7 +68,9 @@ def with_previous(
 
     ``out`` holds that value (which may itself be NULL) and ``has_prev`` tells
     whether a preceding row exists at all. ``order`` must be a total order
-    within a group, and ``block`` must not decrease along it.
+    within a group, and ``block`` (an expression, or the name of a column
+    the rows are already partitioned by together with ``group``) must not
+    decrease along it.
     """
     rows = _local_pass(df, group, order, block, value)
     blocks = _block_links(rows.where(F.col("_pos") == 1).select(*group, _BLK, "_block_last"), group).drop(
@@ -76,7 +85,7 @@ def with_previous(
 
 
 def run_length_encode(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], block: Column, value: str
+    df: DataFrame, group: Sequence[str], order: Sequence[str], block: Column | str, value: str
 ) -> DataFrame:
     """Collapse consecutive equal ``value`` rows of each group into runs.
 
@@ -90,7 +99,8 @@ def run_length_encode(
     block; only the local runs, not the rows, are then shuffled to merge the
     runs that cross block borders.
     """
-    rows = _local_pass(df.select(*group, *order, value), group, order, block, value)
+    keep = [*group, *order, value] + ([block] if isinstance(block, str) else [])
+    rows = _local_pass(df.select(*keep), group, order, block, value)
     local_start = (F.col("_pos") > 1) & ~F.col("_lag").eqNullSafe(F.col(value))
     ordered = Window.partitionBy(*group, _BLK).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -137,13 +147,14 @@ def max_after_marker(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | str,
     value: str,
     marker: Column | float = 0,
     out: str = "max_after_marker",
 ) -> DataFrame:
     """Per group, the largest ``value`` whose directly preceding value equals ``marker``; NULL if none."""
-    prev = with_previous(df.select(*group, *order, value), group, order, block, value, "_prev", "_has_prev")
+    keep = [*group, *order, value] + ([block] if isinstance(block, str) else [])
+    prev = with_previous(df.select(*keep), group, order, block, value, "_prev", "_has_prev")
     marker_col = marker if isinstance(marker, Column) else F.lit(marker)
     return prev.groupBy(*group).agg(
         F.max(F.when(F.col("_has_prev") & (F.col("_prev") == marker_col), F.col(value))).alias(out)

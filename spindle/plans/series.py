@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.operators.sequences import max_after_marker, replace_first_max, run_length_encode
-from spindle.plans.rentals import unique_payments, unique_rentals
+from spindle.plans.rentals import unique_payments
 
 # Payment ids per block when a customer's payments are cut into id ranges.
 PAYMENT_ID_BLOCK = 1_000_000
@@ -25,17 +25,18 @@ def renter_store_runs(rental: DataFrame, inventory: DataFrame, block: str = "day
     Rentals count once per ``rental_id`` and are ordered by ``rental_date``
     then ``rental_id``; a copy missing from inventory has store NULL, and
     NULLs form runs like any value. ``block`` is the date unit that cuts a
-    history into independently processed pieces.
+    history into independently processed pieces. Copies of a rental share
+    customer and date, so one shuffle by (customer, block) serves both the
+    de-duplication and the runs.
     """
-    rentals = unique_rentals(rental.select("rental_id", "customer_id", "rental_date", "inventory_id"))
-    stores = rentals.join(inventory.select("inventory_id", "store_id"), "inventory_id", "left")
-    runs = run_length_encode(
-        stores,
-        ["customer_id"],
-        ["rental_date", "rental_id"],
-        F.date_trunc(block, F.col("rental_date")),
-        "store_id",
+    rentals = (
+        rental.select("rental_id", "customer_id", "rental_date", "inventory_id")
+        .join(inventory.select("inventory_id", "store_id"), "inventory_id", "left")
+        .withColumn("_day", F.date_trunc(block, F.col("rental_date")))
+        .repartition("customer_id", "_day")
+        .dropDuplicates(["customer_id", "_day", "rental_id"])
     )
+    runs = run_length_encode(rentals, ["customer_id"], ["rental_date", "rental_id"], "_day", "store_id")
     return runs.select("customer_id", "run_no", "store_id", "run_length")
 
 
@@ -57,11 +58,18 @@ def _payment_block(block_size: int):
 
 
 def max_payment_after_zero(payment: DataFrame, block_size: int = PAYMENT_ID_BLOCK) -> DataFrame:
-    """Per customer, the largest payment directly following a zero payment (by payment_id); NULL if none."""
-    pays = unique_payments(payment.select("payment_id", "customer_id", "amount"))
-    out = max_after_marker(
-        pays, ["customer_id"], ["payment_id"], _payment_block(block_size), "amount", 0, "max_after_zero"
+    """Per customer, the largest payment directly following a zero payment (by payment_id); NULL if none.
+
+    Copies of a payment share customer and id range, so one shuffle by
+    (customer, id range) serves both the de-duplication and the ordered scan.
+    """
+    pays = (
+        payment.select("payment_id", "customer_id", "amount")
+        .withColumn("_range", _payment_block(block_size))
+        .repartition("customer_id", "_range")
+        .dropDuplicates(["customer_id", "_range", "payment_id"])
     )
+    out = max_after_marker(pays, ["customer_id"], ["payment_id"], "_range", "amount", 0, "max_after_zero")
     return out.select("customer_id", F.col("max_after_zero").cast("decimal(7,2)").alias("max_after_zero"))
 
 

@@ -60,9 +60,28 @@ def as_date_literal(value: str | dt.date) -> Column:
     return F.lit(value.isoformat()).cast("date")
 
 
+def wall_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, read as wall-clock time.
+
+    Built from the date, hour, minute and (fractional) second fields, which
+    for a zone-less value never pass through the session time zone. Built-in
+    timestamp differences do, and are off by an hour around daylight-saving
+    changes in zones that have them.
+    """
+    col = _col(c)
+    days = F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.extract(F.lit("SECOND"), col)
+    return (
+        days * F.lit(MICROS_PER_DAY)
+        + F.hour(col).cast("bigint") * F.lit(MICROS_PER_HOUR)
+        + F.minute(col).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in microseconds (negative when end is earlier); NULL if either is NULL."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """``end - start`` in wall-clock microseconds (negative when end is earlier); NULL if either is NULL."""
+    return wall_micros(end) - wall_micros(start)
 
 
 def elapsed_hours(start: Column | str, end: Column | str) -> Column:

@@ -105,3 +105,21 @@ def test_output_rounding_is_half_up(spark, value, expected):
 
     df = spark.createDataFrame([(value,)], "x double")
     assert round_measures(df).first().x == expected
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_zone_less_differences_ignore_the_session_zone(spark, zone):
+    from spindle.functions.dates import elapsed_hours
+
+    # 02:30 on 2025-03-09 does not exist in New York; the wall clock still counts it.
+    df = spark.createDataFrame(
+        [("2025-03-09 02:30:00", "2025-03-10 12:00:00.5"), ("2024-11-03 01:30:00", "2024-11-03 03:00:00")],
+        "a string, b string",
+    ).select(F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = [r.h for r in df.select(elapsed_hours("a", "b").alias("h")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [33.5 + 0.5 / 3600, 1.5]

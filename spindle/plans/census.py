@@ -42,11 +42,13 @@ def census_clean(census: DataFrame) -> DataFrame:
 def read_census_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read census CSV files (header line, ``, `` separated) into the typed, cleaned table.
 
-    Columns are bound by position to the declared schema, so header spellings
-    (``marital-status``, padded names) do not matter and nothing is inferred.
-    An empty field is NULL, ``?`` stays text, and a missing path or a line
-    that does not fit the schema stops the read.
+    Columns are bound by position to the declared schema and nothing is
+    inferred; the first header line is checked to name the declared columns
+    in order once stripped and with ``-`` read as ``_``. An empty field is
+    NULL, ``?`` stays text, and a missing path, a header that names other
+    columns or a line that does not fit the schema stops the read.
     """
+    _check_header(spark, paths)
     raw = (
         spark.read.schema(CENSUS)
         .option("header", True)
@@ -64,6 +66,16 @@ def normalize_header(name: str) -> str:
     return name.strip(WHITESPACE).replace("-", "_")
 
 
+def _check_header(spark: SparkSession, paths: str | Sequence[str]) -> None:
+    """Raise unless the first line of the input names the census columns in order."""
+    first = spark.read.text(list(paths) if not isinstance(paths, str) else paths).first()
+    if first is None:
+        return
+    names = [normalize_header(n) for n in first.value.split(",")]
+    if names != CENSUS.fieldNames():
+        raise ValueError(f"census header names {names}, expected {CENSUS.fieldNames()}")
+
+
 def census_sex_counts(census: DataFrame) -> DataFrame:
     """People per non-null sex value."""
     clean = census_clean(census.select("sex"))

@@ -156,3 +156,10 @@ def test_catalog_loads_append_and_replay_safely(spark, tmp_path):
     assert load_catalog(spark, second, "store_a", loc, "load-2").first().row_count == 3
     assert load_catalog(spark, second, "store_a", loc, "load-2").first().row_count == 3
     assert sorted(r.film_id for r in spark.table("store_a.film").collect()) == [1, 2, 3]
+
+
+def test_census_csv_rejects_a_header_in_another_order(spark, tmp_path):
+    header = "workclass, age, fnlwgt, education, education-num, marital-status, occupation, relationship, race, sex, capital-gain, capital-loss, hours-per-week, native-country, salary"
+    _write(str(tmp_path / "c" / "part.csv"), header + "\n")
+    with pytest.raises(ValueError, match="header"):
+        census.read_census_csv(spark, str(tmp_path / "c"))

@@ -89,6 +89,16 @@ ROOM_SECTIONS = (
 )
 
 
+def room_section_order() -> dict[str, list]:
+    """Row order of each section in the document: ranked sections in rank order."""
+    return {
+        "rooms_with_student_count": ["room_id"],
+        "min_avg_age_rooms": ["average_age", "room_id"],
+        "max_age_diff_rooms": [F.desc("oldest_age_days"), "room_id"],
+        "mixed_gender_rooms": ["room_id"],
+    }
+
+
 def room_sections(
     rooms_df: DataFrame, students_df: DataFrame, as_of: dt.datetime | dt.date | str
 ) -> dict[str, DataFrame]:
@@ -136,7 +146,7 @@ def room_report_job(
     students_df = spark.read.schema(STUDENTS).parquet(f"{loaded}/students")
     sections = room_sections(rooms_df, students_df, as_of)
     if single_document:
-        counts = write_report_document(sections, out_path, fmt)
+        counts = write_report_document(sections, out_path, fmt, orders=room_section_order())
     else:
         counts = write_report_folders(sections, out_path, fmt)
     return counts_table(spark, counts)

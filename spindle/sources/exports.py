@@ -10,11 +10,12 @@ refuses bundles above ``max_rows``; use the folder mode for those.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 DOCUMENT_MAX_ROWS = 1_000_000
 
@@ -52,18 +53,34 @@ def write_report_folders(reports: Mapping[str, DataFrame], out_dir: str, fmt: st
     return counts
 
 
-def report_document(reports: Mapping[str, DataFrame], fmt: str = "json") -> DataFrame:
+def _section(name: str, df: DataFrame, order: Sequence[Column | str] | None) -> DataFrame:
+    """One row holding the report's rows as an array, in ``order`` when given."""
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    if not order:
+        return df.agg(F.collect_list(row).alias(name))
+    # Positions come from one ordered window; the section is bounded by the
+    # document's row limit, so its rows may meet in one task.
+    numbered = df.select(F.row_number().over(Window.orderBy(*order)).alias("_pos"), row.alias("_row"))
+    ordered = F.array_sort(F.collect_list(F.struct("_pos", "_row")))
+    return numbered.agg(F.transform(ordered, lambda x: x["_row"]).alias(name))
+
+
+def report_document(
+    reports: Mapping[str, DataFrame],
+    fmt: str = "json",
+    orders: Mapping[str, Sequence[Column | str]] | None = None,
+) -> DataFrame:
     """One row, one ``document`` string column holding every report.
 
     JSON: ``{"<report>": [{...}, ...], ...}``. XML: ``<results><report-name>
     <item>...</item></report-name></results>``, with ``_`` turned into ``-``
-    in report tags only. Empty reports stay as empty sections.
+    in report tags only. Empty reports stay as empty sections. ``orders``
+    gives the row order of a section (for ranked reports, their ranking).
     """
     spark = next(iter(reports.values())).sparkSession
     doc = spark.range(1).select()
     for name, df in reports.items():
-        section = df.agg(F.collect_list(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias(name))
-        doc = doc.crossJoin(section)
+        doc = doc.crossJoin(_section(name, df, (orders or {}).get(name)))
     if fmt == "xml":
         body = F.struct(*[F.struct(F.col(n).alias("item")).alias(n.replace("_", "-")) for n in reports])
         return doc.select(F.to_xml(body, {"rowTag": "results"}).alias("document"))
@@ -71,7 +88,11 @@ def report_document(reports: Mapping[str, DataFrame], fmt: str = "json") -> Data
 
 
 def write_report_document(
-    reports: Mapping[str, DataFrame], path: str, fmt: str = "json", max_rows: int = DOCUMENT_MAX_ROWS
+    reports: Mapping[str, DataFrame],
+    path: str,
+    fmt: str = "json",
+    max_rows: int = DOCUMENT_MAX_ROWS,
+    orders: Mapping[str, Sequence[Column | str]] | None = None,
 ) -> dict[str, int]:
     """Write all reports as one document file under ``path`` and return each report's row count."""
     counts = {name: df.count() for name, df in reports.items()}
@@ -80,7 +101,7 @@ def write_report_document(
         raise ValueError(
             f"{total} rows exceed the single-document limit of {max_rows}; write report folders instead"
         )
-    report_document(reports, fmt).coalesce(1).write.mode("overwrite").text(path)
+    report_document(reports, fmt, orders).coalesce(1).write.mode("overwrite").text(path)
     return counts
 
 

@@ -79,6 +79,7 @@ def test_room_report_document_json_and_xml(spark, tmp_path):
     doc = json.loads(text)
     assert list(doc) == ["rooms_with_student_count", "min_avg_age_rooms", "max_age_diff_rooms", "mixed_gender_rooms"]
     assert doc["min_avg_age_rooms"][0]["average_age"] == 23.0
+    assert [r["room_id"] for r in doc["rooms_with_student_count"]] == [1, 2]
     out_xml = str(tmp_path / "doc-xml")
     jobs.room_report_job(spark, students, rooms, out_xml, "xml")
     xml_text = "".join(open(os.path.join(out_xml, f)).read() for f in os.listdir(out_xml) if f.startswith("part-"))
@@ -163,3 +164,11 @@ def test_census_csv_rejects_a_header_in_another_order(spark, tmp_path):
     _write(str(tmp_path / "c" / "part.csv"), header + "\n")
     with pytest.raises(ValueError, match="header"):
         census.read_census_csv(spark, str(tmp_path / "c"))
+
+
+def test_document_sections_keep_their_order(spark, tmp_path):
+    from spindle.sources.exports import report_document
+
+    df = spark.range(500).select((F.col("id") * 7 % 500).alias("k")).repartition(7)
+    doc = json.loads(report_document({"ranked": df}, "json", {"ranked": [F.desc("k")]}).first().document)
+    assert [r["k"] for r in doc["ranked"]] == list(range(499, -1, -1))

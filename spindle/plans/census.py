@@ -56,6 +56,7 @@ def read_census_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
         .option("ignoreLeadingWhiteSpace", True)
         .option("ignoreTrailingWhiteSpace", True)
         .option("mode", "FAILFAST")
+        .option("recursiveFileLookup", True)
         .csv(list(paths) if not isinstance(paths, str) else paths)
     )
     return census_clean(raw)
@@ -68,7 +69,8 @@ def normalize_header(name: str) -> str:
 
 def _check_header(spark: SparkSession, paths: str | Sequence[str]) -> None:
     """Raise unless the first line of the input names the census columns in order."""
-    first = spark.read.text(list(paths) if not isinstance(paths, str) else paths).first()
+    reader = spark.read.option("recursiveFileLookup", True)
+    first = reader.text(list(paths) if not isinstance(paths, str) else paths).first()
     if first is None:
         return
     names = [normalize_header(n) for n in first.value.split(",")]

@@ -2,7 +2,9 @@
 
 Each function takes ``(spark, base_dir)``, reads the tables it needs from
 ``<base_dir>/<table>.parquet`` with their declared schemas and returns the
-report as a lazy DataFrame. Parameters take the documented defaults.
+report as a lazy DataFrame. Parameters take the documented defaults. Jobs,
+catalog loads and model fits do their work when called (writing below the
+session's shared folder) and return a small summary or the scored rows.
 """
 
 from __future__ import annotations

@@ -136,7 +136,9 @@ def film_recommendations(
     rented are removed before the final ranking: a first pass keeps
     ``k + margin`` candidates per customer, and customers left with fewer
     than ``k`` unseen films are scored against every film in a second pass,
-    so the result is exact without a fixed candidate cap.
+    so the result is exact without a fixed candidate cap. ALS takes integer
+    ids: customer and film ids above 2^31 - 1 stop the job (ANSI cast)
+    rather than wrap around.
     """
     ensure_checkpoint_dir(rental.sparkSession)
     counts = (

@@ -4,9 +4,10 @@ A series is the rows of one group (say, one customer) in a total order. A
 plain ``Window.partitionBy(group)`` would put a whole series into one task,
 and one customer can hold a large share of all rows. These operators cut
 each series into *blocks*: a block column that never decreases along the
-order (a day of the timestamp, a range of ids). One window pass runs per
-``(group, block)`` and also yields a one-row-per-block summary (first and
-last value, local counts). Only that summary crosses block borders, through
+order (a day of the timestamp, a range of ids). One streaming window pass
+runs per ``(group, block)``, and an aggregate on the same partitioning
+yields a one-row-per-block summary (first and last value, local counts).
+Only that summary crosses block borders, through
 a small window per group ordered by block, and is joined back on
 ``(group, block)``, the partitioning the rows already have. The summary has
 as many rows per group as there are blocks, so even the hottest group stays
@@ -32,16 +33,16 @@ def _with_block(df: DataFrame, block: Column | str) -> DataFrame:
 def _local_pass(
     df: DataFrame, group: Sequence[str], order: Sequence[str], block: Column | str, value: str
 ) -> DataFrame:
-    """Rows with their block, local lag, local position and the block's first and last value."""
+    """Rows with their block, the local lag and the position within the block.
+
+    Both are running frames, so the window streams through a block instead
+    of buffering it.
+    """
     ordered = Window.partitionBy(*group, _BLK).orderBy(*order)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    v = F.col(value)
     return _with_block(df, block).select(
         "*",
-        F.lag(v).over(ordered).alias("_lag"),
+        F.lag(F.col(value)).over(ordered).alias("_lag"),
         F.row_number().over(ordered).alias("_pos"),
-        F.first(v).over(whole).alias("_block_first"),
-        F.last(v).over(whole).alias("_block_last"),
     )
 
 
@@ -73,9 +74,11 @@ def with_previous(
     decrease along it.
     """
     rows = _local_pass(df, group, order, block, value)
-    blocks = _block_links(rows.where(F.col("_pos") == 1).select(*group, _BLK, "_block_last"), group).drop(
-        "_block_last"
+    # Grouping on (group, block) reuses the window's partitioning: no shuffle.
+    last = rows.groupBy(*group, _BLK).agg(
+        F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_block_last")
     )
+    blocks = _block_links(last, group).drop("_block_last")
     first = F.col("_pos") == 1
     return rows.join(blocks, [*group, _BLK]).select(
         *df.columns,
@@ -109,21 +112,15 @@ def run_length_encode(
         *group,
         _BLK,
         value,
-        "_pos",
-        "_block_first",
-        "_block_last",
         F.sum(local_start.cast("bigint")).over(ordered).alias("_local_run"),
     )
     local_runs = numbered.groupBy(*group, _BLK, "_local_run").agg(
-        F.first(value).alias(value),
-        F.count("*").alias("_len"),
-        F.first("_block_first").alias("_block_first"),
-        F.first("_block_last").alias("_block_last"),
+        F.first(value).alias(value), F.count("*").alias("_len")
     )
     blocks = local_runs.groupBy(*group, _BLK).agg(
         F.max("_local_run").alias("_inner"),
-        F.first("_block_first").alias("_block_first"),
-        F.first("_block_last").alias("_block_last"),
+        F.min_by(F.col(value), F.col("_local_run")).alias("_block_first"),
+        F.max_by(F.col(value), F.col("_local_run")).alias("_block_last"),
     )
     linked = _block_links(blocks, group)
     opens = (~F.col("_prev_block") | ~F.col("_prev_last").eqNullSafe(F.col("_block_first"))).cast("bigint")

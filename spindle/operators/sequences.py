@@ -7,11 +7,10 @@ each series into *blocks*: a block column that never decreases along the
 order (a day of the timestamp, a range of ids). One streaming window pass
 runs per ``(group, block)``, and an aggregate on the same partitioning
 yields a one-row-per-block summary (first and last value, local counts).
-Only that summary crosses block borders, through
-a small window per group ordered by block, and is joined back on
-``(group, block)``, the partitioning the rows already have. The summary has
-as many rows per group as there are blocks, so even the hottest group stays
-small there.
+Only that summary crosses block borders, through a small window per group
+ordered by block, and is joined back on ``(group, block)``, the
+partitioning the rows already have. The summary has as many rows per group
+as there are blocks, so even the hottest group stays small there.
 """
 
 from __future__ import annotations

@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Let Spark delete checkpoint files once nothing references them, so the
+    # per-batch staging of merges and iterative jobs does not pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (seen payment ids, open windows) on local disk via
     # RocksDB instead of the executor heap, checkpointed with each batch.
     "spark.sql.streaming.stateStore.providerClass": (

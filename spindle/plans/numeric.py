@@ -176,15 +176,15 @@ FROM cells GROUP BY store_id
 def customer_category_cover(rental: DataFrame, inventory: DataFrame, film_category: DataFrame) -> DataFrame:
     """Customers whose rented categories include every category of at least one multi-category film."""
     cats = film_category_pairs(film_category)
-    rented_films = (
-        unique_rentals(rental.select("rental_id", "customer_id", "inventory_id"))
-        .select("customer_id", "inventory_id")
-        .distinct()
-        .join(inventory.select("inventory_id", "film_id"), "inventory_id")
-        .select("customer_id", "film_id")
-        .distinct()
+    # Copies of a rental share customer and copy, so the distinct
+    # (customer, copy) pairs need no separate de-duplication by rental_id;
+    # the operator makes the (customer, category) pairs distinct.
+    rented_copies = rental.select("customer_id", "inventory_id").distinct()
+    customer_cats = (
+        rented_copies.join(inventory.select("inventory_id", "film_id"), "inventory_id")
+        .join(cats, "film_id")
+        .select("customer_id", "category_id")
     )
-    customer_cats = rented_films.join(cats, "film_id").select("customer_id", "category_id")
     multi = cats.groupBy("film_id").agg(F.count("*").alias("_n")).where(F.col("_n") >= 2).select("film_id")
     film_sets = cats.join(multi, "film_id", "left_semi")
     return containment_semi_join(customer_cats, "customer_id", film_sets, "film_id", "category_id")

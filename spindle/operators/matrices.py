@@ -70,14 +70,12 @@ def containment_semi_join(
     on the element and a left key qualifies when its matches for a set reach
     that set's size. Both paths are exact.
     """
-    left_sets = left.select(left_key, element).distinct().groupBy(left_key).agg(
-        F.array_sort(F.collect_list(element)).alias("_lset")
-    )
+    # collect_set de-duplicates map-side; a set holds at most the number of
+    # distinct elements, however many pairs a hot key has.
+    left_sets = left.groupBy(left_key).agg(F.array_sort(F.collect_set(element)).alias("_lset"))
     right_sets = (
-        right.select(right_key, element)
-        .distinct()
-        .groupBy(right_key)
-        .agg(F.array_sort(F.collect_list(element)).alias("_rset"))
+        right.groupBy(right_key)
+        .agg(F.array_sort(F.collect_set(element)).alias("_rset"))
         .select("_rset")
         .distinct()
     )

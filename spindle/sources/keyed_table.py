@@ -1,11 +1,15 @@
 """Keyed Parquet tables that take merged deliveries, and an all-or-nothing catalog load.
 
-Merges rewrite only the hash buckets a batch touches: the table is
-partitioned by ``pmod(xxhash64(key), buckets)``, the existing rows of the
-touched buckets are read by partition pruning, combined with the batch,
-reduced to one row per key, staged with ``checkpoint()`` and written back
-with dynamic partition overwrite. Replaying a batch yields the same rows,
-so a job that dies mid-way is repaired by running the batch again.
+Merges rewrite only the partitions a batch touches. By default the table is
+partitioned by ranges of the key (``floor(key / key_range)``): store ids
+grow with time, so a delivery touches mostly the newest ranges and old data
+is never rewritten. For keys without such order, hash buckets
+(``pmod(xxhash64(key), buckets)``) spread rows evenly instead. The existing
+rows of the touched partitions are read by partition pruning, combined with
+the batch, reduced to one row per key, staged with ``checkpoint()`` and
+written back with dynamic partition overwrite. Replaying a batch yields the
+same rows, so a job that dies mid-way is repaired by running the batch
+again.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import types as T
 from spindle.session import ensure_checkpoint_dir
 
 BUCKET_COL = "_bucket"
-DEFAULT_BUCKETS = 64
+DEFAULT_KEY_RANGE = 1_000_000
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -44,16 +48,28 @@ def latest_per_key(df: DataFrame, key: str, order: str | None) -> DataFrame:
 
 
 def merge_into(
-    batch: DataFrame, path: str, key: str, order: str | None = None, buckets: int = DEFAULT_BUCKETS
+    batch: DataFrame,
+    path: str,
+    key: str,
+    order: str | None = None,
+    buckets: int | None = None,
+    key_range: int = DEFAULT_KEY_RANGE,
 ) -> None:
     """Merge ``batch`` into the keyed table at ``path``, keeping the latest row per key.
 
-    Only buckets that receive batch rows are rewritten; the list of touched
-    buckets has at most ``buckets`` entries, so broadcasting it is bounded.
+    Partitions are key ranges of ``key_range`` ids, or ``buckets`` hash
+    buckets when given. Only partitions that receive batch rows are
+    rewritten; their list has one entry per touched partition (bounded by
+    the batch's key span, or by ``buckets``), so broadcasting it is bounded.
+    A table keeps the layout it was created with.
     """
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
-    tagged = batch.withColumn(BUCKET_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    if buckets:
+        part = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    else:
+        part = F.floor(F.col(key) / F.lit(key_range))
+    tagged = batch.withColumn(BUCKET_COL, part.cast("bigint"))
     existing = _read_or_none(spark, path)
     if existing is None:
         merged = latest_per_key(tagged, key, order)

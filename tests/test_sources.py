@@ -172,3 +172,19 @@ def test_document_sections_keep_their_order(spark, tmp_path):
     df = spark.range(500).select((F.col("id") * 7 % 500).alias("k")).repartition(7)
     doc = json.loads(report_document({"ranked": df}, "json", {"ranked": [F.desc("k")]}).first().document)
     assert [r["k"] for r in doc["ranked"]] == list(range(499, -1, -1))
+
+
+def test_range_merge_leaves_untouched_ranges_alone(spark, tmp_path):
+    path = str(tmp_path / "keyed-ranges")
+    merge_into(
+        spark.range(3000).select(F.col("id").alias("k"), F.lit("a").alias("v"), F.lit(1).alias("n")),
+        path, "k", "n", key_range=1000,
+    )
+    old_files = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("_bucket=")}
+    assert sorted(old_files) == ["_bucket=0", "_bucket=1", "_bucket=2"]
+    merge_into(spark.createDataFrame([(2500, "b", 2), (3100, "c", 2)], "k bigint, v string, n int"), path, "k", "n", key_range=1000)
+    new_files = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("_bucket=")}
+    assert new_files["_bucket=0"] == old_files["_bucket=0"] and new_files["_bucket=1"] == old_files["_bucket=1"]
+    assert new_files["_bucket=2"] != old_files["_bucket=2"] and "_bucket=3" in new_files
+    rows = {r.k: r.v for r in read_keyed(spark, path).collect()}
+    assert len(rows) == 3001 and rows[2500] == "b" and rows[3100] == "c" and rows[10] == "a"

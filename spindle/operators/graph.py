@@ -3,8 +3,10 @@
 Members (actors) are linked when they share a group (a film). Labels start
 as the member's own id and the minimum label flows member -> group -> member
 until nothing changes; every step is a grouped ``min`` with map-side partial
-aggregation, so a group with very many members is pre-reduced per task. The
-number of rounds grows with the graph's diameter, not its size. Lineage is
+aggregation, so a group with very many members is pre-reduced per task.
+Each round also replaces a label by the label of the member it names
+(pointer jumping), so the number of rounds grows with the logarithm of the
+graph's diameter, not with its size. Lineage is
 cut with ``checkpoint()`` into the session's shared checkpoint folder, so a
 lost executor recomputes at most a few rounds.
 """
@@ -30,7 +32,14 @@ def connected_components(
     labels = links.select(member).distinct().withColumn("label", F.col(member))
     for round_no in range(1, max_rounds + 1):
         group_min = links.join(labels, member).groupBy(group).agg(F.min("label").alias("label"))
-        new_labels = links.join(group_min, group).groupBy(member).agg(F.min("label").alias("label"))
+        spread = links.join(group_min, group).groupBy(member).agg(F.min("label").alias("label"))
+        # Pointer jumping: a label is itself a member, so take that member's
+        # label too. Paths to the minimum halve each round, so the number of
+        # rounds grows with the logarithm of the diameter.
+        hop = spread.select(F.col(member).alias("label"), F.col("label").alias("_hop"))
+        new_labels = spread.join(hop, "label", "left").select(
+            member, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
+        )
         if round_no % checkpoint_every == 0:
             new_labels = new_labels.checkpoint()
         changed = (

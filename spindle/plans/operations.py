@@ -1,4 +1,4 @@
-"""Store operations: overdue rentals, each store's revenue mix, renter cohort retention.
+"""Store operations: overdue rentals, revenue mix, cohort retention, daily copy utilization.
 
 Same counting rules as the other store reports: rentals once per
 ``rental_id``, payments once per ``payment_id``, bridge pairs once, a film
@@ -154,3 +154,45 @@ SELECT a.cohort_month, a.months_since, a.active_customers, s.cohort_size,
        a.active_customers / s.cohort_size AS retention
 FROM a JOIN s ON s.cohort_month = a.cohort_month
 """
+
+
+def store_daily_utilization(
+    rental: DataFrame, inventory: DataFrame, as_of: dt.datetime | str = DEFAULT_OVERDUE_AS_OF
+) -> DataFrame:
+    """Per store and calendar day: copies out on rent, copies held, and their ratio.
+
+    A rental occupies its copy on every day from the rental date to the
+    return date (or ``as_of`` while out), both included; a rental returned
+    before it was rented occupies nothing, and copies missing from inventory
+    drop out. Each rental expands to one row per day it is out, so the work
+    grows with rental-days rather than with any pairing of rows; distinct
+    copies per (store, day) are counted with map-side partial aggregation.
+    """
+    end = F.to_date(F.coalesce(F.col("return_date"), as_timestamp_literal(as_of)))
+    start = F.to_date(F.col("rental_date"))
+    rentals = unique_rentals(rental.select("rental_id", "inventory_id", "rental_date", "return_date"))
+    spans = (
+        rentals.join(inventory.select("inventory_id", "store_id"), "inventory_id")
+        .select("store_id", "inventory_id", start.alias("_from"), end.alias("_to"))
+        .where(F.col("_to") >= F.col("_from"))
+    )
+    days = spans.select("store_id", "inventory_id", F.explode(F.sequence("_from", "_to")).alias("day"))
+    out = days.groupBy("store_id", "day").agg(F.count_distinct("inventory_id").alias("copies_out"))
+    held = inventory.groupBy("store_id").agg(F.count("*").alias("copies"))
+    return out.join(held, "store_id").select(
+        "store_id", "day", "copies_out", "copies", (F.col("copies_out") / F.col("copies")).alias("utilization")
+    )
+
+
+STORE_DAILY_UTILIZATION_SQL = """
+WITH r AS (SELECT DISTINCT rental_id, inventory_id, rental_date, return_date FROM rental),
+s AS (SELECT i.store_id, r.inventory_id, CAST(r.rental_date AS DATE) AS d0,
+             CAST(coalesce(r.return_date, TIMESTAMP '2026-01-01 00:00:00') AS DATE) AS d1
+      FROM r JOIN inventory i ON i.inventory_id = r.inventory_id),
+d AS (SELECT store_id, inventory_id, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS day
+      FROM s WHERE d1 >= d0),
+o AS (SELECT store_id, day, count(DISTINCT inventory_id) AS copies_out FROM d GROUP BY 1, 2),
+h AS (SELECT store_id, count(*) AS copies FROM inventory GROUP BY store_id)
+SELECT o.store_id, o.day, o.copies_out, h.copies, o.copies_out / h.copies AS utilization
+FROM o JOIN h ON h.store_id = o.store_id
+"""

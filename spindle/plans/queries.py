@@ -345,3 +345,8 @@ def store_category_revenue_share(spark: SparkSession, base_dir: str) -> DataFram
 
 def renter_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return operations.renter_cohort_retention(_t(spark, base_dir).rental)
+
+
+def store_daily_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return operations.store_daily_utilization(t.rental, t.inventory)

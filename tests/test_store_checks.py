@@ -21,6 +21,7 @@ CASES = [
     ("overdue_rentals", operations.OVERDUE_RENTALS_SQL),
     ("store_category_revenue_share", operations.STORE_CATEGORY_REVENUE_SHARE_SQL),
     ("renter_cohort_retention", operations.RENTER_COHORT_RETENTION_SQL),
+    ("store_daily_utilization", operations.STORE_DAILY_UTILIZATION_SQL),
 ]
 
 

@@ -6,10 +6,10 @@ grow with time, so a delivery touches mostly the newest ranges and old data
 is never rewritten. For keys without such order, hash buckets
 (``pmod(xxhash64(key), buckets)``) spread rows evenly instead. The existing
 rows of the touched partitions are read by partition pruning, combined with
-the batch, reduced to one row per key, staged with ``checkpoint()`` and
-written back with dynamic partition overwrite. Replaying a batch yields the
-same rows, so a job that dies mid-way is repaired by running the batch
-again.
+the batch, reduced to one row per key, staged, and written back with
+dynamic partition overwrite. Replaying a batch yields the same rows; with a
+batch tag, the staged content also survives a crash in the middle of the
+swap (see :func:`merge_into`).
 """
 
 from __future__ import annotations
@@ -47,6 +47,15 @@ def latest_per_key(df: DataFrame, key: str, order: str | None) -> DataFrame:
     return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
+def _exists(spark: SparkSession, marker: str) -> bool:
+    """Whether a job that writes ``marker``'s folder finished (its ``_SUCCESS`` file exists)."""
+    try:
+        spark.read.text(f"{marker}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
 def merge_into(
     batch: DataFrame,
     path: str,
@@ -54,6 +63,7 @@ def merge_into(
     order: str | None = None,
     buckets: int | None = None,
     key_range: int = DEFAULT_KEY_RANGE,
+    batch_tag: str | None = None,
 ) -> None:
     """Merge ``batch`` into the keyed table at ``path``, keeping the latest row per key.
 
@@ -62,28 +72,45 @@ def merge_into(
     rewritten; their list has one entry per touched partition (bounded by
     the batch's key span, or by ``buckets``), so broadcasting it is bounded.
     A table keeps the layout it was created with.
+
+    With a ``batch_tag`` the new content of the touched partitions is first
+    written to ``<path>/_staging/<batch_tag>`` and only then swapped in. If
+    a run dies during the swap, the next call with the same tag finds the
+    staged content not yet marked applied and finishes the swap from it;
+    once applied, merging the same batch again recomputes and changes
+    nothing. Without a tag the content is staged with ``checkpoint()``.
     """
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
-    if buckets:
-        part = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
-    else:
-        part = F.floor(F.col(key) / F.lit(key_range))
-    tagged = batch.withColumn(BUCKET_COL, part.cast("bigint"))
-    existing = _read_or_none(spark, path)
-    if existing is None:
-        merged = latest_per_key(tagged, key, order)
+    staging = f"{path.rstrip('/')}/_staging/{batch_tag}" if batch_tag else None
+    if staging and _exists(spark, staging) and not _exists(spark, f"{staging}/_applied"):
+        staged = spark.read.parquet(staging)
     else:
-        touched = tagged.select(BUCKET_COL).distinct()
-        current = existing.join(F.broadcast(touched), BUCKET_COL, "left_semi").select(*tagged.columns)
-        merged = latest_per_key(current.unionByName(tagged), key, order)
-    staged = merged.checkpoint()
+        if buckets:
+            part = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+        else:
+            part = F.floor(F.col(key) / F.lit(key_range))
+        tagged = batch.withColumn(BUCKET_COL, part.cast("bigint"))
+        existing = _read_or_none(spark, path)
+        if existing is None:
+            merged = latest_per_key(tagged, key, order)
+        else:
+            touched = tagged.select(BUCKET_COL).distinct()
+            current = existing.join(F.broadcast(touched), BUCKET_COL, "left_semi").select(*tagged.columns)
+            merged = latest_per_key(current.unionByName(tagged), key, order)
+        if staging:
+            merged.write.mode("overwrite").parquet(staging)
+            staged = spark.read.parquet(staging)
+        else:
+            staged = merged.checkpoint()
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COL)
         .parquet(path)
     )
+    if staging:
+        spark.createDataFrame([(batch_tag,)], "tag string").write.mode("overwrite").text(f"{staging}/_applied")
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:

@@ -188,3 +188,19 @@ def test_range_merge_leaves_untouched_ranges_alone(spark, tmp_path):
     assert new_files["_bucket=2"] != old_files["_bucket=2"] and "_bucket=3" in new_files
     rows = {r.k: r.v for r in read_keyed(spark, path).collect()}
     assert len(rows) == 3001 and rows[2500] == "b" and rows[3100] == "c" and rows[10] == "a"
+
+
+def test_tagged_merge_finishes_an_interrupted_swap(spark, tmp_path):
+    path = str(tmp_path / "keyed-tagged")
+    schema = "k bigint, v string, n int"
+    merge_into(spark.createDataFrame([(i, "a", 1) for i in range(10)], schema), path, "k", "n", batch_tag="b0")
+    # Made-up leftover of a run that staged batch b1 and died before swapping it in.
+    staged = spark.createDataFrame([(i, "z", 2, 0) for i in range(10)], schema + ", _bucket bigint")
+    staged.write.parquet(os.path.join(path, "_staging", "b1"))
+    batch = spark.createDataFrame([(5, "b", 3)], schema)
+    merge_into(batch, path, "k", "n", batch_tag="b1")
+    assert {r.v for r in read_keyed(spark, path).collect()} == {"z"}
+    # Once applied, merging the same tag again recomputes from the table and the batch.
+    merge_into(batch, path, "k", "n", batch_tag="b1")
+    rows = {r.k: r.v for r in read_keyed(spark, path).collect()}
+    assert rows[5] == "b" and rows[0] == "z" and len(rows) == 10

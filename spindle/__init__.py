@@ -9,7 +9,9 @@ The library covers three workloads and the operators they are built from:
 * a census extract: cleaning and demographic statistics.
 
 Every public function takes and returns DataFrames (or Columns) and leaves the
-physical plan to Catalyst; nothing is collected to the driver.
+physical plan to Catalyst. No table passes through the driver: only scalars
+and small bounded summaries (a validation verdict, row counts, k-means
+centres) are fetched to decide what to run next.
 """
 
 __all__ = ["session"]

@@ -209,3 +209,23 @@ def test_components_of_a_long_chain_settle_quickly(spark):
     out = connected_components(chain, "m", "g", max_rounds=40)
     row = out.agg(F.countDistinct("component_id").alias("c"), F.min("component_size").alias("s")).first()
     assert (row.c, row.s) == (1, 1001)
+
+
+def test_a_hot_series_is_spread_over_many_tasks(spark):
+    from spindle.operators.sequences import run_length_encode
+
+    # Made-up history: one group holds 20,000 rows over 200 blocks, others one row each.
+    hot = spark.range(20000).select(F.lit(1).alias("s"), F.col("id").alias("pos"), (F.col("id") % 3).alias("v"))
+    cold = spark.range(2, 500).select(F.col("id").alias("s"), F.lit(0).alias("pos"), F.lit(0).alias("v"))
+    df = hot.unionByName(cold).withColumn("blk", F.floor(F.col("pos") / 100))
+    spread = (
+        df.repartition(16, "s", "blk")
+        .where(F.col("s") == 1)
+        .select(F.spark_partition_id().alias("p"))
+        .distinct()
+        .count()
+    )
+    assert spread > 8
+    runs = run_length_encode(df.repartition(16, "s", "blk"), ["s"], ["pos"], "blk", "v")
+    assert runs.where("s = 1").count() == 20000
+    assert runs.where("s = 1").agg(F.max("run_no")).first()[0] == 20000

@@ -1,4 +1,4 @@
-"""Store operations: overdue rentals, revenue mix, cohort retention, daily copy utilization.
+"""Store operations: overdue rentals, revenue mix, cohorts, lifetime value, daily copy utilization.
 
 Same counting rules as the other store reports: rentals once per
 ``rental_id``, payments once per ``payment_id``, bridge pairs once, a film
@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.functions.dates import as_timestamp_literal, elapsed_hours
-from spindle.plans.rentals import film_category_pairs, payments_per_rental, unique_rentals
+from spindle.functions.dates import as_timestamp_literal, elapsed_hours, parse_timestamp
+from spindle.plans.rentals import film_category_pairs, payments_per_rental, unique_payments, unique_rentals
 
 # Moment at which still-open rentals are judged: the end of the data's range.
 DEFAULT_OVERDUE_AS_OF = dt.datetime(2026, 1, 1)
@@ -196,3 +196,47 @@ h AS (SELECT store_id, count(*) AS copies FROM inventory GROUP BY store_id)
 SELECT o.store_id, o.day, o.copies_out, h.copies, o.copies_out / h.copies AS utilization
 FROM o JOIN h ON h.store_id = o.store_id
 """
+
+
+def renter_lifetime_value(rental: DataFrame, payment: DataFrame) -> DataFrame:
+    """Each renter's payments by month since the month of their first rental.
+
+    Payments count once per ``payment_id``, by their own ``customer_id`` and
+    the calendar month of ``payment_date`` (unparseable dates drop out);
+    ``months_since`` is negative for payments before the first rental.
+    Payments are summed per (customer, month) before meeting the
+    one-row-per-customer table of first rental months, so a heavy customer
+    adds one row per month to the join.
+    """
+    firsts = rental.groupBy("customer_id").agg(
+        F.trunc(F.min("rental_date").cast("date"), "month").alias("first_month")
+    )
+    month = F.trunc(parse_timestamp("payment_date").cast("date"), "month")
+    monthly = (
+        unique_payments(payment.select("payment_id", "customer_id", "amount", "payment_date"))
+        .select("customer_id", "amount", month.alias("month"))
+        .where(F.col("month").isNotNull())
+        .groupBy("customer_id", "month")
+        .agg(F.count("*").alias("payments"), F.sum("amount").alias("revenue"))
+    )
+    return monthly.join(firsts, "customer_id").select(
+        "customer_id",
+        F.months_between("month", "first_month").cast("bigint").alias("months_since"),
+        "payments",
+        F.col("revenue").cast("decimal(17,2)").alias("revenue"),
+    )
+
+
+RENTER_LIFETIME_VALUE_SQL = r"""
+WITH f AS (SELECT customer_id, CAST(date_trunc('month', min(rental_date)) AS DATE) AS first_month
+           FROM rental GROUP BY customer_id),
+p AS (SELECT DISTINCT payment_id, customer_id, amount, payment_date FROM payment),
+m AS (SELECT customer_id, amount,
+        CASE WHEN regexp_full_match(payment_date, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+             THEN CAST(date_trunc('month', try_cast(replace(payment_date, 'T', ' ') AS TIMESTAMP)) AS DATE) END AS month
+      FROM p),
+g AS (SELECT customer_id, month, count(*) AS payments, sum(amount) AS revenue FROM m
+      WHERE month IS NOT NULL GROUP BY 1, 2)
+SELECT g.customer_id, datediff('month', f.first_month, g.month) AS months_since, g.payments, g.revenue
+FROM g JOIN f ON f.customer_id = g.customer_id
+"""

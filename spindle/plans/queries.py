@@ -347,6 +347,11 @@ def renter_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return operations.renter_cohort_retention(_t(spark, base_dir).rental)
 
 
+def renter_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return operations.renter_lifetime_value(t.rental, t.payment)
+
+
 def store_daily_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return operations.store_daily_utilization(t.rental, t.inventory)

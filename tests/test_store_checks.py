@@ -22,6 +22,7 @@ CASES = [
     ("store_category_revenue_share", operations.STORE_CATEGORY_REVENUE_SHARE_SQL),
     ("renter_cohort_retention", operations.RENTER_COHORT_RETENTION_SQL),
     ("store_daily_utilization", operations.STORE_DAILY_UTILIZATION_SQL),
+    ("renter_lifetime_value", operations.RENTER_LIFETIME_VALUE_SQL),
 ]
 
 

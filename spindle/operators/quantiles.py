@@ -22,6 +22,8 @@ from pyspark.sql.window import Window
 from spindle.session import ensure_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
+# Largest (group, partition) table that is broadcast to the sorted values.
+BROADCAST_RUNS = 1_000_000
 
 
 def exact_percentiles(
@@ -64,7 +66,11 @@ def exact_percentiles(
         F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"),
         F.sum("_c").over(whole).alias("n"),
     )
-    ranked = ordered.join(runs, [*group, "_pid"]).select(
+    # One row per (group, partition) pair: broadcast it when that count is
+    # small, so the sorted values are not shuffled again to meet it.
+    runs = runs.checkpoint()
+    small = runs.count() <= BROADCAST_RUNS
+    ranked = ordered.join(F.broadcast(runs) if small else runs, [*group, "_pid"]).select(
         *group, "n", "_v", (F.col("_offset") + local - F.col("_first")).alias("_rank")
     )
     wanted = []

@@ -16,11 +16,11 @@ from spindle.functions.dates import as_timestamp_literal, elapsed_hours, parse_t
 from spindle.plans.rentals import film_category_pairs, payments_per_rental, unique_payments, unique_rentals
 
 # Moment at which still-open rentals are judged: the end of the data's range.
-DEFAULT_OVERDUE_AS_OF = dt.datetime(2026, 1, 1)
+OPEN_RENTALS_AS_OF = dt.datetime(2026, 1, 1)
 
 
 def overdue_rentals(
-    rental: DataFrame, inventory: DataFrame, film: DataFrame, as_of: dt.datetime | str = DEFAULT_OVERDUE_AS_OF
+    rental: DataFrame, inventory: DataFrame, film: DataFrame, as_of: dt.datetime | str = OPEN_RENTALS_AS_OF
 ) -> DataFrame:
     """Rentals kept longer than their film's rental duration.
 
@@ -157,7 +157,7 @@ FROM a JOIN s ON s.cohort_month = a.cohort_month
 
 
 def store_daily_utilization(
-    rental: DataFrame, inventory: DataFrame, as_of: dt.datetime | str = DEFAULT_OVERDUE_AS_OF
+    rental: DataFrame, inventory: DataFrame, as_of: dt.datetime | str = OPEN_RENTALS_AS_OF
 ) -> DataFrame:
     """Per store and calendar day: copies out on rent, copies held, and their ratio.
 

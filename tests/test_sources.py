@@ -204,3 +204,13 @@ def test_tagged_merge_finishes_an_interrupted_swap(spark, tmp_path):
     merge_into(batch, path, "k", "n", batch_tag="b1")
     rows = {r.k: r.v for r in read_keyed(spark, path).collect()}
     assert rows[5] == "b" and rows[0] == "z" and len(rows) == 10
+
+
+def test_single_document_refuses_too_many_rows(spark, tmp_path):
+    from spindle.sources.exports import write_report_document
+
+    reports = {"big": spark.range(50).withColumnRenamed("id", "k")}
+    with pytest.raises(ValueError, match="single-document limit"):
+        write_report_document(reports, str(tmp_path / "doc"), max_rows=10)
+    assert not os.path.exists(str(tmp_path / "doc"))
+    assert write_report_document(reports, str(tmp_path / "doc"), max_rows=50) == {"big": 50}

@@ -214,3 +214,13 @@ def test_single_document_refuses_too_many_rows(spark, tmp_path):
         write_report_document(reports, str(tmp_path / "doc"), max_rows=10)
     assert not os.path.exists(str(tmp_path / "doc"))
     assert write_report_document(reports, str(tmp_path / "doc"), max_rows=50) == {"big": 50}
+
+
+def test_command_line_lists_and_rejects_names(capsys):
+    from spindle.__main__ import main
+
+    main(["--list"])
+    names = capsys.readouterr().out.split()
+    assert "top_revenue_category" in names and "census_age_profile" in names
+    with pytest.raises(SystemExit):
+        main(["no_such_query", "/x", "/y"])

@@ -301,9 +301,15 @@ def rental_catalog_load(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     tables = {name: getattr(t, name) for name in RENTAL_TABLES}
     # One catalog per source folder; loading the same folder again is a replay.
+    # Payments and rentals are bucketed alike on rental_id so reports over the
+    # catalog join and de-duplicate them without shuffles.
     tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
     location = f"{shared_dir(spark)}/catalog-{tag}"
-    return keyed_table.load_catalog(spark, tables, f"rental_store_{tag}", location, f"load-{tag}")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = {"rental": ("rental_id", n), "payment": ("rental_id", n)}
+    return keyed_table.load_catalog(
+        spark, tables, f"rental_store_{tag}", location, f"load-{tag}", bucket_by=buckets
+    )
 
 
 def parameterized_rental_sql(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -128,7 +128,12 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def load_catalog(
-    spark: SparkSession, tables: Mapping[str, DataFrame], database: str, location: str, load_id: str
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    database: str,
+    location: str,
+    load_id: str,
+    bucket_by: Mapping[str, tuple[str, int]] | None = None,
 ) -> DataFrame:
     """Append every input table to the catalog table of the same name, all or nothing.
 
@@ -140,13 +145,22 @@ def load_catalog(
     load id that is already recorded changes nothing, so a restart after a
     stop neither doubles nor half-applies a load. Returns ``(table_name,
     row_count)`` of what the catalog now shows.
+
+    ``bucket_by`` maps a table to ``(column, buckets)``: its files are
+    bucketed and sorted by that column, so tables bucketed alike on a join
+    key (payment and rental on ``rental_id``) join, and group on that key,
+    without a shuffle. A table keeps the layout it was created with.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{LOADS_TABLE}` (load_id string) USING parquet")
     for name, df in tables.items():
+        bucketing = ""
+        if bucket_by and name in bucket_by:
+            col, n = bucket_by[name]
+            bucketing = f" CLUSTERED BY (`{col}`) SORTED BY (`{col}`) INTO {int(n)} BUCKETS"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}_data` ({_ddl(df.schema)}, load_id string) "
-            "USING parquet PARTITIONED BY (load_id)"
+            f"USING parquet PARTITIONED BY (load_id){bucketing}"
         )
         spark.catalog.recoverPartitions(f"`{database}`.`{name}_data`")
     done = spark.table(f"`{database}`.`{LOADS_TABLE}`").where(F.col("load_id") == load_id).limit(1).count()

@@ -1,5 +1,7 @@
 """Readers and writers: JSON arrays, numeric text, CSV, report documents, keyed merges."""
 
+import contextlib
+import io
 import json
 import os
 import xml.etree.ElementTree as ET
@@ -224,3 +226,20 @@ def test_command_line_lists_and_rejects_names(capsys):
     assert "top_revenue_category" in names and "census_age_profile" in names
     with pytest.raises(SystemExit):
         main(["no_such_query", "/x", "/y"])
+
+
+def test_bucketed_catalog_tables_join_without_a_shuffle(spark, tmp_path):
+    from spindle.sources.keyed_table import load_catalog
+
+    # Made-up rentals and payments sharing rental ids.
+    rental = spark.range(200).select(F.col("id").alias("rental_id"), (F.col("id") % 7).alias("inventory_id"))
+    payment = spark.range(400).select(F.col("id").alias("payment_id"), (F.col("id") % 200).alias("rental_id"))
+    tables = {"rental": rental, "payment": payment}
+    buckets = {"rental": ("rental_id", 8), "payment": ("rental_id", 8)}
+    load_catalog(spark, tables, "store_b", str(tmp_path / "cat"), "l1", bucket_by=buckets)
+    joined = spark.table("store_b.payment_data").join(spark.table("store_b.rental_data"), "rental_id")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        joined.explain()
+    assert "Exchange" not in buf.getvalue()
+    assert joined.count() == 400

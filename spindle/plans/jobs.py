@@ -61,6 +61,18 @@ def rental_reports_job(spark: SparkSession, tables_dir: str, out_dir: str, fmt:
     return counts_table(spark, counts)
 
 
+def rental_reports_from_catalog(spark: SparkSession, database: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The seven rental reports over catalog tables loaded by :func:`spindle.sources.keyed_table.load_catalog`.
+
+    When the catalog buckets payment and rental alike on ``rental_id``, the
+    per-rental de-duplication, the per-rental payment sums and their join
+    run inside the buckets, without shuffling either table.
+    """
+    tables = {name: spark.table(f"`{database}`.`{name}`") for name in RENTAL_TABLES}
+    counts = write_report_folders(rental_reports(tables), out_dir, fmt)
+    return counts_table(spark, counts)
+
+
 # ---------------------------------------------------------------- census
 
 

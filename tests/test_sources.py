@@ -4,6 +4,7 @@ import contextlib
 import io
 import json
 import os
+import re
 import xml.etree.ElementTree as ET
 
 import pytest
@@ -243,3 +244,26 @@ def test_bucketed_catalog_tables_join_without_a_shuffle(spark, tmp_path):
         joined.explain()
     assert "Exchange" not in buf.getvalue()
     assert joined.count() == 400
+
+
+def test_revenue_over_a_bucketed_catalog_shuffles_neither_fact_table(spark, data_root, tmp_path):
+    from spindle.plans import jobs, rentals
+    from spindle.sources.keyed_table import load_catalog
+    from spindle.sources.tables import RENTAL_TABLES, Tables
+
+    t = Tables(spark, f"{data_root}/sf0.001")
+    tables = {name: getattr(t, name) for name in RENTAL_TABLES}
+    buckets = {"rental": ("rental_id", 8), "payment": ("rental_id", 8)}
+    load_catalog(spark, tables, "store_c", str(tmp_path / "cat"), "l1", bucket_by=buckets)
+    cat = {name: spark.table(f"store_c.{name}") for name in RENTAL_TABLES}
+    report = rentals.top_revenue_category(cat["payment"], cat["rental"], cat["inventory"], cat["film_category"], cat["category"])
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        report.explain()
+    plan = buf.getvalue()
+    shuffled = re.findall(r"Exchange hashpartitioning\(([^,]+)#", plan)
+    assert "rental_id" not in shuffled and "payment_id" not in shuffled
+    direct = rentals.top_revenue_category(t.payment, t.rental, t.inventory, t.film_category, t.category)
+    assert report.collect() == direct.collect()
+    counts = jobs.rental_reports_from_catalog(spark, "store_c", str(tmp_path / "reports"))
+    assert counts.count() == len(jobs.RENTAL_REPORTS)

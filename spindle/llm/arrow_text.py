@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text turned into arrays at a time; arrays take about fifty times as much.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _WHITE = (9, 10, 11, 12, 13, 32)

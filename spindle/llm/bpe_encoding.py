@@ -23,8 +23,8 @@ from spindle.llm.workers import on_workers
 
 #: Letters of an unsplit run that are encoded at once.
 LEAF = 16
-#: Words whose ids a worker keeps; they take up to 100 MB.
-KEPT_WORDS = 400_000
+#: Words whose ids a worker keeps; they take up to 60 MB.
+KEPT_WORDS = 250_000
 
 
 class Piece(NamedTuple):

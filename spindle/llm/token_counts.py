@@ -22,7 +22,7 @@ from spindle.llm import arrow_text, word_bpe
 from spindle.llm.workers import on_workers
 
 #: Words whose count a worker keeps, and pairs of tokens; each takes up to 100 MB.
-KEPT = 700_000
+KEPT = 500_000
 
 
 class PrefixCounter:

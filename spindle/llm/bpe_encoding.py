@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from spindle.llm import arrow_text, word_bpe
 from spindle.llm.workers import on_workers
 
-#: Letters of an unsplit run that are encoded at once.
+#: Letters of an unsplit run that are encoded at once; pieces have up to twice as many.
 LEAF = 16
 #: Words whose ids a worker keeps; they take up to 60 MB.
 KEPT_WORDS = 250_000
@@ -56,7 +56,7 @@ def encode_run(bpe: word_bpe.WordBpe, run: str, leaf: int = LEAF) -> list[Piece]
                 return left[:a] + window + right[b:]
             width *= 2
 
-    leaves = 1 << (-(-len(run) // leaf) - 1).bit_length()
+    leaves = 1 << max(0, (len(run) // leaf).bit_length() - 1)
     cuts = [i * len(run) // leaves for i in range(leaves + 1)]
     encoded = [direct(*span) for span in zip(cuts, cuts[1:])]
     while len(encoded) > 1:

@@ -20,7 +20,7 @@ from spindle.session import ensure_checkpoint_dir
 
 
 def connected_components(
-    edges: DataFrame, member: str, group: str, max_rounds: int = 100, checkpoint_every: int = 1
+    edges: DataFrame, member: str, group: str
 ) -> DataFrame:
     """``(member, component_id, component_size)``: the smallest member id in each component.
 
@@ -30,7 +30,7 @@ def connected_components(
     ensure_checkpoint_dir(edges.sparkSession)
     links = edges.select(member, group).distinct().checkpoint()
     labels = links.select(member).distinct().withColumn("label", F.col(member))
-    for round_no in range(1, max_rounds + 1):
+    while True:
         group_min = links.join(labels, member).groupBy(group).agg(F.min("label").alias("label"))
         spread = links.join(group_min, group).groupBy(member).agg(F.min("label").alias("label"))
         # Pointer jumping: a label is itself a member, so take that member's
@@ -40,8 +40,7 @@ def connected_components(
         new_labels = spread.join(hop, "label", "left").select(
             member, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
         )
-        if round_no % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
+        new_labels = new_labels.checkpoint()
         changed = (
             new_labels.join(labels.withColumnRenamed("label", "_old"), member)
             .where(F.col("label") < F.col("_old"))
@@ -51,8 +50,6 @@ def connected_components(
         labels = new_labels
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
     return labels.join(sizes, "label").select(
         member, F.col("label").alias("component_id"), "component_size"

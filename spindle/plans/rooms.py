@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -34,25 +34,20 @@ def room_names(rooms: DataFrame) -> DataFrame:
     return rooms.groupBy(F.col("id").alias("room_id")).agg(F.min("name").alias("room_name"))
 
 
-def housed_students(students: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Distinct student rows whose room exists, with ``room_id`` and the parsed ``birth_date``."""
-    distinct = students.distinct()
-    known = rooms.select(F.col("id").alias("room_id")).distinct()
-    return (
-        distinct.where(F.col("room").isNotNull())
-        .withColumnRenamed("room", "room_id")
-        .join(known, "room_id", "left_semi")
-        .withColumn("birth_date", iso_date_prefix("birthday"))
-    )
+def by_room(students: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregates of the students of each ``room_id``, unknown rooms included.
+
+    Rooms are summed up inside each task before anything moves, so a room with
+    very many students costs its task no more than others; joins with
+    ``room_names`` then meet one row per room and drop unknown rooms.
+    """
+    with_birth = students.withColumn("birth_date", iso_date_prefix("birthday"))
+    return with_birth.where(F.col("room").isNotNull()).groupBy(F.col("room").alias("room_id")).agg(*aggregates)
 
 
 def students_per_room(rooms: DataFrame, students: DataFrame) -> DataFrame:
     """Distinct students per room, empty rooms included with 0."""
-    counts = (
-        housed_students(students, rooms)
-        .groupBy("room_id")
-        .agg(F.count_distinct("id").alias("student_count"))
-    )
+    counts = by_room(students, F.count_distinct("id").alias("student_count"))
     return (
         room_names(rooms)
         .join(counts, "room_id", "left")
@@ -62,18 +57,10 @@ def students_per_room(rooms: DataFrame, students: DataFrame) -> DataFrame:
 
 def rooms_by_name_occupancy(rooms: DataFrame, students: DataFrame) -> DataFrame:
     """Students per room name: distinct (room, student) pairs over rooms sharing the name."""
-    pairs = (
-        housed_students(students, rooms)
-        .select("room_id", "id")
-        .distinct()
-        .groupBy("room_id")
-        .agg(F.count("*").alias("pairs"))
-    )
     return (
-        room_names(rooms)
-        .join(pairs, "room_id", "left")
+        students_per_room(rooms, students)
         .groupBy("room_name")
-        .agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("student_count"))
+        .agg(F.sum("student_count").cast("bigint").alias("student_count"))
     )
 
 
@@ -82,24 +69,17 @@ def youngest_rooms(
 ) -> DataFrame:
     """The ``k`` rooms with the lowest mean calendar-year age, ties broken by lower room id."""
     as_of_col = as_date_literal(as_of)
-    ages = (
-        housed_students(students, rooms)
-        .where(F.col("birth_date").isNotNull())
-        .groupBy("room_id")
-        .agg(F.avg(calendar_year_age("birth_date", as_of_col)).alias("average_age"))
-    )
+    # Only here do exact repeats of a row matter, so only here are they dropped first.
+    age = F.avg(calendar_year_age("birth_date", as_of_col))
+    ages = by_room(students.distinct(), age.alias("average_age")).where(F.col("average_age").isNotNull())
     named = ages.join(room_names(rooms), "room_id").select("room_id", "room_name", "average_age")
     return top_k(named, k, ["average_age", "room_id"])
 
 
 def room_age_spread(rooms: DataFrame, students: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` rooms with the widest span in days between birthdays, ties by lower room id."""
-    spans = (
-        housed_students(students, rooms)
-        .where(F.col("birth_date").isNotNull())
-        .groupBy("room_id")
-        .agg(date_span_days(F.min("birth_date"), F.max("birth_date")).alias("age_difference_days"))
-    )
+    span = date_span_days(F.min("birth_date"), F.max("birth_date"))
+    spans = by_room(students, span.alias("age_difference_days")).where(F.col("age_difference_days").isNotNull())
     named = spans.join(room_names(rooms), "room_id").select("room_id", "room_name", "age_difference_days")
     return top_k(named, k, [F.desc("age_difference_days"), "room_id"])
 
@@ -110,10 +90,8 @@ def room_oldest_resident(
     """The ``k`` rooms whose oldest student is oldest, as fractional days at ``as_of``."""
     as_of_col = as_timestamp_literal(as_of)
     oldest = (
-        housed_students(students, rooms)
-        .where(F.col("birth_date").isNotNull())
-        .groupBy("room_id")
-        .agg(F.min("birth_date").alias("first_birthday"))
+        by_room(students, F.min("birth_date").alias("first_birthday"))
+        .where(F.col("first_birthday").isNotNull())
         .select("room_id", age_in_days("first_birthday", as_of_col).alias("oldest_age_days"))
     )
     named = oldest.join(room_names(rooms), "room_id").select("room_id", "room_name", "oldest_age_days")
@@ -122,12 +100,8 @@ def room_oldest_resident(
 
 def mixed_sex_rooms(rooms: DataFrame, students: DataFrame) -> DataFrame:
     """Rooms whose students hold more than one distinct non-null ``sex`` value (compared exactly)."""
-    counts = (
-        housed_students(students, rooms)
-        .groupBy("room_id")
-        .agg(F.count_distinct("sex").alias("unique_sex_count"))
-        .where(F.col("unique_sex_count") > 1)
-    )
+    sexes = by_room(students, F.count_distinct("sex").alias("unique_sex_count"))
+    counts = sexes.where(F.col("unique_sex_count") > 1)
     return counts.join(room_names(rooms), "room_id").select("room_id", "room_name", "unique_sex_count")
 
 

@@ -19,9 +19,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from spindle.functions.recode import range_bucket
 from spindle.functions.text import WHITESPACE, strip_string_columns
+from spindle.operators.relational import filter_groups, rows_at_max
 from spindle.sources.tables import CENSUS
 
 HIGH_EARNER = ">50K"
@@ -42,15 +44,17 @@ def census_clean(census: DataFrame) -> DataFrame:
 def read_census_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read census CSV files (header line, ``, `` separated) into the typed, cleaned table.
 
-    Columns are bound by position to the declared schema and nothing is
-    inferred; the first header line is checked to name the declared columns
-    in order once stripped and with ``-`` read as ``_``. An empty field is
+    Nothing is inferred. The first header must name the declared columns in
+    order, once stripped and with ``-`` read as ``_``; every other file must
+    have the same header. An empty field is
     NULL, ``?`` stays text, and a missing path, a header that names other
     columns or a line that does not fit the schema stops the read.
     """
-    _check_header(spark, paths)
+    names = _header_names(spark, paths)
+    schema = StructType([StructField(n, f.dataType) for n, f in zip(names, CENSUS.fields)])
     raw = (
-        spark.read.schema(CENSUS)
+        spark.read.schema(schema)
+        .option("enforceSchema", False)
         .option("header", True)
         .option("sep", ",")
         .option("ignoreLeadingWhiteSpace", True)
@@ -59,7 +63,7 @@ def read_census_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
         .option("recursiveFileLookup", True)
         .csv(list(paths) if not isinstance(paths, str) else paths)
     )
-    return census_clean(raw)
+    return census_clean(raw.toDF(*CENSUS.fieldNames()))
 
 
 def normalize_header(name: str) -> str:
@@ -67,15 +71,16 @@ def normalize_header(name: str) -> str:
     return name.strip(WHITESPACE).replace("-", "_")
 
 
-def _check_header(spark: SparkSession, paths: str | Sequence[str]) -> None:
-    """Raise unless the first line of the input names the census columns in order."""
+def _header_names(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    """The stripped names in the first line of the input; raises unless they are the census columns in order."""
     reader = spark.read.option("recursiveFileLookup", True)
     first = reader.text(list(paths) if not isinstance(paths, str) else paths).first()
     if first is None:
-        return
+        return CENSUS.fieldNames()
     names = [normalize_header(n) for n in first.value.split(",")]
     if names != CENSUS.fieldNames():
         raise ValueError(f"census header names {names}, expected {CENSUS.fieldNames()}")
+    return [n.strip(WHITESPACE) for n in first.value.split(",")]
 
 
 def census_sex_counts(census: DataFrame) -> DataFrame:
@@ -192,6 +197,8 @@ def census_marital_earnings(census: DataFrame, sex: str = "Male") -> DataFrame:
 def census_max_hours(census: DataFrame) -> DataFrame:
     """One row: the longest week, how many work it, and the percentage of them earning high.
 
+    Without any hours the longest week and the percentage are NULL and nobody works it.
+
     Rows are counted per distinct hours value (at most about a hundred groups
     after the partial aggregation), then the top group is taken.
     """
@@ -201,14 +208,11 @@ def census_max_hours(census: DataFrame) -> DataFrame:
         .groupBy("hours_per_week")
         .agg(F.count("*").alias("people"), F.count_if(_is_high()).alias("high"))
     )
-    return (
-        per_hours.orderBy(F.desc("hours_per_week"))
-        .limit(1)
-        .select(
-            F.col("hours_per_week").alias("max_hours"),
-            "people",
-            (F.col("high") * F.lit(100.0) / F.col("people")).alias("pct_high_earners"),
-        )
+    top = per_hours.agg(F.max(F.struct("hours_per_week", "people", "high")).alias("top"))
+    return top.select(
+        F.col("top.hours_per_week").alias("max_hours"),
+        F.coalesce("top.people", F.lit(0)).alias("people"),
+        (F.col("top.high") * F.lit(100.0) / F.col("top.people")).alias("pct_high_earners"),
     )
 
 
@@ -275,6 +279,27 @@ def census_occupation_filter(census: DataFrame, max_mean_age: float = 40, min_ho
     )
 
 
+def census_age_groups(census: DataFrame) -> DataFrame:
+    """Every census row with the age group of the person."""
+    return census_clean(census).withColumn("age_group", range_bucket("age"))
+
+
+def census_occupation_members(census: DataFrame, max_mean_age: float = 40, min_hours: float = 5) -> DataFrame:
+    """All people in the occupations that ``census_occupation_filter`` counts."""
+    clean = census_clean(census)
+    passes = (F.col("_mean_age") <= max_mean_age) & (F.col("_min_hours") > min_hours)
+    members = filter_groups(
+        clean, ["occupation"], passes, F.avg("age").alias("_mean_age"), F.min("hours_per_week").alias("_min_hours")
+    )
+    return members.select(*clean.columns)
+
+
+def census_longest_week_people(census: DataFrame) -> DataFrame:
+    """All people who work the longest week of the table."""
+    clean = census_clean(census)
+    return rows_at_max(clean, "hours_per_week").select(*clean.columns)
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """Per column, in table order: its type name, non-null count and the table's row count.
 
@@ -328,15 +353,15 @@ CENSUS_QUESTIONS: tuple[tuple[str, str], ...] = (
     ("census_age_group_earnings", "High-earner share per age group"),
     ("census_top_age_group", "Which age group earns high most often?"),
     ("census_occupation_filter", "Occupations with mean age at most 40 and no week of 5 hours or less"),
-    ("census_column_profile", "Column types and non-null counts"),
+    ("census_age_groups", "Age group of each person"),
 )
 
 
 def census_answers(census: DataFrame) -> dict[str, DataFrame]:
     """The fourteen answers over one cleaned extract, by report name.
 
-    The extract is cleaned once here; every report's own cleaning is then a
-    no-op projection that Catalyst collapses.
+    Each report cleans the columns that it reads, which changes nothing on
+    rows already clean.
     """
     clean = census_clean(census)
     reports = {
@@ -353,7 +378,7 @@ def census_answers(census: DataFrame) -> dict[str, DataFrame]:
         "census_age_group_earnings": census_age_group_earnings,
         "census_top_age_group": census_top_age_group,
         "census_occupation_filter": census_occupation_filter,
-        "census_column_profile": census_column_profile,
+        "census_age_groups": census_age_groups,
     }
     return {name: reports[name](clean) for name, _ in CENSUS_QUESTIONS}
 
@@ -487,3 +512,18 @@ WHERE NOT (capital_gain IS NOT DISTINCT FROM capital_loss AND capital_loss IS NO
 """
 
 CENSUS_DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM census"
+
+CENSUS_AGE_GROUPS_SQL = (
+    _CLEAN_SQL
+    + """SELECT age, workclass, fnlwgt, education, education_num, marital_status, occupation, relationship,
+  race, sex, capital_gain, capital_loss, hours_per_week, native_country, salary,
+  CASE WHEN age BETWEEN 16 AND 35 THEN 'young' WHEN age BETWEEN 36 AND 70 THEN 'adult'
+       WHEN age BETWEEN 71 AND 100 THEN 'retiree' ELSE 'other' END AS age_group FROM c"""
+)
+
+CENSUS_OCCUPATION_MEMBERS_SQL = (
+    CENSUS_CLEAN_SQL
+    + " WHERE occupation IN (SELECT occupation FROM c GROUP BY occupation HAVING avg(age) <= 40 AND min(hours_per_week) > 5)"
+)
+
+CENSUS_LONGEST_WEEK_PEOPLE_SQL = CENSUS_CLEAN_SQL + " WHERE hours_per_week = (SELECT max(hours_per_week) FROM c)"

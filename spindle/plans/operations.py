@@ -11,8 +11,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from spindle.functions.dates import as_timestamp_literal, elapsed_hours, parse_timestamp
+from spindle.operators.relational import aligned_ratio, labelled_union
 from spindle.plans.rentals import film_category_pairs, payments_per_rental, unique_payments, unique_rentals
 
 # Moment at which still-open rentals are judged: the end of the data's range.
@@ -240,3 +242,62 @@ g AS (SELECT customer_id, month, count(*) AS payments, sum(amount) AS revenue FR
 SELECT g.customer_id, datediff('month', f.first_month, g.month) AS months_since, g.payments, g.revenue
 FROM g JOIN f ON f.customer_id = g.customer_id
 """
+
+
+def film_rental_growth(rental: DataFrame, inventory: DataFrame, base_year: int = 2024, year: int = 2025) -> DataFrame:
+    """Each film's rentals in two years and their ratio, NULL when either year has none."""
+    rentals = unique_rentals(rental.select("rental_id", "rental_date", "inventory_id"))
+    per_copy = rentals.groupBy("inventory_id", F.year("rental_date").alias("year")).agg(F.count("*").alias("n"))
+    per_film = per_copy.join(inventory.select("inventory_id", "film_id"), "inventory_id").groupBy("film_id", "year").agg(F.sum("n").alias("n"))
+    one_year = lambda y, name: per_film.where(F.col("year") == y).select("film_id", F.col("n").alias(name))
+    both = aligned_ratio(one_year(year, "year_rentals"), one_year(base_year, "base_rentals"), "film_id", "year_rentals", "base_rentals", "ratio")
+    return both.select("film_id", F.coalesce("base_rentals", F.lit(0)).alias("base_rentals"), F.coalesce("year_rentals", F.lit(0)).alias("year_rentals"), "ratio")
+
+
+FILM_RENTAL_GROWTH_SQL = """
+WITH r AS (SELECT DISTINCT rental_id, inventory_id, year(rental_date) AS y FROM rental),
+f AS (SELECT film_id, count(*) FILTER (WHERE y = 2024) AS base_rentals, count(*) FILTER (WHERE y = 2025) AS year_rentals
+  FROM r JOIN inventory USING (inventory_id) WHERE y IN (2024, 2025) GROUP BY film_id)
+SELECT film_id, base_rentals, year_rentals,
+  CASE WHEN base_rentals > 0 AND year_rentals > 0 THEN year_rentals / base_rentals END AS ratio FROM f
+"""
+
+
+def store_leaderboards(
+    payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame, renter: DataFrame, k: int = 10
+) -> DataFrame:
+    """The ``k`` films, renters and cities with the most revenue in each store, ranked separately.
+
+    Payments shrink to one sum per copy and customer before the boards part, so
+    the three rankings share one pass over payments and rentals.
+    """
+    copies = unique_rentals(rental.select("rental_id", "inventory_id"))
+    paid = unique_payments(payment.select("payment_id", "rental_id", "customer_id", "amount"))
+    sums = paid.groupBy("rental_id", "customer_id").agg(F.sum("amount").alias("revenue")).join(copies, "rental_id")
+    sums = sums.groupBy("inventory_id", "customer_id").agg(F.sum("revenue").alias("revenue"))
+    sums = sums.join(inventory.select("inventory_id", "store_id", "film_id"), "inventory_id")
+    people = renter.select("customer_id", "city_id", F.concat_ws(" ", "first_name", "last_name").alias("name"))
+    cities = renter.groupBy("city_id").agg(F.min("city").alias("name"))
+    by_customer = sums.groupBy("store_id", "customer_id").agg(F.sum("revenue").alias("revenue")).join(people, "customer_id")
+    boards = {
+        "film": sums.join(film.select("film_id", F.col("title").alias("name")), "film_id").withColumnRenamed("film_id", "id"),
+        "renter": by_customer.withColumnRenamed("customer_id", "id"),
+        "city": by_customer.drop("name").join(cities, "city_id").withColumnRenamed("city_id", "id"),
+    }
+    totals = [(board, rows.groupBy("store_id", "id", "name").agg(F.sum("revenue").alias("revenue"))) for board, rows in boards.items()]
+    order = Window.partitionBy("store_id", "board").orderBy(F.desc("revenue"), "id")
+    placed = labelled_union(totals, "board").withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    return placed.select("store_id", "board", F.col("place").cast("bigint").alias("place"), "id", "name", F.col("revenue").cast("decimal(17,2)").alias("revenue"))
+
+
+STORE_LEADERBOARDS_SQL = """
+WITH p AS (SELECT DISTINCT payment_id, rental_id, customer_id, amount FROM payment),
+r AS (SELECT DISTINCT rental_id, inventory_id FROM rental),
+s AS (SELECT i.store_id, i.film_id, p.customer_id, p.amount FROM p JOIN r USING (rental_id) JOIN inventory i USING (inventory_id)),
+b AS (SELECT store_id, 'film' AS board, film_id AS id, title AS name, amount FROM s JOIN film USING (film_id)
+  UNION ALL SELECT s.store_id, 'renter', s.customer_id, c.first_name || ' ' || c.last_name, amount FROM s JOIN renter c USING (customer_id)
+  UNION ALL SELECT s.store_id, 'city', c.city_id, (SELECT min(city) FROM renter n WHERE n.city_id = c.city_id), amount FROM s JOIN renter c USING (customer_id)),
+t AS (SELECT store_id, board, id, name, sum(amount) AS revenue FROM b GROUP BY ALL),
+o AS (SELECT *, row_number() OVER (PARTITION BY store_id, board ORDER BY revenue DESC, id) AS place FROM t)
+SELECT store_id, board, place, id, name, revenue FROM o WHERE place <= 10
+"""

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.functions.dates import elapsed_hours, parse_timestamp
+from spindle.operators.relational import labelled_union
 from spindle.plans.rentals import unique_payments, unique_rentals
+from spindle.session import ensure_checkpoint_dir
 
 
 def payment_time_parse(payment: DataFrame) -> DataFrame:
@@ -58,6 +60,7 @@ def quarantine_payments(payment: DataFrame, rental: DataFrame, clean_path: str,
     The classification is computed once and both outputs are filtered from
     a checkpointed copy, so the two writes see exactly the same rows.
     """
+    ensure_checkpoint_dir(payment.sparkSession)
     classified = classify_payments(payment, rental).checkpoint()
     classified.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
     classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
@@ -112,3 +115,48 @@ SELECT DISTINCT rental_id, rental_date,
 FROM rental
 WHERE (epoch_us(last_update) - epoch_us(coalesce(return_date, rental_date))) / 3600000000.0 > 24
 """
+
+
+#: Links between the store's tables: child table, its column, and the parent with a column of that name.
+STORE_LINKS = (
+    ("film_actor", "actor_id", "actor"),
+    ("film_actor", "film_id", "film"),
+    ("film_category", "film_id", "film"),
+    ("film_category", "category_id", "category"),
+    ("inventory", "film_id", "film"),
+    ("rental", "inventory_id", "inventory"),
+    ("rental", "customer_id", "renter"),
+    ("payment", "customer_id", "renter"),
+    ("payment", "rental_id", "rental"),
+)
+
+
+def store_integrity(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each child table, and how many have no value or none that the parent knows.
+
+    Children are counted per value before they meet the parent's values, so a
+    value that most rows share moves once per task.
+    """
+    links = []
+    for child, column, parent in STORE_LINKS:
+        values = tables[child].groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
+        known = tables[parent].select(F.col(column).alias("value"), F.lit(True).alias("known")).distinct()
+        orphan = F.col("known").isNull() & F.col("value").isNotNull()
+        count = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
+        totals = values.join(known, "value", "left").agg(
+            count(F.lit(True)).alias("child_rows"),
+            count(F.col("value").isNull()).alias("null_rows"),
+            count(orphan).alias("orphan_rows"),
+            F.count_if(orphan).alias("orphan_values"),
+        )
+        links.append((child, totals.withColumns({"child_column": F.lit(column), "parent_table": F.lit(parent)})))
+    names = ("child_table", "child_column", "parent_table", "child_rows", "null_rows", "orphan_rows", "orphan_values")
+    return labelled_union(links, "child_table").select(*names)
+
+
+RENTAL_STORE_INTEGRITY_SQL = " UNION ALL ".join(
+    f"""SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table, count(*) AS child_rows,
+  count(*) FILTER (WHERE {column} IS NULL) AS null_rows, count(*) FILTER (WHERE {column} NOT IN (SELECT {column} FROM {parent})) AS orphan_rows,
+  count(DISTINCT {column}) FILTER (WHERE {column} NOT IN (SELECT {column} FROM {parent})) AS orphan_values FROM {child}"""
+    for child, column, parent in STORE_LINKS
+)

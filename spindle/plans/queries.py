@@ -268,8 +268,11 @@ def payment_time_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payment_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined payments, written apart from the clean ones, as read back."""
     t = _t(spark, base_dir)
-    return quality.payment_orphans(t.payment, t.rental)
+    folder = new_work_dir(spark, "payments")
+    quality.quarantine_payments(t.payment, t.rental, f"{folder}/clean", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine").select("payment_id", "rental_id", "amount", "reason")
 
 
 def rental_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -294,7 +297,9 @@ def actor_costar_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rental_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.rental_reports_job(spark, base_dir, new_work_dir(spark, "rental-reports"))
+    # One output folder per source folder, so a rerun replaces its reports.
+    tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
+    return jobs.rental_reports_job(spark, base_dir, f"{shared_dir(spark)}/rental-reports-{tag}")
 
 
 def rental_catalog_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -361,3 +366,30 @@ def renter_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
 def store_daily_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return operations.store_daily_utilization(t.rental, t.inventory)
+
+
+def film_rental_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return operations.film_rental_growth(t.rental, t.inventory)
+
+
+def store_leaderboards(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return operations.store_leaderboards(t.payment, t.rental, t.inventory, t.film, t.renter)
+
+
+def rental_store_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return quality.store_integrity({name: getattr(t, name) for name in RENTAL_TABLES})
+
+
+def census_age_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_age_groups(_t(spark, base_dir).census)
+
+
+def census_occupation_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_occupation_members(_t(spark, base_dir).census)
+
+
+def census_longest_week_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_longest_week_people(_t(spark, base_dir).census)

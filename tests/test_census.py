@@ -21,6 +21,9 @@ NAMES = [
     "census_column_profile",
     "census_non_constant_rows",
     "census_distinct_rows",
+    "census_age_groups",
+    "census_occupation_members",
+    "census_longest_week_people",
 ]
 
 

@@ -74,43 +74,57 @@ def merge_into(
     A table keeps the layout it was created with.
 
     With a ``batch_tag`` the new content of the touched partitions is first
-    written to ``<path>/_staging/<batch_tag>`` and only then swapped in. If
-    a run dies during the swap, the next call with the same tag finds the
-    staged content not yet marked applied and finishes the swap from it;
-    once applied, merging the same batch again recomputes and changes
-    nothing. Without a tag the content is staged with ``checkpoint()``.
+    written to ``<path>/_staging/<batch_tag>``, swapped in, and removed. If a
+    run dies during the swap, the next call with the same tag first finishes
+    it from the staged content and then merges its own batch as usual, so a
+    tag used again for other rows loses none. Without a tag the content is
+    staged with ``checkpoint()``.
     """
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
     staging = f"{path.rstrip('/')}/_staging/{batch_tag}" if batch_tag else None
     if staging and _exists(spark, staging) and not _exists(spark, f"{staging}/_applied"):
-        staged = spark.read.parquet(staging)
+        _swap_in(spark.read.parquet(staging), path, key)
+        spark.createDataFrame([(batch_tag,)], "tag string").write.mode("overwrite").text(f"{staging}/_applied")
+    if buckets:
+        part = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    else:
+        part = F.floor(F.col(key) / F.lit(key_range))
+    tagged = batch.withColumn(BUCKET_COL, part.cast("bigint"))
+    existing = _read_or_none(spark, path)
+    if existing is None:
+        merged = latest_per_key(tagged, key, order)
+    else:
+        touched = tagged.select(BUCKET_COL).distinct()
+        current = existing.join(F.broadcast(touched), BUCKET_COL, "left_semi").select(*tagged.columns)
+        merged = latest_per_key(current.unionByName(tagged), key, order)
+    if staging:
+        merged.write.mode("overwrite").parquet(staging)
+        _swap_in(spark.read.parquet(staging), path, key)
+        _remove(spark, staging)
     else:
-        if buckets:
-            part = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
-        else:
-            part = F.floor(F.col(key) / F.lit(key_range))
-        tagged = batch.withColumn(BUCKET_COL, part.cast("bigint"))
-        existing = _read_or_none(spark, path)
-        if existing is None:
-            merged = latest_per_key(tagged, key, order)
-        else:
-            touched = tagged.select(BUCKET_COL).distinct()
-            current = existing.join(F.broadcast(touched), BUCKET_COL, "left_semi").select(*tagged.columns)
-            merged = latest_per_key(current.unionByName(tagged), key, order)
-        if staging:
-            merged.write.mode("overwrite").parquet(staging)
-            staged = spark.read.parquet(staging)
-        else:
-            staged = merged.checkpoint()
+        _swap_in(merged.checkpoint(), path, key)
+
+
+def _swap_in(staged: DataFrame, path: str, key: str) -> None:
+    """Replace the partitions that ``staged`` has rows for.
+
+    Rows move by partition and key range first, so that a partition gets few
+    files however many tasks there are.
+    """
     (
-        staged.write.mode("overwrite")
+        staged.repartitionByRange(BUCKET_COL, key)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COL)
         .parquet(path)
     )
-    if staging:
-        spark.createDataFrame([(batch_tag,)], "tag string").write.mode("overwrite").text(f"{staging}/_applied")
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:

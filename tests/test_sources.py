@@ -202,11 +202,11 @@ def test_tagged_merge_finishes_an_interrupted_swap(spark, tmp_path):
     staged.write.parquet(os.path.join(path, "_staging", "b1"))
     batch = spark.createDataFrame([(5, "b", 3)], schema)
     merge_into(batch, path, "k", "n", batch_tag="b1")
-    assert {r.v for r in read_keyed(spark, path).collect()} == {"z"}
-    # Once applied, merging the same tag again recomputes from the table and the batch.
-    merge_into(batch, path, "k", "n", batch_tag="b1")
-    rows = {r.k: r.v for r in read_keyed(spark, path).collect()}
-    assert rows[5] == "b" and rows[0] == "z" and len(rows) == 10
+    # The swap is finished and the batch merged; merging it again changes nothing.
+    for _ in range(2):
+        rows = {r.k: r.v for r in read_keyed(spark, path).collect()}
+        assert rows == {i: "b" if i == 5 else "z" for i in range(10)}
+        merge_into(batch, path, "k", "n", batch_tag="b1")
 
 
 def test_single_document_refuses_too_many_rows(spark, tmp_path):
@@ -267,3 +267,24 @@ def test_revenue_over_a_bucketed_catalog_shuffles_neither_fact_table(spark, data
     assert report.collect() == direct.collect()
     counts = jobs.rental_reports_from_catalog(spark, "store_c", str(tmp_path / "reports"))
     assert counts.count() == len(jobs.RENTAL_REPORTS)
+
+
+def test_a_tag_used_again_after_a_crash_loses_no_rows(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "k long, v string, n long"
+    merge_into(spark.createDataFrame([(i, "a", 1) for i in range(10)], schema), path, "k", "n", batch_tag="b0")
+    # A run that died between staging and swapping.
+    staged = spark.createDataFrame([(i, "b" if i == 1 else "a", 2) for i in range(10)], schema).selectExpr("*", "0L AS _bucket")
+    staged.write.parquet(os.path.join(path, "_staging", "b1"))
+    merge_into(spark.createDataFrame([(77, "new", 1)], schema), path, "k", "n", batch_tag="b1")
+    rows = {r.k: r.v for r in read_keyed(spark, path).collect()}
+    assert rows == {i: "b" if i == 1 else "a" for i in range(10)} | {77: "new"}
+    assert not os.path.exists(os.path.join(path, "_staging", "b1"))
+
+
+def test_a_merge_writes_few_files_per_range(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.range(20_000).selectExpr("id AS k", "id % 7 AS v").repartition(16)
+    merge_into(rows, path, "k", key_range=1_000)
+    ranges = [d for d in os.listdir(path) if d.startswith("_bucket")]
+    files = [f for d in ranges for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")]
+    assert len(ranges) == 20 and len(files) <= 20 + 8

@@ -199,14 +199,18 @@ def test_parameterized_sql_binds_values(spark, base):
     assert_matches(got, literal, base)
 
 
-def test_components_of_a_long_chain_settle_quickly(spark):
+def test_components_of_a_long_chain_settle_quickly(spark, monkeypatch):
     from spindle.operators.graph import connected_components
 
     # Member i and i + 1 share group i: one component with a diameter of 1000.
     chain = spark.range(1000).select(F.col("id").alias("m"), F.col("id").alias("g")).union(
         spark.range(1000).select((F.col("id") + 1).alias("m"), F.col("id").alias("g"))
     )
-    out = connected_components(chain, "m", "g", max_rounds=40)
+    # Each round writes one checkpoint, after one for the links.
+    kept, plain = [], type(chain).checkpoint
+    monkeypatch.setattr(type(chain), "checkpoint", lambda df, *args: kept.append(1) or plain(df, *args))
+    out = connected_components(chain, "m", "g")
+    assert len(kept) <= 41
     row = out.agg(F.countDistinct("component_id").alias("c"), F.min("component_size").alias("s")).first()
     assert (row.c, row.s) == (1, 1001)
 

@@ -23,7 +23,14 @@ EAGER = {
 # Outputs that hold one row per pair by definition.
 ALL_PAIRS = {"film_pair_distance", "store_category_outer_product"}
 # Outputs that carry every column of a wide table.
-WHOLE_ROWS = {"census_clean", "census_distinct_rows", "census_column_profile"}
+WHOLE_ROWS = {
+    "census_clean",
+    "census_distinct_rows",
+    "census_column_profile",
+    "census_age_groups",
+    "census_longest_week_people",
+    "census_occupation_members",
+}
 
 LAZY = sorted(
     n for n, f in vars(queries).items() if callable(f) and not n.startswith("_") and f.__module__ == queries.__name__

@@ -108,7 +108,6 @@ def linked_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
     _, element = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     n_elements = int(element.max()) + 1
-    left = 0
 
     def index() -> tuple[np.ndarray, np.ndarray]:
         open_ = labels[owner] < 0

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from spindle.plans import census, rentals, rooms
 from spindle.session import new_work_dir
-from spindle.sources.exports import counts_table, round_measures, write_report_document, write_report_folders
+from spindle.sources.exports import (
+    counts_table,
+    read_report_document,
+    round_measures,
+    write_report_document,
+    write_report_folders,
+)
 from spindle.sources.files import Paths, read_json_arrays
 from spindle.sources.tables import RENTAL_TABLES, ROOMS, STUDENTS, read_table
 
@@ -92,38 +98,47 @@ def census_answers_job(spark: SparkSession, csv_paths: Paths, out_dir: str, fmt:
 
 # ---------------------------------------------------------------- rooms
 
-# Export sections and the report behind each, in document order.
-ROOM_SECTIONS = (
-    ("rooms_with_student_count", "students_per_room"),
-    ("min_avg_age_rooms", "youngest_rooms"),
-    ("max_age_diff_rooms", "room_oldest_resident"),
-    ("mixed_gender_rooms", "mixed_sex_rooms"),
-)
-
-
-def room_section_order() -> dict[str, list]:
-    """Row order of each section in the document: ranked sections in rank order."""
-    return {
-        "rooms_with_student_count": ["room_id"],
-        "min_avg_age_rooms": ["average_age", "room_id"],
-        "max_age_diff_rooms": [F.desc("oldest_age_days"), "room_id"],
-        "mixed_gender_rooms": ["room_id"],
-    }
+# Sections of the report document, in order.
+ROOM_SECTIONS = ("rooms_with_student_count", "min_avg_age_rooms", "max_age_diff_rooms", "mixed_gender_rooms")
+# Fields that items of any section have.
+ROOM_ITEM = "room_name string, student_count bigint, average_age double, age_difference_days double"
 
 
 def room_sections(
     rooms_df: DataFrame, students_df: DataFrame, as_of: dt.datetime | dt.date | str
 ) -> dict[str, DataFrame]:
-    """The four export sections; measures rounded to 2 places after ranking."""
+    """The four sections in the order of their rows; measures are rounded to 2 places after ranking."""
     if isinstance(as_of, dt.date) and not isinstance(as_of, dt.datetime):
         as_of = dt.datetime.combine(as_of, dt.time())
-    reports = {
-        "students_per_room": rooms.students_per_room(rooms_df, students_df),
-        "youngest_rooms": rooms.youngest_rooms(rooms_df, students_df, as_of=as_of),
-        "room_oldest_resident": rooms.room_oldest_resident(rooms_df, students_df, as_of=as_of),
-        "mixed_sex_rooms": rooms.mixed_sex_rooms(rooms_df, students_df),
-    }
-    return {section: round_measures(reports[report]) for section, report in ROOM_SECTIONS}
+    counts = rooms.students_per_room(rooms_df, students_df).orderBy("room_id")
+    youngest = rooms.youngest_rooms(rooms_df, students_df, as_of=as_of).orderBy("average_age", "room_id")
+    oldest = rooms.room_oldest_resident(rooms_df, students_df, as_of=as_of).orderBy(F.desc("oldest_age_days"), "room_id")
+    mixed = rooms.mixed_sex_rooms(rooms_df, students_df).orderBy("room_id")
+    sections = (
+        counts.select("room_name", "student_count"),
+        youngest.select("room_name", "average_age"),
+        oldest.select("room_name", F.col("oldest_age_days").alias("age_difference_days")),
+        mixed.select("room_name"),
+    )
+    return {name: round_measures(df) for name, df in zip(ROOM_SECTIONS, sections)}
+
+
+def _load_rooms(
+    spark: SparkSession, students_paths: Paths, rooms_paths: Paths, as_of: dt.datetime | dt.date | str
+) -> dict[str, DataFrame]:
+    """Validate both exports, load them as Parquet and return the sections; all are empty if a rule fails."""
+    rooms_df = read_json_arrays(spark, rooms_paths, ROOMS)
+    students_df = read_json_arrays(spark, students_paths, STUDENTS)
+    verdict = rooms.room_load_validation(rooms_df, students_df).agg(F.bool_and("valid").alias("ok")).first()
+    if not verdict.ok:
+        return {name: spark.createDataFrame([], "room_name string") for name in ROOM_SECTIONS}
+    # The JSON is parsed once; the sections then read only the columns they need.
+    loaded = new_work_dir(spark, "room-load")
+    rooms_df.write.parquet(f"{loaded}/rooms")
+    students_df.write.parquet(f"{loaded}/students")
+    return room_sections(
+        spark.read.schema(ROOMS).parquet(f"{loaded}/rooms"), spark.read.schema(STUDENTS).parquet(f"{loaded}/students"), as_of
+    )
 
 
 def room_report_job(
@@ -133,35 +148,35 @@ def room_report_job(
     out_path: str,
     fmt: str = "json",
     as_of: dt.datetime | dt.date | str = rooms.DEFAULT_AS_OF,
-    single_document: bool = True,
 ) -> DataFrame:
-    """Read both JSON exports, validate them, and write the four room reports.
+    """Read both JSON exports, validate them, and write the four room reports as one document.
 
     Validation (unique non-null ids, names, sex and a valid birthday; orphan
-    rooms allowed) runs on the JSON before anything is written. If a rule
-    fails nothing is written and every section reports 0 rows. Otherwise
-    both tables are loaded as Parquet below the shared folder and the
-    sections go into one JSON or XML document at ``out_path`` (or, with
-    ``single_document=False``, one folder per section).
+    rooms allowed) runs before anything is loaded. If a rule fails, nothing is
+    loaded and the document's four sections are empty.
     """
-    rooms_df = read_json_arrays(spark, rooms_paths, ROOMS)
-    students_df = read_json_arrays(spark, students_paths, STUDENTS)
-    verdict = rooms.room_load_validation(rooms_df, students_df).agg(F.bool_and("valid").alias("ok")).first()
-    if not verdict.ok:
-        return counts_table(spark, {section: 0 for section, _ in ROOM_SECTIONS})
-    # Load: parse the JSON once into Parquet below the shared folder; the four
-    # sections then read only the columns they need from the loaded tables.
-    loaded = new_work_dir(spark, "room-load")
-    rooms_df.write.mode("overwrite").parquet(f"{loaded}/rooms")
-    students_df.write.mode("overwrite").parquet(f"{loaded}/students")
-    rooms_df = spark.read.schema(ROOMS).parquet(f"{loaded}/rooms")
-    students_df = spark.read.schema(STUDENTS).parquet(f"{loaded}/students")
-    sections = room_sections(rooms_df, students_df, as_of)
-    if single_document:
-        counts = write_report_document(sections, out_path, fmt, orders=room_section_order())
-    else:
-        counts = write_report_folders(sections, out_path, fmt)
-    return counts_table(spark, counts)
+    sections = _load_rooms(spark, students_paths, rooms_paths, as_of)
+    return counts_table(spark, write_report_document(sections, out_path, fmt))
+
+
+def room_report_items(
+    spark: SparkSession,
+    students_paths: Paths,
+    rooms_paths: Paths,
+    out_dir: str,
+    as_of: dt.datetime | dt.date | str = rooms.DEFAULT_AS_OF,
+) -> DataFrame:
+    """Write the room report as ``<out_dir>/json`` and ``<out_dir>/xml`` and return what both hold.
+
+    One row per item: ``format``, ``report`` and the item's fields, as read
+    back from the documents.
+    """
+    sections = _load_rooms(spark, students_paths, rooms_paths, as_of)
+    items = []
+    for fmt in ("json", "xml"):
+        write_report_document(sections, f"{out_dir}/{fmt}", fmt)
+        items.append(read_report_document(spark, f"{out_dir}/{fmt}", ROOM_ITEM, fmt).select(F.lit(fmt).alias("format"), "*"))
+    return items[0].unionAll(items[1])
 
 
 # ---------------------------------------------------------------- SQL over the store

@@ -92,6 +92,8 @@ CENSUS = _schema(
 SCHEMAS: dict[str, T.StructType] = {
     "rooms": ROOMS,
     "students": STUDENTS,
+    "rooms_clean": ROOMS,
+    "students_clean": STUDENTS,
     "category": CATEGORY,
     "film": FILM,
     "actor": ACTOR,

@@ -11,6 +11,8 @@ import duckdb
 TABLES = (
     "rooms",
     "students",
+    "rooms_clean",
+    "students_clean",
     "category",
     "film",
     "actor",

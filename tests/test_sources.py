@@ -73,31 +73,34 @@ STUDENTS = [
 ]
 
 
+def _joined(folder):
+    """The document: part files in name order."""
+    return "".join(open(os.path.join(folder, f)).read() for f in sorted(os.listdir(folder)) if f.startswith("part-"))
+
+
 def test_room_report_document_json_and_xml(spark, tmp_path):
     students, rooms = _room_files(tmp_path, ROOMS, STUDENTS)
     out = str(tmp_path / "doc-json")
     counts = {r.report: r.row_count for r in jobs.room_report_job(spark, students, rooms, out, "json").collect()}
     assert counts == {"rooms_with_student_count": 2, "min_avg_age_rooms": 1, "max_age_diff_rooms": 1, "mixed_gender_rooms": 1}
-    text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.startswith("part-"))
-    doc = json.loads(text)
+    doc = json.loads(_joined(out))
     assert list(doc) == ["rooms_with_student_count", "min_avg_age_rooms", "max_age_diff_rooms", "mixed_gender_rooms"]
     assert doc["min_avg_age_rooms"][0]["average_age"] == 23.0
-    assert [r["room_id"] for r in doc["rooms_with_student_count"]] == [1, 2]
+    assert doc["rooms_with_student_count"] == [{"room_name": "Room #1", "student_count": 2}, {"room_name": "Room <2>", "student_count": 0}]
     out_xml = str(tmp_path / "doc-xml")
     jobs.room_report_job(spark, students, rooms, out_xml, "xml")
-    xml_text = "".join(open(os.path.join(out_xml, f)).read() for f in os.listdir(out_xml) if f.startswith("part-"))
-    root = ET.fromstring(xml_text)
+    root = ET.fromstring(_joined(out_xml))
     assert root.tag == "results"
     assert [c.tag for c in root] == ["rooms-with-student-count", "min-avg-age-rooms", "max-age-diff-rooms", "mixed-gender-rooms"]
     assert len(root.find("rooms-with-student-count").findall("item")) == 2
 
 
-def test_room_report_writes_nothing_when_a_rule_fails(spark, tmp_path):
+def test_room_report_is_empty_when_a_rule_fails(spark, tmp_path):
     students, rooms = _room_files(tmp_path, ROOMS + [{"id": 1, "name": "again"}], STUDENTS)
     out = str(tmp_path / "doc")
     counts = {r.report: r.row_count for r in jobs.room_report_job(spark, students, rooms, out).collect()}
     assert set(counts.values()) == {0}
-    assert not os.path.exists(out)
+    assert json.loads(_joined(out)) == {name: [] for name in jobs.ROOM_SECTIONS}
 
 
 def test_merge_keeps_latest_and_is_idempotent(spark, tmp_path):
@@ -169,12 +172,28 @@ def test_census_csv_rejects_a_header_in_another_order(spark, tmp_path):
         census.read_census_csv(spark, str(tmp_path / "c"))
 
 
-def test_document_sections_keep_their_order(spark, tmp_path):
-    from spindle.sources.exports import report_document
+@pytest.mark.parametrize("fmt", ["json", "xml"])
+def test_documents_of_many_parts_read_back(spark, tmp_path, fmt):
+    from spindle.sources.exports import read_report_document, write_report_document
 
-    df = spark.range(500).select((F.col("id") * 7 % 500).alias("k")).repartition(7)
-    doc = json.loads(report_document({"ranked": df}, "json", {"ranked": [F.desc("k")]}).first().document)
-    assert [r["k"] for r in doc["ranked"]] == list(range(499, -1, -1))
+    many = spark.range(500).select((F.col("id") * 7 % 500).alias("k")).repartition(7).orderBy(F.desc("k"))
+    names = [" <a> & ", "b\nc", "é", "x}", None]
+    reports = {
+        "ranked_rows": many,
+        "none": many.where("k < 0"),
+        "named": spark.createDataFrame([(n,) for n in names], "name string"),
+    }
+    path = str(tmp_path / fmt)
+    assert write_report_document(reports, path, fmt) == {"ranked_rows": 500, "none": 0, "named": 5}
+    if fmt == "json":
+        doc = json.loads(_joined(path))
+        assert [r["k"] for r in doc["ranked_rows"]] == list(range(499, -1, -1)) and doc["none"] == []
+    else:
+        doc = ET.fromstring(_joined(path))
+        assert [int(x.find("k").text) for x in doc.find("ranked-rows")] == list(range(499, -1, -1))
+    rows = read_report_document(spark, path, "k bigint, name string", fmt).collect()
+    assert sorted(r.k for r in rows if r.report == "ranked_rows") == list(range(500))
+    assert {r.name for r in rows if r.report == "named"} == set(names) and len(rows) == 505
 
 
 def test_range_merge_leaves_untouched_ranges_alone(spark, tmp_path):
@@ -209,16 +228,6 @@ def test_tagged_merge_finishes_an_interrupted_swap(spark, tmp_path):
         merge_into(batch, path, "k", "n", batch_tag="b1")
 
 
-def test_single_document_refuses_too_many_rows(spark, tmp_path):
-    from spindle.sources.exports import write_report_document
-
-    reports = {"big": spark.range(50).withColumnRenamed("id", "k")}
-    with pytest.raises(ValueError, match="single-document limit"):
-        write_report_document(reports, str(tmp_path / "doc"), max_rows=10)
-    assert not os.path.exists(str(tmp_path / "doc"))
-    assert write_report_document(reports, str(tmp_path / "doc"), max_rows=50) == {"big": 50}
-
-
 def test_command_line_lists_and_rejects_names(capsys):
     from spindle.__main__ import main
 

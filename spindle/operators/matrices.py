@@ -13,10 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-# Largest number of distinct right-hand sets that :func:`containment_semi_join`
-# ships to every task as one broadcast row; beyond it an exact equi-join runs.
-BROADCAST_SET_LIMIT = 20_000
+from spindle.session import ensure_checkpoint_dir
 
 
 def outer_product(x: DataFrame, y: DataFrame, x_key: str, y_key: str, x_val: str, y_val: str, out: str) -> DataFrame:
@@ -46,54 +45,93 @@ def pairwise_distance(x: DataFrame, y: DataFrame, x_id: str, y_id: str, vec: str
     return pairs.select("x_id", "y_id", checked.cast("double").alias("distance"))
 
 
+def nearest_neighbours(points: DataFrame, key: str, coordinates: Sequence[str], k: int = 5, width: int = 4) -> DataFrame:
+    """The ``k`` nearest other points of each, by Euclidean distance: ``(key, place, neighbour_id, distance)``.
+
+    The two or more coordinates are integers or decimals of up to two places.
+    Distances compare exactly, ties go to the lower key, and points that lack a
+    coordinate are left out. Points are laid on a grid over the first two, in cells of ``width``,
+    and meet only those of the cells around them. A point is done when its
+    neighbours found so far are nearer than anything outside these cells can be;
+    the others go on with cells four times as wide. Equal points are searched
+    for once, and only the lowest ``k + 1`` of them can be anyone's neighbours.
+    """
+    ensure_checkpoint_dir(points.sparkSession)
+    names = [f"_c{i}" for i in range(len(coordinates))]
+    mine = [f"_q{i}" for i in range(len(coordinates))]
+    placed = points.select(F.col(key).alias("_id"), *[F.col(c).cast("decimal(12,2)").alias(n) for c, n in zip(coordinates, names)])
+    placed = placed.dropna().checkpoint()
+    lowest = F.row_number().over(Window.partitionBy(*names).orderBy("_id"))
+    near = placed.withColumn("_n", lowest).where(F.col("_n") <= k + 1).drop("_n").checkpoint()
+    span = near.select(F.greatest(*[F.max(c) - F.min(c) for c in names[:2]])).first()[0] or 0
+    open_ = near.select(*[F.col(n).alias(q) for n, q in zip(names, mine)]).distinct()
+
+    found = []
+    while True:
+        def cell(c: str, width: int = width) -> Column:
+            return F.floor(F.col(c) / width).cast("bigint")
+
+        around = open_
+        for i in (0, 1):
+            around = around.withColumn(f"_g{i}", F.explode(F.sequence(cell(mine[i]) - 1, cell(mine[i]) + 1)))
+        there = near.withColumns({"_g0": cell(names[0]), "_g1": cell(names[1])})
+        squares = [(F.col(n) - F.col(q)) * (F.col(n) - F.col(q)) for n, q in zip(names, mine)]
+        pairs = around.join(there, ["_g0", "_g1"]).withColumn("_d", sum(squares[1:], squares[0]))
+        place = F.row_number().over(Window.partitionBy(*mine).orderBy("_d", "_id"))
+        best = pairs.withColumn("_n", place).where(F.col("_n") <= k + 1)
+        lists = best.groupBy(*mine).agg(F.array_sort(F.collect_list(F.struct("_d", "_id"))).alias("_near")).checkpoint()
+        done = (F.size("_near") > k) & (F.get("_near", F.lit(k))["_d"] <= width * width)
+        if width > span:
+            found.append(lists)
+            break
+        found.append(lists.where(done))
+        open_ = lists.where(~done).select(*mine)
+        width *= 4
+    every = found[0]
+    for part in found[1:]:
+        every = every.unionAll(part)
+    every = every.select(*[F.col(q).alias(n) for n, q in zip(names, mine)], "_near")
+    others = F.slice(F.filter("_near", lambda x: x["_id"] != F.col("_id")), 1, k)
+    return (
+        placed.join(every, names)
+        .select("_id", F.posexplode(others).alias("_at", "_other"))
+        .select(
+            F.col("_id").alias(key),
+            (F.col("_at") + 1).cast("bigint").alias("place"),
+            F.col("_other._id").alias("neighbour_id"),
+            F.sqrt(F.col("_other._d").cast("double")).alias("distance"),
+        )
+    )
+
+
 def diagonal_product(cells: DataFrame, matrix: Sequence[str], out: str = "diagonal_product") -> DataFrame:
     """Per matrix: product of the non-zero diagonal cells as a double; 1.0 when there is none."""
     diag = F.when((F.col("i") == F.col("j")) & (F.col("value") != 0), F.col("value").cast("double"))
     return cells.groupBy(*matrix).agg(F.coalesce(F.product(diag), F.lit(1.0)).alias(out))
 
 
-def containment_semi_join(
-    left: DataFrame,
-    left_key: str,
-    right: DataFrame,
-    right_key: str,
-    element: str,
-    set_limit: int = BROADCAST_SET_LIMIT,
-) -> DataFrame:
+def containment_semi_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str, element: str) -> DataFrame:
     """Distinct ``left_key`` values whose element set contains every element of some right-hand set.
 
     ``left`` and ``right`` are ``(key, element)`` pair tables; duplicate pairs
-    are ignored. Right-hand keys with the same element set are merged first,
-    so the work depends on the number of *distinct* sets. When those are at
-    most ``set_limit`` they travel as one broadcast row and each left set is
-    tested map-side with ``exists``; otherwise left and right pairs are joined
-    on the element and a left key qualifies when its matches for a set reach
-    that set's size. Both paths are exact.
+    are ignored. Keys with equal sets are merged on both sides, so each
+    distinct left set is tested once however many keys have it. A right-hand
+    set meets only left sets that hold its rarest element, so common elements
+    don't bring everything together.
     """
     # collect_set de-duplicates map-side; a set holds at most the number of
     # distinct elements, however many pairs a hot key has.
     left_sets = left.groupBy(left_key).agg(F.array_sort(F.collect_set(element)).alias("_lset"))
-    right_sets = (
-        right.groupBy(right_key)
-        .agg(F.array_sort(F.collect_set(element)).alias("_rset"))
-        .select("_rset")
-        .distinct()
-    )
-    n_sets = right_sets.count()
-    if n_sets == 0:
-        return left_sets.select(left_key).limit(0)
-    if n_sets <= set_limit:
-        bundle = right_sets.agg(F.collect_list("_rset").alias("_sets"), F.lit(1).alias("_k"))
-        tested = left_sets.withColumn("_k", F.lit(1)).join(F.broadcast(bundle), "_k")
-        return tested.where(
-            F.exists("_sets", lambda s: F.size(F.array_except(s, F.col("_lset"))) == 0)
-        ).select(left_key)
-    set_elems = right_sets.select("_rset", F.size("_rset").alias("_size"), F.explode("_rset").alias(element))
-    left_elems = left_sets.select(left_key, F.explode("_lset").alias(element))
-    hits = (
-        left_elems.join(set_elems, element)
-        .groupBy(left_key, "_rset", "_size")
-        .agg(F.count("*").alias("_hits"))
-        .where(F.col("_hits") == F.col("_size"))
+    right_sets = right.groupBy(right_key).agg(F.array_sort(F.collect_set(element)).alias("_rset")).select("_rset").distinct()
+    distinct_left = left_sets.select("_lset").distinct()
+    holders = distinct_left.select(F.explode("_lset").alias("_e")).groupBy("_e").agg(F.count("*").alias("_n"))
+    rarest = (
+        right_sets.select("_rset", F.explode("_rset").alias("_e"))
+        .join(holders, "_e", "left")
+        .groupBy("_rset")
+        .agg(F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("n"), "_e")).alias("_rare"))
+        .select("_rset", F.col("_rare._e").alias("_e"))
     )
-    return hits.select(left_key).distinct()
+    covers = F.size(F.array_except("_rset", "_lset")) == 0
+    covering = distinct_left.select("_lset", F.explode("_lset").alias("_e")).join(rarest, "_e").where(covers).select("_lset")
+    return left_sets.join(covering, "_lset", "left_semi").select(left_key)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindle.functions.recode import negate_in_range
-from spindle.operators.matrices import containment_semi_join, diagonal_product, outer_product, pairwise_distance
+from spindle.operators.matrices import containment_semi_join, diagonal_product, nearest_neighbours, outer_product, pairwise_distance
 from spindle.plans.rentals import film_category_pairs, unique_payments, unique_rentals
 
 
@@ -120,6 +120,23 @@ FROM f x, f y WHERE x.release_year = 2025 AND y.release_year = 2024
 """
 
 
+def nearest_films(film: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` films most like each by rental duration, length, rental rate and replacement cost."""
+    # Length and cost vary most, so they make the grid.
+    return nearest_neighbours(film, "film_id", ["length", "replacement_cost", "rental_duration", "rental_rate"], k)
+
+
+NEAREST_FILMS_SQL = """
+WITH f AS (SELECT film_id, rental_duration AS a, length AS b, rental_rate AS c, replacement_cost AS d FROM film
+  WHERE rental_duration + length + rental_rate + replacement_cost IS NOT NULL),
+p AS (SELECT x.film_id, y.film_id AS neighbour_id,
+    (x.a - y.a) * (x.a - y.a) + (x.b - y.b) * (x.b - y.b) + (x.c - y.c) * (x.c - y.c) + (x.d - y.d) * (x.d - y.d) AS s
+  FROM f x JOIN f y ON x.film_id <> y.film_id)
+SELECT film_id, row_number() OVER (PARTITION BY film_id ORDER BY s, neighbour_id) AS place, neighbour_id, sqrt(s) AS distance
+FROM p QUALIFY place <= 5
+"""
+
+
 def store_category_outer_product(inventory: DataFrame, film_category: DataFrame) -> DataFrame:
     """Outer product of copies per store and distinct films per category.
 

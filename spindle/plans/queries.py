@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.plans import audience, census, jobs, models, numeric, operations, quality, rentals, rooms, series
+from spindle.plans import audience, census, history, jobs, models, numeric, operations, quality, rentals, rooms, series
 from spindle.session import new_work_dir, shared_dir
 from spindle.sources import keyed_table
 from spindle.sources.tables import RENTAL_TABLES, Tables
@@ -248,6 +248,10 @@ def film_pair_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     return numeric.film_pair_distance(_t(spark, base_dir).film)
 
 
+def nearest_films(spark: SparkSession, base_dir: str) -> DataFrame:
+    return numeric.nearest_films(_t(spark, base_dir).film)
+
+
 def store_category_outer_product(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return numeric.store_category_outer_product(t.inventory, t.film_category)
@@ -302,6 +306,14 @@ def rental_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.rental_reports_job(spark, base_dir, f"{shared_dir(spark)}/rental-reports-{tag}")
 
 
+def rental_fact_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
+    return history.write_rental_facts(
+        spark, {name: getattr(t, name) for name in RENTAL_TABLES}, f"{shared_dir(spark)}/rental-facts-{tag}"
+    )
+
+
 def rental_catalog_load(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     tables = {name: getattr(t, name) for name in RENTAL_TABLES}

@@ -14,7 +14,7 @@ swap (see :func:`merge_into`).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +64,13 @@ def merge_into(
     buckets: int | None = None,
     key_range: int = DEFAULT_KEY_RANGE,
     batch_tag: str | None = None,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Merge ``batch`` into the keyed table at ``path``, keeping the latest row per key.
 
+    ``combine``, when given, decides instead what stays of the stored and
+    delivered rows of the touched partitions; it must keep all columns.
+
     Partitions are key ranges of ``key_range`` ids, or ``buckets`` hash
     buckets when given. Only partitions that receive batch rows are
     rewritten; their list has one entry per touched partition (bounded by
@@ -92,12 +96,13 @@ def merge_into(
         part = F.floor(F.col(key) / F.lit(key_range))
     tagged = batch.withColumn(BUCKET_COL, part.cast("bigint"))
     existing = _read_or_none(spark, path)
+    combine = combine or (lambda rows: latest_per_key(rows, key, order))
     if existing is None:
-        merged = latest_per_key(tagged, key, order)
+        merged = combine(tagged)
     else:
         touched = tagged.select(BUCKET_COL).distinct()
         current = existing.join(F.broadcast(touched), BUCKET_COL, "left_semi").select(*tagged.columns)
-        merged = latest_per_key(current.unionByName(tagged), key, order)
+        merged = combine(current.unionByName(tagged))
     if staging:
         merged.write.mode("overwrite").parquet(staging)
         _swap_in(spark.read.parquet(staging), path, key)

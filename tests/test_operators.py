@@ -40,23 +40,6 @@ def test_run_length_decodes_to_input(spark):
     assert sorted((r.s, r.run_no) for r in runs) == [(1, 1), (1, 2), (1, 3), (1, 4), (1, 5), (2, 1), (3, 1)]
 
 
-def test_containment_paths_agree(spark, base):
-    t = Tables(spark, base)
-    for limit in (0, 20_000):
-        left = t.rental.join(t.inventory, "inventory_id").join(t.film_category, "film_id")
-        cats = t.film_category.select("film_id", "category_id").distinct()
-        multi = cats.groupBy("film_id").count().where("count >= 2").select("film_id")
-        got = containment_semi_join(
-            left.select("customer_id", "category_id"),
-            "customer_id",
-            cats.join(multi, "film_id", "left_semi"),
-            "film_id",
-            "category_id",
-            set_limit=limit,
-        )
-        assert_matches(got, numeric.CUSTOMER_CATEGORY_COVER_SQL, base)
-
-
 def test_containment_follows_any_one_set(spark):
     left = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (3, 3), (3, 4), (3, 5)], "k bigint, e bigint")
     right = spark.createDataFrame([(10, 1), (10, 2), (11, 4), (11, 5), (12, 9)], "r bigint, e bigint")

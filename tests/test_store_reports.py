@@ -4,7 +4,7 @@ import pytest
 
 from oracle_check import assert_matches
 from spindle.functions.dates import parse_timestamp
-from spindle.plans import census, operations, quality, queries
+from spindle.plans import census, history, numeric, operations, quality, queries
 from spindle.sources.tables import CENSUS
 
 
@@ -15,6 +15,9 @@ from spindle.sources.tables import CENSUS
         ("film_rental_growth", operations.FILM_RENTAL_GROWTH_SQL),
         ("store_leaderboards", operations.STORE_LEADERBOARDS_SQL),
         ("rental_store_integrity", quality.RENTAL_STORE_INTEGRITY_SQL),
+        ("rental_fact_table", history.RENTAL_FACT_TABLE_SQL),
+        ("nearest_films", numeric.NEAREST_FILMS_SQL),
+        ("customer_category_cover", numeric.CUSTOMER_CATEGORY_COVER_SQL),
         ("payment_orphans", quality.PAYMENT_ORPHANS_SQL),
     ],
 )

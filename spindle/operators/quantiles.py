@@ -4,9 +4,8 @@
 task, which is fine for ages or minutes but not for continuous measures
 where nearly every value is distinct. Here the values are range-partitioned
 and sorted on ``(group, value)``, so even a group holding most rows is
-spread over many tasks. A small table of per-partition counts turns each
-row's position in its partition into its rank within the group, and only
-the rows at the ranks a percentile needs are kept. Percentiles interpolate
+spread over many tasks. A small table of per-partition counts tells where the
+rows stand that a percentile needs, and only these are picked. Percentiles interpolate
 linearly between the values at ranks ``floor(p(n-1))`` and
 ``ceil(p(n-1))``, counted from 0.
 """
@@ -15,15 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spindle.session import ensure_checkpoint_dir
+from spindle.session import ensure_checkpoint_dir, new_work_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
-# Largest (group, partition) table that is broadcast to the sorted values.
-BROADCAST_RUNS = 1_000_000
 
 
 def exact_percentiles(
@@ -37,8 +34,7 @@ def exact_percentiles(
     """``(*group, n, *names)``: the exact percentile ``probs[i]`` of ``value`` per group as ``names[i]``.
 
     NULL values are ignored; groups with no value are absent. The sorted
-    values are checkpointed once so the rank table and the final pick read
-    the same partitioning.
+    values are checkpointed once, so counts and picks see the same places.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -47,59 +43,33 @@ def exact_percentiles(
     ordered = (
         vals.repartitionByRange(parts, *group, "_v")
         .sortWithinPartitions(*group, "_v")
-        .select(
-            *group,
-            "_v",
-            F.spark_partition_id().alias("_pid"),
-            F.monotonically_increasing_id().alias("_mid"),
-        )
+        .select(*group, "_v", F.monotonically_increasing_id().alias("_at"))
         .checkpoint()
     )
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _ROW_BITS)
-    runs = ordered.groupBy(*group, "_pid").agg(F.count("*").alias("_c"), F.min(local).alias("_first"))
-    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*group)
-    runs = runs.select(
-        *group,
-        "_pid",
-        "_first",
-        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_c").over(whole).alias("n"),
+    # A run is the part of a group in one partition: its first place and its length.
+    part = F.shiftright("_at", _ROW_BITS).alias("_part")
+    runs = ordered.groupBy(*group, part).agg(F.count("*").alias("_c"), F.min("_at").alias("_first"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumns(
+        {"_offset": F.coalesce(F.sum("_c").over(before), F.lit(0)), "n": F.sum("_c").over(Window.partitionBy(*group))}
     )
-    # One row per (group, partition) pair: broadcast it when that count is
-    # small, so the sorted values are not shuffled again to meet it.
-    runs = runs.checkpoint()
-    small = runs.count() <= BROADCAST_RUNS
-    ranked = ordered.join(F.broadcast(runs) if small else runs, [*group, "_pid"]).select(
-        *group, "n", "_v", (F.col("_offset") + local - F.col("_first")).alias("_rank")
+    places = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    ranks = [F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"), rank(x).alias("rank"))
+             for i, x in enumerate(places) for side, rank in (("low", F.floor), ("high", F.ceil))]
+    wanted = (
+        runs.withColumn("_w", F.explode(F.array(*ranks)))
+        .where((F.col("_w.rank") >= F.col("_offset")) & (F.col("_w.rank") < F.col("_offset") + F.col("_c")))
+        .select(*group, "n", "_w.i", "_w.side", (F.col("_first") + F.col("_w.rank") - F.col("_offset")).alias("_at"))
     )
-    wanted = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        wanted.append(
-            F.struct(
-                F.lit(i).alias("_i"),
-                F.floor(pos).alias("_lo"),
-                F.ceil(pos).alias("_hi"),
-                (pos - F.floor(pos)).alias("_frac"),
-            )
-        )
-    targets = (
-        runs.select(*group, "n")
-        .distinct()
-        .select(*group, "n", F.explode(F.array(*wanted)).alias("_t"))
-        .select(*group, "n", "_t.*")
-    )
-    needed = targets.select(*group, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank"))
-    picked = ranked.join(needed.distinct(), [*group, "_rank"])
-    lo = picked.select(*group, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*group, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    values = (
-        targets.join(lo, [*group, "_lo"])
-        .join(hi, [*group, "_hi"])
-        .select(
-            *group, "n", "_i", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_q")
-        )
+    # Two rows per group and percentile. Once written their size is known, so the
+    # planner sends them to the sorted values if they are few, and these stay put.
+    path = new_work_dir(spark, "percentile-places")
+    wanted.write.parquet(path)
+    picked = ordered.select("_at", "_v").join(spark.read.parquet(path), "_at")
+
+    def at(i: int, side: str) -> Column:
+        return F.max(F.when((F.col("i") == i) & (F.col("side") == side), F.col("_v")))
+
+    return picked.groupBy(*group, "n").agg(
+        *[(at(i, "low") + (x - F.floor(x)) * (at(i, "high") - at(i, "low"))).alias(name) for i, (x, name) in enumerate(zip(places, names))]
     )
-    out = values.groupBy(*group, "n").pivot("_i", list(range(len(probs)))).agg(F.first("_q"))
-    return out.select(*group, "n", *[F.col(f"`{i}`").alias(name) for i, name in enumerate(names)])

@@ -2,14 +2,14 @@
 
 A customer's history is ordered by time or id. One customer account holds a
 large share of all rentals and payments, so none of these plans windows over
-a whole customer: histories are cut into blocks (a day of rentals, a range of
+a whole long history: these are cut into blocks (a day of rentals, a range of
 payment ids) and stitched with one summary row per block
-(:mod:`spindle.operators.sequences`).
+(:mod:`spindle.operators.sequences`). Ordinary histories are one block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindle.operators.sequences import max_after_marker, replace_first_max, run_length_encode
@@ -17,26 +17,37 @@ from spindle.plans.rentals import unique_payments
 
 # Payment ids per block when a customer's payments are cut into id ranges.
 PAYMENT_ID_BLOCK = 1_000_000
+# Rows up to which a customer's history is ordered in one piece.
+LONG_HISTORY = 100_000
 
 
-def renter_store_runs(rental: DataFrame, inventory: DataFrame, block: str = "day") -> DataFrame:
+def with_block(df: DataFrame, group: str, block: Column, long_history: int) -> DataFrame:
+    """``df`` with ``_block``: ``block`` (a bigint) for groups of over ``long_history`` rows, else 0."""
+    long = df.groupBy(group).agg(F.count("*").alias("_rows")).where(F.col("_rows") > long_history).select(group, F.lit(True).alias("_long"))
+    # At most one group per ``long_history`` rows is long, which bounds what is sent to every task.
+    return df.join(F.broadcast(long), group, "left").withColumn("_block", F.when(F.col("_long"), block).otherwise(0)).drop("_long")
+
+
+def renter_store_runs(
+    rental: DataFrame, inventory: DataFrame, block: str = "day", long_history: int = LONG_HISTORY
+) -> DataFrame:
     """Run-length encoding of each customer's rentals by the store of the rented copy.
 
     Rentals count once per ``rental_id`` and are ordered by ``rental_date``
     then ``rental_id``; a copy missing from inventory has store NULL, and
     NULLs form runs like any value. ``block`` is the date unit that cuts a
-    history into independently processed pieces. Copies of a rental share
+    history of over ``long_history`` rows into independently processed pieces. Copies of a rental share
     customer and date, so one shuffle by (customer, block) serves both the
     de-duplication and the runs.
     """
+    since = F.unix_seconds(F.date_trunc(block, F.col("rental_date")).cast("timestamp"))
     rentals = (
-        rental.select("rental_id", "customer_id", "rental_date", "inventory_id")
+        with_block(rental.select("rental_id", "customer_id", "rental_date", "inventory_id"), "customer_id", since, long_history)
         .join(inventory.select("inventory_id", "store_id"), "inventory_id", "left")
-        .withColumn("_day", F.date_trunc(block, F.col("rental_date")))
-        .repartition("customer_id", "_day")
-        .dropDuplicates(["customer_id", "_day", "rental_id"])
+        .repartition("customer_id", "_block")
+        .dropDuplicates(["customer_id", "_block", "rental_id"])
     )
-    runs = run_length_encode(rentals, ["customer_id"], ["rental_date", "rental_id"], "_day", "store_id")
+    runs = run_length_encode(rentals, ["customer_id"], ["rental_date", "rental_id"], "_block", "store_id")
     return runs.select("customer_id", "run_no", "store_id", "run_length")
 
 
@@ -53,23 +64,21 @@ FROM n GROUP BY customer_id, run_no
 """
 
 
-def _payment_block(block_size: int):
-    return F.floor(F.col("payment_id") / F.lit(block_size))
-
-
-def max_payment_after_zero(payment: DataFrame, block_size: int = PAYMENT_ID_BLOCK) -> DataFrame:
+def max_payment_after_zero(
+    payment: DataFrame, block_size: int = PAYMENT_ID_BLOCK, long_history: int = LONG_HISTORY
+) -> DataFrame:
     """Per customer, the largest payment directly following a zero payment (by payment_id); NULL if none.
 
     Copies of a payment share customer and id range, so one shuffle by
     (customer, id range) serves both the de-duplication and the ordered scan.
     """
+    ids = F.floor(F.col("payment_id") / F.lit(block_size))
     pays = (
-        payment.select("payment_id", "customer_id", "amount")
-        .withColumn("_range", _payment_block(block_size))
-        .repartition("customer_id", "_range")
-        .dropDuplicates(["customer_id", "_range", "payment_id"])
+        with_block(payment.select("payment_id", "customer_id", "amount"), "customer_id", ids, long_history)
+        .repartition("customer_id", "_block")
+        .dropDuplicates(["customer_id", "_block", "payment_id"])
     )
-    out = max_after_marker(pays, ["customer_id"], ["payment_id"], "_range", "amount", 0, "max_after_zero")
+    out = max_after_marker(pays, ["customer_id"], ["payment_id"], "_block", "amount", 0, "max_after_zero")
     return out.select("customer_id", F.col("max_after_zero").cast("decimal(7,2)").alias("max_after_zero"))
 
 

@@ -18,17 +18,23 @@ def base(request, data_root):
 def test_store_runs_do_not_depend_on_blocks(spark, base):
     t = Tables(spark, base)
     for unit in ("hour", "year"):
-        assert_matches(series.renter_store_runs(t.rental, t.inventory, block=unit), series.RENTER_STORE_RUNS_SQL, base)
+        assert_matches(series.renter_store_runs(t.rental, t.inventory, block=unit, long_history=20), series.RENTER_STORE_RUNS_SQL, base)
 
 
 def test_payment_blocks_stitch(spark, base):
     t = Tables(spark, base)
     for size in (1, 3, 50):
         assert_matches(
-            series.max_payment_after_zero(t.payment, block_size=size), series.MAX_PAYMENT_AFTER_ZERO_SQL, base
+            series.max_payment_after_zero(t.payment, block_size=size, long_history=20), series.MAX_PAYMENT_AFTER_ZERO_SQL, base
         )
 
 
+def test_only_long_histories_are_cut(spark):
+    df = spark.range(40).select(F.when(F.col("id") < 30, 1).otherwise(F.col("id")).alias("g"), "id")
+    blocks = series.with_block(df, "g", F.floor(F.col("id") / 10) + 1, long_history=20).groupBy("g").agg(F.collect_set("_block").alias("b"))
+    assert {r.g: sorted(r.b) for r in blocks.collect()} == {1: [1, 2, 3]} | {g: [0] for g in range(30, 40)}
+
+
 def test_run_length_decodes_to_input(spark):
     rows = [(1, p, v) for p, v in enumerate([1, 1, 2, 1, None, None, 3])] + [(2, 0, None), (3, 0, 5), (3, 1, 5)]
     df = spark.createDataFrame(rows, "s bigint, pos bigint, v bigint")

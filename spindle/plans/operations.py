@@ -166,20 +166,33 @@ def store_daily_utilization(
     A rental occupies its copy on every day from the rental date to the
     return date (or ``as_of`` while out), both included; a rental returned
     before it was rented occupies nothing, and copies missing from inventory
-    drop out. Each rental expands to one row per day it is out, so the work
-    grows with rental-days rather than with any pairing of rows; distinct
-    copies per (store, day) are counted with map-side partial aggregation.
+    drop out. Each copy's rentals are merged into spans that don't overlap;
+    a span adds a copy to its store on its first day and takes it away after
+    its last, and running sums of these changes give the copies out.
     """
     end = F.to_date(F.coalesce(F.col("return_date"), as_timestamp_literal(as_of)))
     start = F.to_date(F.col("rental_date"))
     rentals = unique_rentals(rental.select("rental_id", "inventory_id", "rental_date", "return_date"))
+    # One row per copy and first day, so even a copy with very many rentals has few.
     spans = (
-        rentals.join(inventory.select("inventory_id", "store_id"), "inventory_id")
-        .select("store_id", "inventory_id", start.alias("_from"), end.alias("_to"))
+        rentals.select("inventory_id", start.alias("_from"), end.alias("_to"))
         .where(F.col("_to") >= F.col("_from"))
+        .groupBy("inventory_id", "_from")
+        .agg(F.max("_to").alias("_to"))
     )
-    days = spans.select("store_id", "inventory_id", F.explode(F.sequence("_from", "_to")).alias("day"))
-    out = days.groupBy("store_id", "day").agg(F.count_distinct("inventory_id").alias("copies_out"))
+    earlier = Window.partitionBy("inventory_id").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.greatest("_from", F.date_add(F.max("_to").over(earlier), 1))
+    spans = spans.withColumn("_from", fresh).where(F.col("_to") >= F.col("_from"))
+    change = F.explode(F.array(
+        F.struct(F.col("_from").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.date_add("_to", 1).alias("day"), F.lit(-1).alias("change")),
+    ))
+    stores = inventory.select("inventory_id", "store_id").distinct()
+    changes = spans.join(stores, "inventory_id").select("store_id", change.alias("_c")).groupBy("store_id", "_c.day").agg(F.sum("_c.change").alias("change"))
+    by_day = Window.partitionBy("store_id").orderBy("day")
+    levels = changes.select("store_id", "day", F.sum("change").over(by_day).alias("copies_out"), F.lead("day").over(by_day).alias("_next"))
+    steady = F.explode(F.sequence("day", F.date_sub("_next", 1)))
+    out = levels.where("copies_out > 0").select("store_id", steady.alias("day"), "copies_out")
     held = inventory.groupBy("store_id").agg(F.count("*").alias("copies"))
     return out.join(held, "store_id").select(
         "store_id", "day", "copies_out", "copies", (F.col("copies_out") / F.col("copies")).alias("utilization")

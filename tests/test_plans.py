@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from spindle.plans import queries
+from spindle.plans import history, queries
+from spindle.sources.tables import RENTAL_TABLES, read_table
 
 # Queries that run jobs, train models or stream when called; their plans are
 # checked through the operators they use.
@@ -17,8 +18,8 @@ EAGER = {
     "census_segments",
     "film_recommendations",
     "actor_costar_components",
-    "customer_category_cover",
     "rental_hours_percentiles",
+    "rental_fact_table",
 }
 # Outputs that hold one row per pair by definition.
 ALL_PAIRS = {"film_pair_distance", "store_category_outer_product"}
@@ -67,3 +68,15 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_segment_filter_reaches_the_scan(spark, data_root):
     plan = _plan(queries.top_actors_in_category(spark, f"{data_root}/sf0.001"))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(name,Children\)", plan)
+
+
+def test_wide_rental_table_reads_only_what_it_writes(spark, data_root):
+    plan = _plan(history.rental_facts({n: read_table(spark, f"{data_root}/sf0.001", n) for n in RENTAL_TABLES}))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert all(schema.count(":") <= 5 for schema in re.findall(r"ReadSchema: struct<(.*)>", plan))
+
+
+def test_percentiles_shuffle_sorted_values_once(spark, data_root):
+    plan = _plan(queries.rental_hours_percentiles(spark, f"{data_root}/sf0.001"))
+    # The sorted values are scanned where they are; few wanted places come to them.
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

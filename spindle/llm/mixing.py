@@ -47,23 +47,33 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float = 1.5, m
     return filled.select("source", "source_size", F.least("limit", F.coalesce(final * F.col("weight"), "limit")).alias("target"))
 
 
-def block_quotas(targets: DataFrame, blocks: int = 50_000, shards: int = 8) -> DataFrame:
+def block_quotas(targets: DataFrame, blocks: int | None = None, shards: int = 8) -> DataFrame:
     """``source, shard, quota, block_words``: the blocks that each source gives each shard.
 
-    The mix has ``blocks`` blocks, so the table behind it is bounded however large
-    the sources are.
+    The mix has ``blocks`` blocks, or one for each word. The first blocks of a mix, however
+    many, give each source its target by a common divisor, rounded. Rounding moves their
+    number by at most half a block per source, so only quotients that near to the divisor
+    are listed and ranked: about two per source, however many blocks there are.
     """
-    words = F.sum("target").over(Window.partitionBy()) / blocks
-    sized = targets.where("target > 0").withColumn("block_words", words)
-    seats = sized.withColumn("seat", F.explode(F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("block_words")))))
+    every = Window.partitionBy()
+    total = F.sum("target").over(every)
+    count = F.greatest(F.round(total), F.lit(1)) if blocks is None else F.lit(blocks)
+    sized = targets.where("target > 0").select("source", "target", total.alias("total"), count.cast("long").alias("blocks"), (F.count("*").over(every) / 2 + 1).alias("margin"))
+    ends = sized.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).withColumn("end", F.ceil((F.col("shard") + 1) * F.col("blocks") / shards))
+    seats = lambda number: F.floor(F.col("target") / F.col("total") * F.greatest(number, F.lit(0)) + 0.5)
+    sure = ends.withColumns({"sure": seats(F.col("end") - F.col("margin")), "most": seats(F.col("end") + F.col("margin"))})
+    sure = sure.withColumn("open", F.col("end") - F.sum("sure").over(Window.partitionBy("shard")))
+    near = sure.withColumn("seat", F.explode(F.sequence("sure", "most")))
     quotient = F.col("target") / (2 * F.col("seat") + 1)
-    place = F.row_number().over(Window.orderBy(quotient.desc(), F.col("source").asc_nulls_last(), "seat"))
-    dealt = seats.withColumn("place", place).where(F.col("place") <= blocks)
-    shard = F.floor((F.col("place") - 1) * shards / blocks)
-    return dealt.groupBy("source", shard.alias("shard")).agg(F.count("*").alias("quota"), F.first("block_words").alias("block_words"))
+    place = F.row_number().over(Window.partitionBy("shard").orderBy(quotient.desc(), F.col("source").asc_nulls_last(), "seat"))
+    dealt = near.withColumn("won", (place <= F.col("open")).cast("long")).groupBy("source", "shard").agg(
+        (F.first("sure") + F.sum("won")).alias("so_far"), F.first(F.col("total") / F.col("blocks")).alias("block_words")
+    )
+    before = F.lag("so_far", 1, 0).over(Window.partitionBy("source").orderBy("shard"))
+    return dealt.select("source", "shard", (F.col("so_far") - before).alias("quota"), "block_words")
 
 
-def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, blocks: int = 50_000, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, blocks: int | None = None, seed: int = 0) -> DataFrame:
     """``doc_id, source, size, source_size, target, taken``: how many words of each document the mix takes.
 
     ``taken`` counts repeats and is at most ``most`` times the size. The same table
@@ -74,7 +84,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     ensure_checkpoint_dir(docs.sparkSession)
     sizes = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size_in_words(F.col("text").cast("string")).alias("size")).checkpoint()
     targets = source_targets(sizes, weights, share, most)
-    given = block_quotas(targets, blocks).groupBy("source").agg(F.sum(F.col("quota") * F.col("block_words")).alias("given"))
+    given = block_quotas(targets, blocks, shards=1).select("source", (F.col("quota") * F.col("block_words")).alias("given"))
 
     # Words before each document in its source's order: those in earlier cells of the
     # order, then those in the cell. A source of any size is spread over all cells.

@@ -47,6 +47,22 @@ def test_any_stretch_of_the_mix_keeps_the_weights(spark):
     assert {(q.source, q.shard): q.quota for q in quotas} == pytest.approx({(s, i): n for s, n in (("a", 60), ("b", 30), ("c", 10)) for i in range(8)}, abs=1)
 
 
+def test_quotas_are_those_of_ranking_every_quotient(spark):
+    sizes = [float(n) for n in (700, 130, 61, 60, 9, 9, 3, 1, 1, 1)]
+    targets = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, target double")
+    for blocks in (4, 97, 975):
+        ranked = sorted((-n / (2 * k + 1), f"s{i}", k) for i, n in enumerate(sizes) for k in range(blocks))[:blocks]
+        places = Counter((source, at * 3 // blocks) for at, (_, source, _) in enumerate(ranked))
+        assert {(q.source, q.shard): q.quota for q in mixing.block_quotas(targets, blocks, 3).collect() if q.quota} == places
+
+
+def test_small_sources_keep_their_words_beside_a_large_one(spark):
+    sizes = {"large": 300_000} | {f"host{i}": 1 + i for i in range(4)}
+    docs = spark.createDataFrame([(i, s, n) for i, (s, n) in enumerate(sizes.items())], "doc_id long, source string, n int").withColumn("text", F.expr("repeat('word ', n)"))
+    taken = {r.source: r.taken for r in mixing.mix_sources(docs, [1]).collect()}
+    assert all(taken[s] == 2 * n for s, n in sizes.items() if s != "large")
+
+
 @pytest.mark.parametrize("table", ["odd_docs", "documents"])
 def test_shards_are_even_and_slots_gapless(request, table):
     docs = request.getfixturevalue(table)

@@ -3,10 +3,11 @@
 1. Each document's shingle set gets 128 minima. Runs of four make 32 band keys;
    the low two bits of every minimum are packed into four longs.
 2. Documents with equal sets collapse to the one with the smallest id.
-3. Documents that share a band key are candidates. Each is paired with the
-   smallest id of its bucket only, so a bucket of any size gives as many pairs
-   as it has members. The packed bits estimate each pair's similarity,
-   corrected for chance matches; clearly unlike pairs go.
+3. Documents that share a band key are candidates. Each is first paired with the
+   smallest id of its bucket, which settles most members of large buckets. The
+   packed bits estimate each pair's similarity, corrected for chance matches;
+   clearly unlike pairs go. Members that aren't close to the smallest id may
+   still be like each other, so their packed bits are all compared.
 4. Candidates connected by the remaining pairs meet in one task, which compares
    their whole shingle sets. A collection too large for a task is cut into
    blocks, and every two blocks meet.
@@ -92,6 +93,59 @@ def _estimate(a: str, b: str):
     return (same / MINIMA - 0.25) / 0.75
 
 
+def like_labels(bits: np.ndarray, least: float) -> np.ndarray:
+    """Label each packed signature with the first that estimates of ``least`` or more lead to."""
+    labels = np.arange(len(bits))
+    enough = MINIMA * (0.25 + 0.75 * least)
+    left, fields = labels.copy(), np.ascontiguousarray(bits.T)
+    while len(left) > 1:
+        seed = left[0]
+        queue, left, fields = [seed], left[1:], fields[:, 1:]
+        while queue and len(left):
+            differ = fields ^ bits[queue.pop()][:, None]
+            differ |= differ >> np.uint64(1)
+            like = np.bitwise_count(~differ & np.uint64(_LOW_BITS)).sum(axis=0) >= enough
+            if like.any():
+                labels[left[like]] = seed
+                queue.extend(left[like].tolist())
+                left, fields = left[~like], fields[:, ~like]
+    return labels
+
+
+def _likes(least: float):
+    """Over rows sorted by bucket and blocks, pair each document with the first that it is like."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, ids, signatures = None, [], []
+
+        def paired() -> pa.RecordBatch:
+            docs = np.array(ids, np.int64)
+            labels = like_labels(np.array(signatures, np.int64).view(np.uint64), least)
+            linked = labels != np.arange(len(docs))
+            return pa.RecordBatch.from_arrays([pa.array(docs[linked]), pa.array(docs[labels[linked]])], names=["first_id", "head_id"])
+
+        for batch in batches:
+            keys = zip(*(batch.column(c).to_pylist() for c in ("band", "block_a", "block_b")))
+            for now, doc, signature in zip(keys, batch.column("first_id").to_pylist(), batch.column("bits").to_pylist()):
+                if now != key and ids:
+                    yield paired()
+                    ids, signatures = [], []
+                key = now
+                ids.append(doc)
+                signatures.append(signature)
+        if ids:
+            yield paired()
+
+    return run
+
+
+def _in_blocks(rows: DataFrame, doc: str) -> DataFrame:
+    """Rows with ``block_a, block_b``: once for each two of their group's ``blocks`` that hold them."""
+    own = F.pmod(F.xxhash64(doc), F.col("blocks"))
+    spread = rows.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return spread.withColumns({"block_a": F.least("own", "other"), "block_b": F.greatest("own", "other")}).drop("own", "other", "blocks")
+
+
 def linked_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Label each set with the first set it is linked to, directly or through others.
 
@@ -189,24 +243,37 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_sh
 
     rows = unique.select("first_id", F.explode("bands").alias("band"))
     heads = rows.groupBy("band").agg(F.min("first_id").alias("head_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = rows.join(heads, "band").where("first_id <> head_id").select("first_id", "head_id").distinct()
+    pairs = rows.join(heads, "band").where("first_id <> head_id").groupBy("first_id", "head_id").agg(F.collect_list("band").alias("shared"))
     bits = unique.select("first_id", "bits")
-    like = (
+    # Sets as like as asked differ by at most 1 - percent / 100 in their similarity to a third.
+    # So whoever is this close to the smallest id is like none that was found unlike it;
+    # 0.3 is about six standard deviations of the estimate.
+    least = percent / 200
+    close = least + (1 - percent / 100) + 0.3
+    compared = (
         pairs.join(bits, "first_id")
         .join(bits.select(F.col("first_id").alias("head_id"), F.col("bits").alias("head_bits")), "head_id")
-        .where(_estimate("bits", "head_bits") >= percent / 200)
+        .withColumn("estimate", _estimate("bits", "head_bits"))
+        .select("first_id", "head_id", "estimate", *(F.when(F.col("estimate") < close, F.col(c)).alias(c) for c in ("bits", "shared")))
+        .checkpoint()
     )
-    edges = like.select("first_id", "head_id").union(like.select("head_id", "head_id"))
+    left = compared.select("first_id", "bits", F.explode("shared").alias("band"))
+    # With blocks by the square root, blocks and the copies of a row both grow slower than the bucket.
+    buckets = left.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band", F.ceil(F.sqrt("n") / 8).alias("blocks"))
+    meeting = ["band", "block_a", "block_b"]
+    others = (
+        _in_blocks(left.join(buckets, "band"), "first_id")
+        .repartition(*meeting)
+        .sortWithinPartitions(*meeting, "first_id")
+        .mapInArrow(on_workers(_likes, least), "first_id long, head_id long")
+    )
+    like = compared.where(F.col("estimate") >= least).select("first_id", "head_id").union(others).distinct().checkpoint()
+    edges = like.union(like.select("head_id", "head_id"))
     candidates = connected_components(edges, "first_id", "head_id").select("first_id", F.col("component_id").alias("candidate_id"))
 
     sized = candidates.join(unique.select("first_id", "n_shingles"), "first_id")
     blocks = sized.groupBy("candidate_id").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
-    own = F.pmod(F.xxhash64("first_id"), F.col("blocks"))
-    placed = (
-        sized.join(blocks, "candidate_id")
-        .select("candidate_id", F.col("first_id").alias("doc_id"), own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("candidate_id", "doc_id", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"))
-    )
+    placed = _in_blocks(sized.join(blocks, "candidate_id").select("candidate_id", F.col("first_id").alias("doc_id"), "blocks"), "doc_id")
     together = ["candidate_id", "block_a", "block_b"]
     linked = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

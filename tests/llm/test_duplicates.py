@@ -3,11 +3,13 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from spindle.llm import arrow_text
 from spindle.llm.exact_duplicates import exact_duplicates
-from spindle.llm.near_duplicates import linked_labels, near_duplicates
+from spindle.llm.near_duplicates import BAND_ROWS, linked_labels, minima, near_duplicates
 
 
 def exact_by_hand(docs):
@@ -60,6 +62,17 @@ def test_near_duplicates_in_blocks_give_the_same_groups(documents):
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, cut.collect()))
 
 
+def test_near_copies_meet_though_strangers_lead_their_buckets(spark):
+    # Made-up words. Each stranger holds just the words behind one band of the two copies.
+    words = [f"word{i}" for i in range(40)]
+    values = np.array([minima(next(arrow_text.shingle_sets(pa.array([w]), 1))) for w in words])
+    strangers = [" ".join({words[i] for i in band}) for band in values.argmin(axis=0).reshape(-1, BAND_ROWS)]
+    texts = [*strangers, " ".join(words), " ".join(words + ["more"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, 1).collect()}
+    assert found == near_by_hand(docs, 1) and found[len(texts) - 1][1] == len(texts) - 2
+
+
 def test_linked_labels_follow_chains():
     steps = [np.arange(i, i + 20, dtype=np.uint64) for i in range(0, 40, 2)] + [np.arange(900, 920, dtype=np.uint64)]
     assert linked_labels(steps, 80).tolist() == [0] * 20 + [20]

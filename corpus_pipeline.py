@@ -14,6 +14,11 @@ from spindle.llm import bpe_encoding, exact_duplicates, mixing, near_duplicates,
 from spindle.session import new_work_dir
 
 
+def _numbered(docs: DataFrame, column: str) -> DataFrame:
+    """The documents with a number of their own each, as a ``doc_id`` may be missing or repeated."""
+    return docs.withColumn(column, F.monotonically_increasing_id())
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the severity model doesn't call toxic."""
     labels = spark.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet")
@@ -23,21 +28,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each text."""
-    kept = exact_duplicates.exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    kept = exact_duplicates.exact_duplicates(_numbered(docs, "doc_id")).where("kept").select(F.col("doc_id").alias("_row"))
+    return _numbered(docs, "_row").join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its runs of five words."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    kept = near_duplicates.near_duplicates(_numbered(docs, "doc_id")).where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return _numbered(docs, "_row").join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, to the nearest whole copy."""
-    mix = mixing.mix_sources(docs, queries.MIX_WEIGHTS)
-    copies = mix.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).where("_copies > 0")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    mix = mixing.mix_sources(_numbered(docs, "doc_id"), queries.MIX_WEIGHTS)
+    copies = mix.select(F.col("doc_id").alias("_row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).where("_copies > 0")
+    repeated = _numbered(docs, "_row").join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(*docs.columns)
 
 

@@ -23,3 +23,16 @@ def test_stages_accept_no_documents(spark, data_root):
     docs = spark.read.parquet(f"{base}/documents.parquet").where(F.col("doc_id") < 0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, base).count() == 0
+
+
+def test_documents_without_an_id_or_with_a_repeated_one_stay(spark, tmp_path):
+    # Made-up texts: 40 of their own, each twice.
+    texts = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(40)] * 2
+    rows = [(None if i % 2 else 7, text, "a") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for number, stage in enumerate((corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources)):
+        docs.repartition(5).write.parquet(f"{tmp_path}/{number}")
+        docs = stage(spark, spark.read.parquet(f"{tmp_path}/{number}"), "")
+        found = [r.text for r in docs.collect()]
+        assert len(found) == 40 if number < 2 else 59 <= len(found) <= 61
+        assert number == 2 or set(found) == set(texts)

@@ -170,6 +170,13 @@ def test_only_the_article_stays():
     assert page_blocks(PAGE)[0] == ["A & B", "One two été bold", "Three four", "x", "y"]
 
 
+@pytest.mark.parametrize("around", ['div class="content-with-sidebar"', 'div id="search"', "form"])
+def test_an_article_stays_whatever_its_surroundings_and_parts_are_called(around):
+    article = '<article><div class="article-header"><p>Top</div><h2 id="related-work">Related work</h2><h2 id="search">Search</h2><p>Text<div class="related">More</div></article>'
+    page = f"<nav>Menu</nav><{around}>{article}</{around.split()[0]}><div class='site-footer'>End</div>"
+    assert page_blocks(page)[0] == ["Top", "Related work", "Search", "Text"]
+
+
 def test_runs_that_two_pages_share_go():
     menu = " ".join(f"item{i}" for i in range(20))
     pages = [[menu, "first page text"], ["second page text", menu + " tail"], ["third"]]

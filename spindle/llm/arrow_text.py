@@ -68,14 +68,14 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _sections(data: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cut at white space into sections of about ``PIECE_BYTES``, so long texts need no more memory."""
+def _sections(data: np.ndarray, space: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut between words into sections of about ``PIECE_BYTES``, so long texts need no more memory."""
     start = 0
     while start < len(data):
         stop = start + 2 * PIECE_BYTES
         if stop < len(data):
             while stop < len(data):
-                found = np.flatnonzero(IS_SPACE[data[stop : stop + 4096]])
+                found = np.flatnonzero(space[data[stop : stop + 4096]])
                 if len(found):
                     stop += int(found[0])
                     break
@@ -85,48 +85,53 @@ def _sections(data: np.ndarray) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def word_hashes(texts: pa.Array, stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each row where its words begin, with the end.
+def words(data: np.ndarray, bounds: np.ndarray, space: np.ndarray = IS_SPACE, stem: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of all words in order; ``bounds`` are where texts begin, with the end.
 
-    A to Z hash like a to z. ``stem`` takes only so many bytes from the start of a word.
+    A to Z hash like a to z. Bytes marked in ``space`` part words. ``stem`` hashes only
+    so many bytes from the start of a word.
     """
-    data, bounds = utf8(texts)
     first = np.zeros(len(data) + 1, bool)
     first[bounds] = True
-    hashes, begins = [], []
-    for lo, hi in _sections(data):
+    hashes, begins, ends = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for lo, hi in _sections(data, space):
         part = data[lo:hi]
-        space = IS_SPACE[part]
-        opens = ~space
-        opens[1:] &= space[:-1] | first[lo + 1 : hi]
-        closes = ~space
-        closes[:-1] &= space[1:] | first[lo + 1 : hi]
+        between = space[part]
+        opens = ~between
+        opens[1:] &= between[:-1] | first[lo + 1 : hi]
+        closes = ~between
+        closes[:-1] &= between[1:] | first[lo + 1 : hi]
         start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         up, down = powers(len(part) + 1)
         total = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(FOLDED_VALUES[part] * up[:-1], out=total[1:])
-        if stem:
-            end = np.minimum(end, start + stem)
-        hashes.append(mix((total[end] - total[start]) * down[start]))
+        hashed = np.minimum(end, start + stem) if stem else end
+        hashes.append(mix((total[hashed] - total[start]) * down[start]))
         begins.append(start + lo)
-    if not hashes:
-        return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(begins), bounds)
+        ends.append(end + lo)
+    return np.concatenate(hashes), np.concatenate(begins), np.concatenate(ends)
+
+
+def word_hashes(texts: pa.Array, stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each row where its words begin, with the end."""
+    data, bounds = utf8(texts)
+    hashes, begins, _ = words(data, bounds, stem=stem)
+    return hashes, np.searchsorted(begins, bounds)
 
 
-def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """For each row, the sorted distinct hashes of its runs of ``words`` words.
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """For each row, the sorted distinct hashes of its runs of ``size`` words.
 
     A text with fewer words is one shingle as a whole; one without words has none.
     Letters A to Z count as lower case.
     """
     hashes, bounds = word_hashes(texts)
-    joined = hashes[: max(0, len(hashes) - words + 1)]
-    for i in range(1, words):
+    joined = hashes[: max(0, len(hashes) - size + 1)]
+    for i in range(1, size):
         joined = mix(joined * np.uint64(_BASE) + hashes[i : len(joined) + i])
     for start, end in zip(bounds[:-1], bounds[1:]):
-        if end - start >= words:
-            yield np.unique(joined[start : end - words + 1])
+        if end - start >= size:
+            yield np.unique(joined[start : end - size + 1])
         elif end == start:
             yield joined[:0]
         else:

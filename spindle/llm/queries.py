@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm import bpe_encoding, exact_duplicates, main_text, mixing, near_duplicates, secrets, sharding, token_counts, toxicity
+from spindle.llm import bpe_encoding, exact_duplicates, leaked_tests, main_text, mixing, near_duplicates, secrets, sharding, token_counts, toxicity
 
 #: Weights that sources take in turn.
 MIX_WEIGHTS = [3, 1, 2]
@@ -83,3 +83,13 @@ def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of each page."""
     return main_text.main_text(_table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of each document that stand inside a passage of the benchmark, and its items found there."""
+    leak = F.col("leak")
+    found = leaked_tests.with_leaks(_table(spark, base_dir, "documents").select("doc_id", "text"), _table(spark, base_dir, "benchmark"))
+    return found.select(
+        "doc_id", leak["n_words"].alias("n_words"), leak["n_hit"].alias("n_hit"), F.size(leak["item_ids"]).cast("long").alias("n_items"),
+        F.sha2(F.array_join(leak["item_ids"], ","), 256).alias("items_sha256"), (leak["n_hit"] > 0).alias("contaminated"),
+    )

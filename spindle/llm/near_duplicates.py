@@ -6,11 +6,11 @@
 3. Documents that share a band key are candidates. Each is first paired with the
    smallest id of its bucket, which settles most members of large buckets. The
    packed bits estimate each pair's similarity, corrected for chance matches;
-   clearly unlike pairs go. Members that aren't close to the smallest id may
-   still be like each other, so their packed bits are all compared.
+   clearly unlike pairs go. Members unlike the smallest id may still be like
+   others of the bucket, so their packed bits are compared.
 4. Candidates connected by the remaining pairs meet in one task, which compares
    their whole shingle sets. A collection too large for a task is cut into
-   blocks, and every two blocks meet.
+   blocks, see ``links_within``.
 
 Two sets with a similarity of 0.8 share none of the 32 bands once in 20 million
 cases.
@@ -113,37 +113,7 @@ def like_labels(bits: np.ndarray, least: float) -> np.ndarray:
 
 
 def _likes(least: float):
-    """Over rows sorted by bucket and blocks, pair each document with the first that it is like."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, signatures = None, [], []
-
-        def paired() -> pa.RecordBatch:
-            docs = np.array(ids, np.int64)
-            labels = like_labels(np.array(signatures, np.int64).view(np.uint64), least)
-            linked = labels != np.arange(len(docs))
-            return pa.RecordBatch.from_arrays([pa.array(docs[linked]), pa.array(docs[labels[linked]])], names=["first_id", "head_id"])
-
-        for batch in batches:
-            keys = zip(*(batch.column(c).to_pylist() for c in ("band", "block_a", "block_b")))
-            for now, doc, signature in zip(keys, batch.column("first_id").to_pylist(), batch.column("bits").to_pylist()):
-                if now != key and ids:
-                    yield paired()
-                    ids, signatures = [], []
-                key = now
-                ids.append(doc)
-                signatures.append(signature)
-        if ids:
-            yield paired()
-
-    return run
-
-
-def _in_blocks(rows: DataFrame, doc: str) -> DataFrame:
-    """Rows with ``block_a, block_b``: once for each two of their group's ``blocks`` that hold them."""
-    own = F.pmod(F.xxhash64(doc), F.col("blocks"))
-    spread = rows.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    return spread.withColumns({"block_a": F.least("own", "other"), "block_b": F.greatest("own", "other")}).drop("own", "other", "blocks")
+    return lambda column: np.frombuffer(b"".join(column.to_pylist()), ">u8").astype(np.uint64).reshape(len(column), -1), lambda bits: like_labels(np.array(bits), least)
 
 
 def linked_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -194,33 +164,70 @@ def linked_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return labels
 
 
-def _links(words: int, percent: int):
-    """Over rows sorted by collection, label the documents of each collection."""
+def shared_shingles(words: int, percent: int):
+    return lambda column: arrow_text.shingle_sets(column, words), lambda sets: linked_labels(sets, percent)
+
+
+def _labelled(kind, *args):
+    """Over rows sorted by group and block, link the documents of each block to the first they lead to.
+
+    ``kind`` gives two functions: one reads what is compared from a column, one labels a list of it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, sets = None, [], []
+        read, label = kind(*args)
+        key, ids, values = None, [], []
 
-        def labelled() -> pa.RecordBatch:
-            labels = linked_labels(sets, percent) if len(sets) > 1 else np.zeros(1, np.int64)
+        def links() -> pa.RecordBatch:
             docs = np.array(ids, np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(docs[labels])], names=["doc_id", "linked_id"])
+            heads = docs[label(values)] if len(docs) > 1 else docs
+            other = docs != heads
+            return pa.RecordBatch.from_arrays([pa.array(docs[other]), pa.array(heads[other])], names=["doc_id", "linked_id"])
 
-        for batch in arrow_text.slices(batches):
-            keys = zip(*(batch.column(c).to_pylist() for c in ("candidate_id", "block_a", "block_b")))
-            for now, doc, shingles in zip(keys, batch.column("doc_id").to_pylist(), arrow_text.shingle_sets(batch.column("text"), words)):
+        for batch in arrow_text.slices(batches, "content"):
+            keys = zip(*(batch.column(c).to_pylist() for c in ("group", "block")))
+            for now, doc, value in zip(keys, batch.column("known_id").to_pylist(), read(batch.column("content"))):
                 if now != key and ids:
-                    yield labelled()
-                    ids, sets = [], []
+                    yield links()
+                    ids, values = [], []
                 key = now
                 ids.append(doc)
-                sets.append(shingles)
+                values.append(value)
         if ids:
-            yield labelled()
+            yield links()
 
     return run
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_shingles: int = 2_000_000) -> DataFrame:
+def links_within(members: DataFrame, content: DataFrame, *compare) -> DataFrame:
+    """``doc_id, linked_id``: links that connect all like documents of each group.
+
+    ``members`` has ``group, doc_id, blocks``. A group of one block is compared at once. A
+    larger one is cut into blocks twice, by different hashes, so that copies spread over
+    all blocks find together. Only documents still apart from the largest part of their group
+    then meet every block. So links grow with the documents, and contents are read
+    two or three times, unless most of a large group is unlike.
+    """
+
+    def compared(rows: DataFrame) -> DataFrame:
+        places = ["group", "block"]
+        return rows.join(content, "doc_id").repartition(*places).sortWithinPartitions(*places, "known_id").mapInArrow(on_workers(_labelled, *compare), "doc_id long, linked_id long")
+
+    own = F.pmod(F.xxhash64("doc_id"), "blocks")
+    twice = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array(own, F.col("blocks") + F.pmod(F.xxhash64("doc_id", F.lit(1)), "blocks")))
+    links = compared(members.select("group", "doc_id", F.col("doc_id").alias("known_id"), F.explode(twice).alias("block"))).checkpoint()
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return links
+
+    parts = connected_components(links.union(links.select("linked_id", "linked_id")), "doc_id", "linked_id").select("doc_id", "component_id")
+    known = large.join(parts, "doc_id", "left").withColumn("known_id", F.coalesce("component_id", "doc_id"))
+    most = known.groupBy("group", "known_id").count().groupBy("group").agg(F.max_by("known_id", F.struct("count", "known_id")).alias("most_id"))
+    everywhere = F.when(F.col("known_id") == F.col("most_id"), F.array(own)).otherwise(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return links.union(compared(known.join(most, "group").select("group", "doc_id", "known_id", F.explode(everywhere).alias("block"))))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_shingles: int = 2_000_000, block_members: int = 8_192) -> DataFrame:
     """``doc_id, n_shingles, component_id``: groups of documents with like shingle sets.
 
     Two documents are linked when ``percent`` % of the distinct shingles found
@@ -254,35 +261,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_sh
         pairs.join(bits, "first_id")
         .join(bits.select(F.col("first_id").alias("head_id"), F.col("bits").alias("head_bits")), "head_id")
         .withColumn("estimate", _estimate("bits", "head_bits"))
-        .select("first_id", "head_id", "estimate", *(F.when(F.col("estimate") < close, F.col(c)).alias(c) for c in ("bits", "shared")))
+        .select("first_id", "head_id", "estimate", F.when(F.col("estimate") < close, F.col("shared")).alias("shared"))
         .checkpoint()
     )
-    left = compared.select("first_id", "bits", F.explode("shared").alias("band"))
-    # With blocks by the square root, blocks and the copies of a row both grow slower than the bucket.
-    buckets = left.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band", F.ceil(F.sqrt("n") / 8).alias("blocks"))
-    meeting = ["band", "block_a", "block_b"]
-    others = (
-        _in_blocks(left.join(buckets, "band"), "first_id")
-        .repartition(*meeting)
-        .sortWithinPartitions(*meeting, "first_id")
-        .mapInArrow(on_workers(_likes, least), "first_id long, head_id long")
-    )
-    like = compared.where(F.col("estimate") >= least).select("first_id", "head_id").union(others).distinct().checkpoint()
-    edges = like.union(like.select("head_id", "head_id"))
-    candidates = connected_components(edges, "first_id", "head_id").select("first_id", F.col("component_id").alias("candidate_id"))
-
-    sized = candidates.join(unique.select("first_id", "n_shingles"), "first_id")
-    blocks = sized.groupBy("candidate_id").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
-    placed = _in_blocks(sized.join(blocks, "candidate_id").select("candidate_id", F.col("first_id").alias("doc_id"), "blocks"), "doc_id")
-    together = ["candidate_id", "block_a", "block_b"]
-    linked = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        .join(placed, "doc_id")
-        .repartition(*together)
-        .sortWithinPartitions(*together, "doc_id")
-        .mapInArrow(on_workers(_links, words, percent), "doc_id long, linked_id long")
-    )
-    components = connected_components(linked, "doc_id", "linked_id").select(F.col("doc_id").alias("first_id"), "component_id")
+    like = compared.where(F.col("estimate") >= least).select(F.col("first_id").alias("doc_id"), F.col("head_id").alias("linked_id"))
+    # Where all are like the smallest id, they are candidates already.
+    left = compared.select(F.col("first_id").alias("doc_id"), "estimate", F.explode("shared").alias("group"))
+    buckets = left.groupBy("group").agg(F.count("*").alias("n"), F.count_if(F.col("estimate") < least).alias("strangers"))
+    buckets = buckets.where("n > 1 and strangers > 0").select("group", F.ceil(F.col("n") / block_members).alias("blocks"))
+    packed = bits.select(F.col("first_id").alias("doc_id"), F.unhex(F.concat(*(F.lpad(F.hex(F.col("bits")[i]), 16, "0") for i in range(MINIMA // 32)))).alias("content"))
+    others = links_within(left.join(buckets, "group").select("group", "doc_id", "blocks"), packed, _likes, least)
+    edges = like.union(others).distinct().checkpoint()
+    candidates = connected_components(edges.union(edges.select("linked_id", "linked_id")), "doc_id", "linked_id").select("doc_id", F.col("component_id").alias("group"))
+
+    sized = candidates.join(unique.select(F.col("first_id").alias("doc_id"), "n_shingles"), "doc_id")
+    blocks = sized.groupBy("group").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("content"))
+    linked = links_within(sized.join(blocks, "group").select("group", "doc_id", "blocks"), texts, shared_shingles, words, percent)
+    components = connected_components(linked.union(linked.select("linked_id", "linked_id")), "doc_id", "linked_id").select(F.col("doc_id").alias("first_id"), "component_id")
 
     found = unique.select(*same, "first_id").join(components, "first_id", "left")
     found = found.select(*same, F.coalesce("component_id", "first_id").alias("component_id"))

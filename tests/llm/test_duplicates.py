@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spindle.llm import arrow_text
 from spindle.llm.exact_duplicates import exact_duplicates
-from spindle.llm.near_duplicates import BAND_ROWS, linked_labels, minima, near_duplicates
+from spindle.llm.near_duplicates import BAND_ROWS, linked_labels, links_within, minima, near_duplicates, shared_shingles
 
 
 def exact_by_hand(docs):
@@ -58,7 +58,7 @@ def test_near_duplicates_match_comparing_all_pairs(request, table, words):
 
 
 def test_near_duplicates_in_blocks_give_the_same_groups(documents):
-    whole, cut = near_duplicates(documents, 2), near_duplicates(documents, 2, block_shingles=300)
+    whole, cut = near_duplicates(documents, 2), near_duplicates(documents, 2, block_shingles=300, block_members=2)
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, cut.collect()))
 
 
@@ -73,6 +73,23 @@ def test_near_copies_meet_though_strangers_lead_their_buckets(spark):
     assert found == near_by_hand(docs, 1) and found[len(texts) - 1][1] == len(texts) - 2
 
 
+def test_links_and_contents_grow_with_a_group_of_copies(spark):
+    # Made-up copies of one text, each with a word of its own and one of ten others.
+    counts = []
+    for n in (200, 400):
+        texts = [(i, " ".join(f"w{j}" for j in range(30)) + f" own{i} of{i % 10}") for i in range(n)]
+        content = spark.createDataFrame(texts, "doc_id long, content string")
+        members = content.select(F.lit(0).cast("long").alias("group"), "doc_id", F.lit(n // 20).cast("long").alias("blocks"))
+        links = links_within(members, content, shared_shingles, 1, 80).collect()
+        label = list(range(n))
+        for link in links:
+            old, new = label[link.doc_id], label[link.linked_id]
+            label = [new if x == old else x for x in label]
+        assert len(set(label)) == 1
+        counts.append(len(links))
+    assert counts[1] <= 2.2 * counts[0] <= 2.2 * 2 * 200
+
+
 def test_linked_labels_follow_chains():
     steps = [np.arange(i, i + 20, dtype=np.uint64) for i in range(0, 40, 2)] + [np.arange(900, 920, dtype=np.uint64)]
     assert linked_labels(steps, 80).tolist() == [0] * 20 + [20]

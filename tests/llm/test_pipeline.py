@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -36,3 +37,27 @@ def test_documents_without_an_id_or_with_a_repeated_one_stay(spark, tmp_path):
         found = [r.text for r in docs.collect()]
         assert len(found) == 40 if number < 2 else 59 <= len(found) <= 61
         assert number == 2 or set(found) == set(texts)
+
+
+@pytest.mark.parametrize("table", ["odd", "odd_docs"])
+def test_odd_documents_pass_all_stages(spark, data_root, odd_docs, tmp_path, table):
+    docs = spark.read.parquet(f"{data_root}/odd/documents.parquet") if table == "odd" else odd_docs
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        before = docs.count()
+        stage(spark, docs, f"{data_root}/odd").write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+        assert 0 < docs.count() <= 2 * before
+
+
+def test_no_text_is_lost_when_files_are_split_anew(spark, tmp_path):
+    # Made-up texts of their own, in files that Spark splits by its parallelism.
+    texts = spark.range(2000).select("id", F.concat_ws(" ", *(F.concat(F.lit("w"), F.xxhash64("id", F.lit(i))) for i in range(9))).alias("text"))
+    texts.select(F.col("id").alias("doc_id"), "text", F.lit("a").alias("source")).coalesce(3).write.option("parquet.block.size", 4096).parquet(f"{tmp_path}/in")
+    for stage, least in ((corpus_pipeline.drop_exact_duplicates, 2000), (corpus_pipeline.drop_near_duplicates, 2000), (corpus_pipeline.mix_sources, 1950)):
+        try:
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+            kept = stage(spark, spark.read.parquet(f"{tmp_path}/in"), "")
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", "7")
+            assert kept.select("text").distinct().count() >= least
+        finally:
+            spark.conf.unset("spark.sql.leafNodeDefaultParallelism")

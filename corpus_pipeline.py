@@ -14,9 +14,16 @@ from spindle.llm import bpe_encoding, exact_duplicates, mixing, near_duplicates,
 from spindle.session import new_work_dir
 
 
-def _numbered(docs: DataFrame, column: str) -> DataFrame:
-    """The documents with a number of their own each, as a ``doc_id`` may be missing or repeated."""
-    return docs.withColumn(column, F.monotonically_increasing_id())
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number of their own each, and its column; a ``doc_id`` may be missing or repeated.
+
+    They are written with their numbers and read again, so a number never depends on
+    how a later read splits the files. The copy lies below the shared folder.
+    """
+    row = next(name for name in ("_row" + "_" * i for i in range(len(docs.columns) + 1)) if name not in docs.columns)
+    path = new_work_dir(docs.sparkSession, "numbered")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), row
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -28,22 +35,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each text."""
-    kept = exact_duplicates.exact_duplicates(_numbered(docs, "doc_id")).where("kept").select(F.col("doc_id").alias("_row"))
-    return _numbered(docs, "_row").join(kept, "_row", "left_semi").select(*docs.columns)
+    numbered, row = _numbered(docs)
+    kept = exact_duplicates.exact_duplicates(numbered.withColumn("doc_id", F.col(row))).where("kept").select(F.col("doc_id").alias(row))
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its runs of five words."""
-    kept = near_duplicates.near_duplicates(_numbered(docs, "doc_id")).where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return _numbered(docs, "_row").join(kept, "_row", "left_semi").select(*docs.columns)
+    numbered, row = _numbered(docs)
+    kept = near_duplicates.near_duplicates(numbered.withColumn("doc_id", F.col(row))).where("doc_id = component_id").select(F.col("doc_id").alias(row))
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, to the nearest whole copy."""
-    mix = mixing.mix_sources(_numbered(docs, "doc_id"), queries.MIX_WEIGHTS)
-    copies = mix.select(F.col("doc_id").alias("_row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).where("_copies > 0")
-    repeated = _numbered(docs, "_row").join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*docs.columns)
+    """Each document as often as the mix takes it, to the nearest whole copy; once if it has no words."""
+    numbered, row = _numbered(docs)
+    mix = mixing.mix_sources(numbered.withColumn("doc_id", F.col(row)), queries.MIX_WEIGHTS)
+    times = F.when(F.col("size") > 0, F.round(F.try_divide("taken", "size"))).otherwise(1).cast("int")
+    copies = mix.select(F.col("doc_id").alias(row), F.explode(F.array_repeat(F.lit(True), times)))
+    return numbered.join(copies, row).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

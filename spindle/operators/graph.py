@@ -1,4 +1,4 @@
-"""Connected components of a bipartite membership graph.
+"""Connected components and centrality of a bipartite membership graph.
 
 Members (actors) are linked when they share a group (a film). Labels start
 as the member's own id and the minimum label flows member -> group -> member
@@ -54,3 +54,32 @@ def connected_components(
     return labels.join(sizes, "label").select(
         member, F.col("label").alias("component_id"), "component_size"
     )
+
+
+def shared_group_rank(edges: DataFrame, member: str, group: str, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """``(member, score)``: how often a walk from member to member through shared groups is at each.
+
+    A step goes to another member, as likely as the groups both are in are many; with
+    ``1 - damping``, and from members without company, it goes to anyone. A member's
+    share is spread over its groups and gathered there, so no pairs of members are made.
+    Stops once no score changes by more than ``tolerance`` of itself; what is then missing
+    is at most ``damping / (1 - damping)`` times that.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = edges.select(member, group).distinct().checkpoint()
+    others = links.groupBy(group).agg((F.count("*") - 1).alias("_others"))
+    weights = links.join(others, group).groupBy(member).agg(F.sum("_others").alias("_ties")).checkpoint()
+    count = weights.count()
+    scores = weights.withColumn("score", F.lit(1.0) / max(count, 1)).checkpoint()
+    while count:
+        alone = scores.where("_ties = 0").agg(F.sum("score")).first()[0] or 0.0
+        shares = links.join(scores.select(member, F.try_divide("score", "_ties").alias("_share")), member).where("_share is not null")
+        sums = shares.groupBy(group).agg(F.sum("_share").alias("_sum"))
+        got = shares.join(sums, group).groupBy(member).agg(F.sum(F.col("_sum") - F.col("_share")).alias("_got"))
+        score = (1 - damping) / count + damping * (F.coalesce("_got", F.lit(0.0)) + alone / count)
+        following = scores.withColumnRenamed("score", "_old").join(got, member, "left").select(member, "_ties", score.alias("score"), "_old").checkpoint()
+        change = following.agg(F.max(F.abs(F.col("score") / F.col("_old") - 1))).first()[0]
+        scores = following.drop("_old")
+        if change <= tolerance:
+            break
+    return scores.select(member, "score")

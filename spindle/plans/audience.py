@@ -1,12 +1,16 @@
-"""Who watches what: distinct renters per film and the actors' co-star graph."""
+"""Renters and what they watch: films per renter, spells of renting, people behind sign-ups, and the co-star graph."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from spindle.operators.graph import connected_components
-from spindle.plans.rentals import film_actor_pairs
+from spindle.functions.dates import MICROS_PER_HOUR, micros_between, wall_micros
+from spindle.functions.text import WHITESPACE
+from spindle.operators.graph import connected_components, shared_group_rank
+from spindle.plans.rentals import film_actor_pairs, unique_rentals
 
 # log2 of the HyperLogLog bucket count: 2^14 buckets give a relative
 # standard error near 0.8%, so a 5% error is more than six standard errors.
@@ -42,3 +46,99 @@ def actor_costar_components(film_actor: DataFrame) -> DataFrame:
     """Connected components of actors linked by shared films; ids are each component's smallest actor."""
     return connected_components(film_actor_pairs(film_actor), "actor_id", "film_id")
 
+
+
+def actor_centrality(film_actor: DataFrame) -> DataFrame:
+    """Per actor, other actors who share a film, and a score of how central the actor is among them.
+
+    Distinct co-stars are counted over pairs of a cast, which stay few as casts do.
+    """
+    cast = film_actor_pairs(film_actor)
+    other = cast.select("film_id", F.col("actor_id").alias("other_id"))
+    pairs = cast.join(other, "film_id").where("actor_id <> other_id").select("actor_id", "other_id").distinct()
+    costars = pairs.groupBy("actor_id").agg(F.count("*").alias("costars"))
+    ranked = shared_group_rank(cast, "actor_id", "film_id")
+    return ranked.join(costars, "actor_id", "left").select("actor_id", F.coalesce("costars", F.lit(0)).cast("bigint").alias("costars"), "score")
+
+
+def renter_spells(rental: DataFrame, max_gap_hours: int = 168) -> DataFrame:
+    """Each renter's history cut wherever more than ``max_gap_hours`` pass between two rentals.
+
+    Rentals within one stretch of that length belong together anyway, so they are summed up
+    first; however often a renter rents, only a row per stretch is put in order.
+    """
+    gap = max_gap_hours * MICROS_PER_HOUR
+    stretch = F.floor(wall_micros("rental_date") / F.lit(gap)).alias("stretch")
+    once = unique_rentals(rental.select("rental_id", "customer_id", "rental_date"))
+    parts = once.groupBy("customer_id", stretch).agg(F.min("rental_date").alias("first"), F.max("rental_date").alias("last"), F.count("*").alias("n"))
+    order = Window.partitionBy("customer_id").orderBy("stretch")
+    opens = F.coalesce(micros_between(F.lag("last").over(order), "first") > gap, F.lit(True))
+    return (
+        parts.withColumn("opens", opens.cast("int"))
+        .withColumn("spell", F.sum("opens").over(order))
+        .groupBy("customer_id", "spell")
+        .agg(F.min("first").alias("first_rental"), F.max("last").alias("last_rental"), F.sum("n").alias("rentals"))
+        .drop("spell")
+    )
+
+
+RENTER_SPELLS_SQL = """
+WITH r AS (SELECT DISTINCT rental_id, customer_id, rental_date FROM rental),
+g AS (SELECT *, coalesce(rental_date - lag(rental_date) OVER w > INTERVAL 168 HOUR, true) AS opens
+  FROM r WINDOW w AS (PARTITION BY customer_id ORDER BY rental_date, rental_id)),
+s AS (SELECT *, count_if(opens) OVER (PARTITION BY customer_id ORDER BY rental_date, rental_id) AS spell FROM g)
+SELECT customer_id, min(rental_date) AS first_rental, max(rental_date) AS last_rental, count(*) AS rentals
+FROM s GROUP BY customer_id, spell
+"""
+
+
+def films_rented_together(rental: DataFrame, inventory: DataFrame, min_renters: int = 20) -> DataFrame:
+    """Every set of two or more films that at least ``min_renters`` renters have all rented, and how many have."""
+    seen = rental.select("customer_id", "inventory_id").distinct().join(inventory.select("inventory_id", "film_id"), "inventory_id")
+    pairs = seen.select("customer_id", "film_id").distinct()
+    often = pairs.groupBy("film_id").count().where(F.col("count") >= min_renters).select("film_id")
+    baskets = pairs.join(often, "film_id").groupBy("customer_id").agg(F.collect_list("film_id").alias("items"))
+    # Half a renter less keeps rounding from asking for one more.
+    support = (min_renters - 0.5) / max(baskets.count(), min_renters)
+    sets = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
+    return sets.where(F.size("items") > 1).select(F.array_sort("items").alias("films"), F.col("freq").alias("renters"))
+
+
+def _full_name(first: Column, last: Column) -> Column:
+    """Both names in lower case with single blanks; null if either is missing or blank."""
+    names = [F.btrim(F.regexp_replace(F.lower(x), f"[{WHITESPACE}]+", " ")) for x in (first, last)]
+    return F.when((names[0] != "") & (names[1] != ""), F.concat_ws(" ", *names))
+
+
+def _without_two(text: Column) -> Column:
+    """``text`` and what is left of it without any one or two of its characters."""
+    places = F.sequence(F.lit(1), F.length(text))
+    one = lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))
+    two = lambda i, j: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, j - i - 1), F.substring(text, j + 1, F.length(text)))
+    later = lambda i: F.filter(places, lambda j: j > i)
+    pairs = F.flatten(F.transform(places, lambda i: F.transform(later(i), lambda j: two(i, j))))
+    return F.array_distinct(F.concat(F.array(text), F.transform(places, one), pairs))
+
+
+def signup_people(signup: DataFrame) -> DataFrame:
+    """Per sign-up form, the person behind it: forms with one birth date and names at most two edits apart, directly or through others.
+
+    Two names that near to each other are equal once at most two characters are taken from
+    each. So names meet by what is left of them, not by birth date alone, which for a
+    placeholder date would compare very many people.
+    """
+    forms = signup.select("signup_id", "birth_date", _full_name(F.col("first_name"), F.col("last_name")).alias("full_name"))
+    names = forms.where("birth_date is not null and full_name is not null").groupBy("birth_date", "full_name").agg(F.min("signup_id").alias("first_id"), F.count("*").alias("forms"))
+    shared = names.groupBy("birth_date").count().where("count > 1").select("birth_date")
+    keys = names.join(shared, "birth_date", "left_semi").select("first_id", "full_name", F.explode(_without_two(F.col("full_name"))).alias("left"), "birth_date")
+    keys = keys.select("first_id", "full_name", F.xxhash64("birth_date", "left").alias("key"), "birth_date")
+    other = keys.select(F.col("first_id").alias("other_id"), F.col("full_name").alias("other_name"), "key", F.col("birth_date").alias("other_date"))
+    near = keys.join(other, "key").where((F.col("other_id") < F.col("first_id")) & (F.col("birth_date") == F.col("other_date")))
+    near = near.dropDuplicates(["first_id", "other_id"]).where(F.levenshtein("full_name", "other_name", 2) >= 0)
+    links = near.select("first_id", "other_id").union(names.select("first_id", "first_id"))
+    people = connected_components(links, "first_id", "other_id").select("first_id", F.col("component_id").alias("person_id"))
+    known = names.join(people, "first_id")
+    known = known.join(known.groupBy("person_id").agg(F.sum("forms").alias("signups")), "person_id").select("birth_date", "full_name", "person_id", "signups")
+    return forms.join(known, ["birth_date", "full_name"], "left").select(
+        "signup_id", F.coalesce("person_id", "signup_id").alias("person_id"), F.coalesce("signups", F.lit(1)).cast("bigint").alias("signups")
+    )

@@ -1,4 +1,4 @@
-"""Tables built from rentals that other reports share: the wide rental table and rental versions."""
+"""Rentals through time: the wide rental table, rental versions, and revenue kept current as rentals change."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spindle.functions.dates import elapsed_hours
-from spindle.plans.rentals import payments_per_rental, unique_rentals
-from spindle.sources.keyed_table import BUCKET_COL, merge_into
+from spindle.functions.dates import elapsed_hours, parse_timestamp
+from spindle.plans.rentals import payments_per_rental, unique_payments, unique_rentals
+from spindle.sources.keyed_table import BUCKET_COL, DEFAULT_KEY_RANGE, finished, latest_per_key, merge_into, read_or_none
 
 # ---------------------------------------------------------------- wide rental table
 
@@ -117,3 +117,91 @@ def merge_rental_versions(rentals: DataFrame, path: str, batch_tag: str | None =
         none.cast("boolean").alias("is_current"),
     )
     merge_into(versions, path, "rental_id", batch_tag=batch_tag, combine=_with_periods)
+
+
+def recorded_versions(rental: DataFrame | None, rental_change: DataFrame | None) -> DataFrame:
+    """What was recorded of rentals, in both tables: ``rental_id, version, deleted`` and the values.
+
+    ``version`` puts a rental's records in order: by ``last_update``, then changes after
+    the rental table, then by ``change_id``.
+    """
+
+    def records(df: DataFrame, changed: bool, number: F.Column, deleted: F.Column) -> DataFrame:
+        version = F.struct(F.col("last_update").alias("at"), F.lit(changed).alias("changed"), number.cast("bigint").alias("change_id"))
+        return df.select("rental_id", version.alias("version"), deleted.alias("deleted"), "inventory_id", "rental_date", "return_date")
+
+    parts = [] if rental is None else [records(rental, False, F.lit(0), F.lit(False))]
+    parts += [] if rental_change is None else [records(rental_change, True, F.col("change_id"), F.col("op") == "delete")]
+    return parts[0] if len(parts) == 1 else parts[0].union(parts[1])
+
+
+def payment_rental_version(payment: DataFrame, rental: DataFrame, rental_change: DataFrame) -> DataFrame:
+    """Each payment with what the records said about its rental at the time it was paid.
+
+    Payments and versions of a rental are put in one order, in which each payment takes the last
+    version before it. One rental has few of either. Payments that name no rental or no time skip that.
+    """
+    versions = recorded_versions(rental, rental_change).select(
+        "rental_id", F.col("version.at").alias("at"), "version", F.struct(F.col("version.at").alias("recorded_at"), "inventory_id", "return_date", "deleted").alias("held")
+    )
+    pays = unique_payments(payment.select("payment_id", "rental_id", "payment_date")).select("payment_id", "rental_id", parse_timestamp("payment_date").alias("paid_at"))
+    whole = F.col("rental_id").isNotNull() & F.col("paid_at").isNotNull()
+    lined = versions.unionByName(pays.where(whole).withColumn("at", F.col("paid_at")), allowMissingColumns=True)
+    order = Window.partitionBy("rental_id").orderBy("at", F.col("payment_id").isNotNull(), "version").rowsBetween(Window.unboundedPreceding, 0)
+    found = lined.withColumn("held", F.last("held", ignorenulls=True).over(order)).where("payment_id is not null")
+    columns = "payment_id", "rental_id", "paid_at"
+    return found.select(*columns, "held.*").unionByName(pays.where(~whole).select(*columns), allowMissingColumns=True)
+
+
+PAYMENT_RENTAL_VERSION_SQL = r"""
+WITH v AS (
+  SELECT rental_id, last_update, inventory_id, return_date, false AS deleted, 0 AS changed, 0 AS change_id FROM rental
+  UNION ALL SELECT rental_id, last_update, inventory_id, return_date, op = 'delete', 1, change_id FROM rental_change),
+o AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY rental_id, last_update ORDER BY changed DESC, change_id DESC) = 1),
+p AS (SELECT DISTINCT payment_id, rental_id,
+  CASE WHEN regexp_full_match(payment_date, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+    THEN try_cast(replace(payment_date, 'T', ' ') AS TIMESTAMP) END AS paid_at FROM payment)
+SELECT p.payment_id, p.rental_id, p.paid_at, o.last_update AS recorded_at, o.inventory_id, o.return_date, o.deleted
+FROM p ASOF LEFT JOIN o ON o.rental_id = p.rental_id AND o.last_update <= p.paid_at
+"""
+
+# ---------------------------------------------------------------- revenue kept current
+
+TOTALS_SCHEMA = "store_id bigint, rental_month date, rentals bigint, payments bigint, revenue decimal(17,2)"
+
+
+def refresh_store_revenue(versions: DataFrame, inventory: DataFrame, paid: DataFrame, path: str, batch_tag: str) -> DataFrame:
+    """Take delivered ``versions`` of rentals into the tables below ``path``; return rentals and revenue per store and month.
+
+    ``rentals`` holds the current version of each rental, deleted ones included, so that a late
+    older one changes nothing. For every rental that a delivery changes, what its old version
+    added to the totals is taken away and what the new one adds is put in; ``changes`` keeps
+    these differences per delivery, and ``totals`` is their sum. ``paid`` has the payments and
+    revenue of each rental.
+
+    The differences are written before the rentals are merged, and only once per
+    ``batch_tag``, so a run that died anywhere can be repeated. Deliveries may come in any order
+    and more than once, also under another tag.
+    """
+    spark = versions.sparkSession
+    current, changes = f"{path}/rentals", f"{path}/changes"
+    latest = latest_per_key(versions, "rental_id", "version")
+    if not finished(spark, f"{changes}/{batch_tag}"):
+        new = latest.withColumn(BUCKET_COL, F.floor(F.col("rental_id") / DEFAULT_KEY_RANGE))
+        held = read_or_none(spark, current)
+        if held is None:
+            changed = new.withColumn("old", F.lit(None).cast("struct<inventory_id:bigint,rental_date:timestamp_ntz,deleted:boolean>"))
+        else:
+            old = held.select(BUCKET_COL, "rental_id", F.col("version").alias("old_version"), F.struct("inventory_id", "rental_date", "deleted").alias("old"))
+            changed = new.join(old, [BUCKET_COL, "rental_id"], "left").where("old_version is null or version > old_version")
+        sides = F.array(F.struct(F.lit(1).alias("sign"), F.struct("inventory_id", "rental_date", "deleted").alias("v")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("v")))
+        moved = changed.select("rental_id", F.explode(sides).alias("side")).select("rental_id", "side.sign", "side.v.*").where("not deleted")
+        counted = moved.join(inventory.select("inventory_id", "store_id"), "inventory_id").join(paid, "rental_id", "left")
+        signed = {"rentals": F.lit(1), "payments": F.coalesce("payments", F.lit(0)), "revenue": F.coalesce("revenue", F.lit(0))}
+        sums = [F.sum(F.col("sign") * value).cast("decimal(17,2)" if name == "revenue" else "bigint").alias(name) for name, value in signed.items()]
+        counted.groupBy("store_id", F.trunc("rental_date", "month").alias("rental_month")).agg(*sums).write.mode("overwrite").parquet(f"{changes}/{batch_tag}")
+    merge_into(latest, current, "rental_id", "version", batch_tag=batch_tag)
+    every = spark.read.schema(TOTALS_SCHEMA).option("recursiveFileLookup", "true").parquet(changes)
+    sums = F.sum("rentals").alias("rentals"), F.sum("payments").alias("payments"), F.sum("revenue").cast("decimal(17,2)").alias("revenue")
+    every.groupBy("store_id", "rental_month").agg(*sums).where("rentals > 0").write.mode("overwrite").parquet(f"{path}/totals")
+    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{path}/totals")

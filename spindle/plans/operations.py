@@ -1,4 +1,4 @@
-"""Store operations: overdue rentals, revenue mix, cohorts, lifetime value, daily copy utilization.
+"""Store operations: overdue and double-booked rentals, revenue mix and subtotals, cohorts, lifetime value, daily copy utilization.
 
 Same counting rules as the other store reports: rentals once per
 ``rental_id``, payments once per ``payment_id``, bridge pairs once, a film
@@ -314,3 +314,75 @@ t AS (SELECT store_id, board, id, name, sum(amount) AS revenue FROM b GROUP BY A
 o AS (SELECT *, row_number() OVER (PARTITION BY store_id, board ORDER BY revenue DESC, id) AS place FROM t)
 SELECT store_id, board, place, id, name, revenue FROM o WHERE place <= 10
 """
+
+
+def double_booked_rentals(rental: DataFrame) -> DataFrame:
+    """Rentals that began while earlier rentals of the same copy were still out, and how many were.
+
+    Along a copy's history each rental adds one and each return takes one away; a return frees
+    the copy for a rental at that very moment. Histories are summed up month by month, so
+    a copy number that much of the store shares by mistake is spread over many tasks.
+    """
+    once = unique_rentals(rental.select("rental_id", "inventory_id", "rental_date", "return_date"))
+    back = F.greatest("return_date", "rental_date")  # a return before the rental counts as one at its start
+    out = F.struct(F.col("rental_date").alias("at"), F.lit(True).alias("own"), F.lit(False).alias("returned"), F.lit(1).alias("step"))
+    home = F.struct(back.alias("at"), (back == F.col("rental_date")).alias("own"), F.lit(True).alias("returned"), F.lit(-1).alias("step"))
+    moves = once.select("rental_id", "inventory_id", F.explode(F.when(F.col("return_date").isNull(), F.array(out)).otherwise(F.array(out, home))).alias("m"))
+    moves = moves.select("rental_id", "inventory_id", "m.*", F.trunc("m.at", "month").alias("month"))
+    months = moves.groupBy("inventory_id", "month").agg(F.sum("step").alias("change"))
+    before = Window.partitionBy("inventory_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    carried = months.select("inventory_id", "month", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("carried"))
+    order = Window.partitionBy("inventory_id", "month").orderBy("at", "own", "rental_id", "returned").rowsBetween(Window.unboundedPreceding, -1)
+    rows = moves.withColumn("so_far", F.coalesce(F.sum("step").over(order), F.lit(0))).where("not returned").join(carried, ["inventory_id", "month"])
+    out_already = (F.col("so_far") + F.col("carried")).alias("already_out")
+    return rows.select("rental_id", "inventory_id", F.col("at").alias("rental_date"), out_already).where("already_out > 0")
+
+
+DOUBLE_BOOKED_RENTALS_SQL = """
+WITH r AS (SELECT DISTINCT rental_id, inventory_id, rental_date, return_date FROM rental)
+SELECT r.rental_id, r.inventory_id, r.rental_date, count(*) AS already_out
+FROM r JOIN r e ON e.inventory_id = r.inventory_id
+  AND (e.rental_date < r.rental_date OR e.rental_date = r.rental_date AND e.rental_id < r.rental_id)
+  AND (e.return_date IS NULL OR e.return_date > r.rental_date)
+GROUP BY ALL
+"""
+
+
+def revenue_subtotals(payment: DataFrame, rental: DataFrame, inventory: DataFrame, film_category: DataFrame, category: DataFrame) -> DataFrame:
+    """Payments and revenue by store, category and month, with every subtotal; null stands for all.
+
+    Payments are first summed up by store, film and month. A film in two categories counts in
+    full in the rows of each, but once in rows over all categories, which come from the films.
+    """
+    month = F.trunc(parse_timestamp("payment_date").cast("date"), "month")
+    paid = payments_per_rental(payment.select("payment_id", "rental_id", "amount", "payment_date"), month).withColumnRenamed("_x0", "month").where("month is not null")
+    copies = unique_rentals(rental.select("rental_id", "inventory_id"))
+    sums = F.sum("payments").alias("payments"), F.sum("revenue").alias("revenue")
+    per_copy = paid.join(copies, "rental_id").groupBy("inventory_id", "month").agg(*sums)
+    films = per_copy.join(inventory.select("inventory_id", "store_id", "film_id"), "inventory_id").groupBy("store_id", "film_id", "month").agg(*sums)
+    every = films.cube("store_id", "month").agg(*sums).withColumns({"category_id": F.lit(None).cast("bigint"), "category_name": F.lit(None).cast("string")})
+    names = category.select("category_id", F.col("name").alias("category_name"))
+    known = film_category_pairs(film_category).join(names.select("category_id"), "category_id", "left_semi")
+    per_category = films.join(known, "film_id").groupBy("category_id", "store_id", "month").agg(*sums)
+    kept = [["category_id", *rest] for rest in (["store_id", "month"], ["store_id"], ["month"], [])]
+    split = per_category.groupingSets(kept, "category_id", "store_id", "month").agg(*sums).join(names, "category_id")
+    columns = "store_id", "category_id", "month", "category_name", "payments", F.col("revenue").cast("decimal(17,2)").alias("revenue")
+    return every.where("payments > 0").select(*columns).union(split.select(*columns))
+
+
+REVENUE_SUBTOTALS_SQL = r"""
+WITH p AS (SELECT DISTINCT payment_id, rental_id, amount, CAST(date_trunc('month',
+    CASE WHEN regexp_full_match(payment_date, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+      THEN try_cast(replace(payment_date, 'T', ' ') AS TIMESTAMP) END) AS DATE) AS month FROM payment),
+b AS (SELECT p.payment_id, p.amount, p.month, i.store_id, i.film_id FROM p
+  JOIN (SELECT DISTINCT rental_id, inventory_id FROM rental) r ON r.rental_id = p.rental_id
+  JOIN inventory i ON i.inventory_id = r.inventory_id WHERE p.month IS NOT NULL),
+c AS (SELECT b.*, k.category_id, k.name FROM b JOIN (SELECT DISTINCT film_id, category_id FROM film_category) f ON f.film_id = b.film_id
+  JOIN category k ON k.category_id = f.category_id)
+SELECT store_id, NULL AS category_id, month, NULL AS category_name, count(*) AS payments, sum(amount) AS revenue
+FROM b GROUP BY CUBE (store_id, month) HAVING count(*) > 0
+UNION ALL
+SELECT store_id, category_id, month, name, count(*), sum(amount)
+FROM c GROUP BY GROUPING SETS ((category_id, name, store_id, month), (category_id, name, store_id), (category_id, name, month), (category_id, name))
+HAVING count(*) > 0
+"""

@@ -405,3 +405,42 @@ def census_occupation_members(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def census_longest_week_people(spark: SparkSession, base_dir: str) -> DataFrame:
     return census.census_longest_week_people(_t(spark, base_dir).census)
+
+
+def double_booked_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return operations.double_booked_rentals(_t(spark, base_dir).rental)
+
+
+def revenue_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return operations.revenue_subtotals(t.payment, t.rental, t.inventory, t.film_category, t.category)
+
+
+def payment_rental_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return history.payment_rental_version(t.payment, t.rental, t.rental_change)
+
+
+def room_load_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return rooms.room_load_quarantine(t.rooms, t.students, new_work_dir(spark, "room-load"))
+
+
+# ---------------------------------------------------------------- renters and actors
+
+
+def actor_centrality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audience.actor_centrality(_t(spark, base_dir).film_actor)
+
+
+def renter_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audience.renter_spells(_t(spark, base_dir).rental)
+
+
+def films_rented_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return audience.films_rented_together(t.rental, t.inventory)
+
+
+def signup_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audience.signup_people(_t(spark, base_dir).signup)

@@ -25,6 +25,7 @@ from spindle.functions.dates import (
     iso_date_prefix,
 )
 from spindle.operators.relational import top_k
+from spindle.session import ensure_checkpoint_dir
 
 DEFAULT_AS_OF = dt.datetime(2025, 9, 1, 12, 0, 0)
 
@@ -298,3 +299,48 @@ SELECT table_name, rule, CAST(violations AS BIGINT) AS violations,
   (SELECT MAX(violations) FROM counts WHERE rule <> 'orphan_room') = 0 AS valid
 FROM counts
 """
+
+
+def _checked_rows(df: DataFrame, table: str, rules: dict[str, F.Column]) -> DataFrame:
+    """Each distinct row once, with its ``copies`` and the ``reasons`` not to load it."""
+    distinct = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    clashes = distinct.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1").select("id", F.lit(True).alias("clash"))
+    rules = {"duplicate_id": F.col("clash").isNotNull(), **rules}
+    reasons = F.array_compact(F.array(*(F.when(rules[name], F.lit(name)) for name in sorted(rules))))
+    return distinct.join(clashes, "id", "left").select(F.lit(table).alias("table_name"), *df.columns, "copies", reasons.alias("reasons"))
+
+
+def room_load_quarantine(rooms: DataFrame, students: DataFrame, path: str) -> DataFrame:
+    """Load the rows that break no rule and set the others aside; return what became of each distinct row.
+
+    Below ``path``, ``loaded/<table>`` takes the good rows without copies and ``set_aside/<table>``
+    the others with their ``reasons`` and ``copies``. A rerun replaces both. Of rows that share an
+    id but differ, none is loaded, as none is known to be right.
+    """
+    ensure_checkpoint_dir(rooms.sparkSession)
+    no_name = {"null_name": F.col("name").isNull()}
+    no_details = {"null_sex": F.col("sex").isNull(), "bad_birthday": iso_date_prefix("birthday").isNull()}
+    told = []
+    for table, df, rules in (("rooms", rooms, no_name), ("students", students, no_name | no_details)):
+        rows = _checked_rows(df, table, rules).checkpoint()
+        good = F.size("reasons") == 0
+        rows.where(good).select(*df.columns).write.mode("overwrite").parquet(f"{path}/loaded/{table}")
+        rows.where(~good).drop("table_name").write.mode("overwrite").parquet(f"{path}/set_aside/{table}")
+        told.append(rows.select("table_name", "id", "name", "copies", good.alias("loaded"), "reasons"))
+    return told[0].union(told[1])
+
+
+ROOM_LOAD_QUARANTINE_SQL = r"""
+WITH r AS (SELECT id, name, count(*) AS copies FROM rooms GROUP BY ALL),
+s AS (SELECT *, count(*) AS copies FROM students GROUP BY ALL),
+x AS (
+  SELECT 'rooms' AS table_name, id, name, copies, [CASE WHEN count(*) OVER (PARTITION BY id) > 1 THEN 'duplicate_id' END,
+    CASE WHEN name IS NULL THEN 'null_name' END] AS reasons FROM r
+  UNION ALL
+  SELECT 'students', id, name, copies, [CASE WHEN NOT coalesce(regexp_full_match(split_part(birthday, 'T', 1), '\d{4}-\d{2}-\d{2}')
+      AND try_strptime(split_part(birthday, 'T', 1), '%Y-%m-%d') IS NOT NULL, false) THEN 'bad_birthday' END,
+    CASE WHEN count(*) OVER (PARTITION BY id) > 1 THEN 'duplicate_id' END,
+    CASE WHEN name IS NULL THEN 'null_name' END, CASE WHEN sex IS NULL THEN 'null_sex' END] FROM s)
+SELECT table_name, id, name, copies, len(list_filter(reasons, lambda y: y IS NOT NULL)) = 0 AS loaded,
+  list_filter(reasons, lambda y: y IS NOT NULL) AS reasons FROM x
+"""

@@ -27,7 +27,8 @@ BUCKET_COL = "_bucket"
 DEFAULT_KEY_RANGE = 1_000_000
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before anything was written there."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -47,7 +48,7 @@ def latest_per_key(df: DataFrame, key: str, order: str | None) -> DataFrame:
     return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def _exists(spark: SparkSession, marker: str) -> bool:
+def finished(spark: SparkSession, marker: str) -> bool:
     """Whether a job that writes ``marker``'s folder finished (its ``_SUCCESS`` file exists)."""
     try:
         spark.read.text(f"{marker}/_SUCCESS")
@@ -87,7 +88,7 @@ def merge_into(
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
     staging = f"{path.rstrip('/')}/_staging/{batch_tag}" if batch_tag else None
-    if staging and _exists(spark, staging) and not _exists(spark, f"{staging}/_applied"):
+    if staging and finished(spark, staging) and not finished(spark, f"{staging}/_applied"):
         _swap_in(spark.read.parquet(staging), path, key)
         spark.createDataFrame([(batch_tag,)], "tag string").write.mode("overwrite").text(f"{staging}/_applied")
     if buckets:
@@ -95,7 +96,7 @@ def merge_into(
     else:
         part = F.floor(F.col(key) / F.lit(key_range))
     tagged = batch.withColumn(BUCKET_COL, part.cast("bigint"))
-    existing = _read_or_none(spark, path)
+    existing = read_or_none(spark, path)
     combine = combine or (lambda rows: latest_per_key(rows, key, order))
     if existing is None:
         merged = combine(tagged)

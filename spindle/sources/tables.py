@@ -71,6 +71,27 @@ PAYMENT = _schema(
     ("amount", T.DecimalType(7, 2)),
     ("payment_date", _S),
 )
+RENTAL_CHANGE = _schema(
+    ("change_id", _L),
+    ("op", _S),
+    ("rental_id", _L),
+    ("rental_date", _TS),
+    ("inventory_id", _L),
+    ("customer_id", _L),
+    ("return_date", _TS),
+    ("staff_id", _L),
+    ("last_update", _TS),
+)
+SIGNUP = _schema(
+    ("signup_id", _L),
+    ("store_id", _L),
+    ("first_name", _S),
+    ("last_name", _S),
+    ("birth_date", T.DateType()),
+    ("email", _S),
+    ("city", _S),
+    ("signed_at", _TS),
+)
 CENSUS = _schema(
     ("age", _L),
     ("workclass", _S),
@@ -103,6 +124,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "renter": RENTER,
     "rental": RENTAL,
     "payment": PAYMENT,
+    "rental_change": RENTAL_CHANGE,
+    "signup": SIGNUP,
     "census": CENSUS,
 }
 

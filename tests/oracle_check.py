@@ -22,6 +22,8 @@ TABLES = (
     "renter",
     "rental",
     "payment",
+    "rental_change",
+    "signup",
     "census",
 )
 

@@ -189,6 +189,9 @@ def load_catalog(
             # A static partition spec replaces only this load's partition, so
             # a retried load overwrites its own partial attempt and nothing else.
             view = f"_load_{name}"
+            if bucket_by and name in bucket_by:
+                # One task per bucket, by the hash that buckets use, so a load adds one file to each.
+                df = df.repartition(int(bucket_by[name][1]), bucket_by[name][0])
             df.createOrReplaceTempView(view)
             cols = ", ".join(f"`{c}`" for c in df.columns)
             spark.sql(

@@ -255,6 +255,16 @@ def test_bucketed_catalog_tables_join_without_a_shuffle(spark, tmp_path):
     assert joined.count() == 400
 
 
+def test_a_bucketed_load_writes_one_file_per_bucket(spark, tmp_path):
+    from spindle.sources.keyed_table import load_catalog
+
+    rental = spark.range(4000).select(F.col("id").alias("rental_id")).repartition(16)
+    for load in (1, 2):
+        load_catalog(spark, {"rental": rental}, "store_d", str(tmp_path / "cat"), f"l{load}", bucket_by={"rental": ("rental_id", 8)})
+        files = [f for _, _, names in os.walk(tmp_path / "cat" / "rental_data") for f in names if f.endswith(".parquet")]
+        assert len(files) == 8 * load
+
+
 def test_revenue_over_a_bucketed_catalog_shuffles_neither_fact_table(spark, data_root, tmp_path):
     from spindle.plans import jobs, rentals
     from spindle.sources.keyed_table import load_catalog

@@ -54,40 +54,47 @@ def _spans(text: Column, form: str, pattern: str, group: int, least: int) -> Col
 def labelled_strings(docs: DataFrame, sample_rows: int = 20_000) -> DataFrame:
     """``value, random``: samples from about ``sample_rows`` documents, drawn by a hash of their text.
 
-    Values of known forms are random; other strings of ten or more characters are ordinary.
+    Random strings are made from digests, as keys are: letters and digits, some with the signs
+    of either base 64, 16 to 43 characters long. Strings of ten or more characters in the texts that
+    have no known form are ordinary.
     """
     share = min(1.0, sample_rows / max(1, docs.count()))
-    text = F.col("text").cast("string")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     drawn = docs.select(text.alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    known = drawn.select(F.explode(F.concat(*(_spans(F.col("text"), *form) for form in FORMS))).alias("span")).select("span.value", F.lit(True).alias("random"))
+    key = lambda salt: F.translate(F.base64(F.unhex(F.sha2(F.concat("text", F.lit(salt)), 256))), "=", "")
+    length = F.lit(16) + F.pmod(F.crc32(F.col("text").cast("binary")), F.lit(28)).cast("int")
+    made = F.array(*(F.substring(F.translate(key(signs), "+/", signs), F.lit(1), length) for signs in ("+/", "_-", "")))
+    random = drawn.select(F.explode(made).alias("value"), F.lit(True).alias("random"))
     rest = F.col("text")
     for _, pattern, _, _ in FORMS:
         rest = F.regexp_replace(rest, pattern, " ")
     ordinary = drawn.select(F.explode(F.regexp_extract_all(rest, F.lit("[A-Za-z0-9+/_=-]{10,}"), F.lit(0))).alias("value"), F.lit(False).alias("random"))
-    return known.union(ordinary)
+    return random.union(ordinary)
 
 
 def _states(value: Column) -> Column:
     """Each character's place in the alphabet, from 1; 0 for any other."""
-    return F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.position(F.substring(value, i, F.lit(1)), F.lit(ALPHABET)))
+    return F.transform(F.split(value, ""), lambda c: F.position(c, F.lit(ALPHABET)))
 
 
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every transition, random to ordinary, from ``value, random`` samples.
 
-    State 0 stands for the start of a string. Each transition counts once more than
-    seen, so without samples of a kind its model holds all transitions equally likely.
+    State 0 stands for the start of a string. To what is seen after a character, each model
+    adds its characters' overall shares, so after a rare one it expects what is common elsewhere.
+    Without samples of a kind all transitions are equally likely.
     """
     chain = samples.where(F.length("value") > 0).select("random", F.concat(F.array(F.lit(0)), _states(F.col("value"))).alias("chain"))
     pairs = F.transform(F.sequence(F.lit(1), F.size("chain") - 1), lambda i: F.get("chain", i - 1) * _STATES + F.get("chain", i))
-    counts = {True: [1] * _STATES**2, False: [1] * _STATES**2}
+    counts = {True: [0] * _STATES**2, False: [0] * _STATES**2}
     # At most two rows for each pair of characters.
     for row in chain.select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count().collect():
         counts[row["random"]][row["pair"]] += row["count"]
     logs = {}
     for kind, seen in counts.items():
+        shares = [(sum(seen[c::_STATES]) + 1) / (sum(seen) + _STATES) for c in range(_STATES)]
         totals = [sum(seen[i : i + _STATES]) for i in range(0, len(seen), _STATES)]
-        logs[kind] = [math.log(n / totals[i // _STATES]) for i, n in enumerate(seen)]
+        logs[kind] = [math.log((n + _STATES * shares[i % _STATES]) / (totals[i // _STATES] + _STATES)) for i, n in enumerate(seen)]
     return [a - b for a, b in zip(logs[True], logs[False])]
 
 

@@ -1,4 +1,6 @@
+import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -6,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spindle.llm import fingerprints, mixing, secrets, sharding, toxicity
-from spindle.llm.main_text import main_text, page_blocks, unique_runs
+from spindle.llm.main_text import main_text, page_blocks, without_runs
 
 
 def wanted_words(sizes, weights, share=1.5, most=2.0):
@@ -111,6 +113,26 @@ def test_random_strings_stand_out(spark, documents):
     assert found == {0: [(4, 24)], 1: [(4, 32)], 2: [], 3: []}
 
 
+def test_models_find_keys_of_no_known_form(spark, documents):
+    # Made-up keys and names, 200 of each.
+    rng, names = random.Random(5), "account customer billing report internal service manager handler monthly archive".split()
+    keys = ["".join(rng.choices(secrets.ALPHABET[: rng.choice((62, 64))], k=rng.randint(20, 44))) for _ in range(200)]
+    plain = ["_".join(rng.choices(names, k=3)) + str(rng.randint(1, 99)) for _ in range(200)]
+    rows = spark.createDataFrame([(i, f"use {v} here") for i, v in enumerate(keys + plain)], "doc_id long, text string")
+    ratios = secrets.train(secrets.labelled_strings(documents))
+    found = {r.doc_id for r in secrets.find_secrets(rows, ratios).where("size(random) > 0").collect()}
+    assert len([i for i in found if i < 200]) >= 190 and not [i for i in found if i >= 200]
+
+
+def test_a_run_of_a_million_characters_takes_seconds(spark, documents):
+    ratios = secrets.train(secrets.labelled_strings(documents))
+    docs = spark.createDataFrame([(1, "x" * 1_000_000), (2, "aB3/" * 250_000)], "doc_id long, text string")
+    began = time.monotonic()
+    assert secrets.find_secrets(docs, ratios).select("doc_id", F.size("random")).count() == 2
+    assert len(secrets.find_secrets(docs, ratios).collect()) == 2
+    assert time.monotonic() - began < 60
+
+
 def test_severity_finds_held_out_toxic_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
@@ -177,10 +199,17 @@ def test_an_article_stays_whatever_its_surroundings_and_parts_are_called(around)
     assert page_blocks(page)[0] == ["Top", "Related work", "Search", "Text"]
 
 
-def test_runs_that_two_pages_share_go():
-    menu = " ".join(f"item{i}" for i in range(20))
-    pages = [[menu, "first page text"], ["second page text", menu + " tail"], ["third"]]
-    assert unique_runs(pages) == [["first page text"], ["second page text", "tail"], ["third"]]
+def test_runs_leave_the_words_around_them():
+    assert without_runs("a b c d\ne f\ng h i", [1, 2], 3) == "a\n\nf\n\ng h i"
+
+
+@pytest.mark.parametrize("size", [10, 900])
+def test_a_notice_on_ten_pages_goes_whatever_the_size_of_the_host(spark, size):
+    # Made-up pages of one host.
+    notice = " ".join(f"notice{i}" for i in range(20))
+    rows = [(i, f"http://a.org/{i}", f"<div>own{i} words of page{i}</div>" + f"<p>{notice}</p>" * (i < 10)) for i in range(size)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"own{i} words of page{i}" for i in range(size)}
 
 
 def test_pages_with_and_without_an_article(spark):

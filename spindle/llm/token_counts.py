@@ -101,21 +101,19 @@ class PrefixCounter:
             found = [self._word(w) if n is None else n for w, n in zip(words, found)]
         return found
 
-    def fitting(self, text: str, counts: list[int], budget: int) -> int | None:
+    def fitting(self, text: str, counts: list[int], budget: int) -> int:
         """Code points of the longest prefix that encodes to at most ``budget`` tokens.
 
-        None for a text with other than Latin letters or with special tokens.
+        It ends before the word that exceeds the budget if that isn't plain ASCII.
         """
         totals = list(accumulate(counts))
         whole = bisect_right(totals, budget)
         if whole == len(counts):
             return len(text)
-        if not word_bpe.is_latin(text) or self.bpe.has_special(text):
-            return None
         starts = self.bpe.starts(text)
         room = budget - (totals[whole - 1] if whole else 0)
         word = text[starts[whole] : starts[whole + 1] if whole + 1 < len(starts) else len(text)].lower()
-        if word.isascii():
+        if word.isascii() and not self.bpe.has_special(word):
             inside = max(n for n, count in enumerate(self.prefix_counts(self.bpe.words(word)[0])) if count <= room)
         else:
             inside = 0
@@ -158,8 +156,7 @@ def token_counts(docs: DataFrame, vocabulary_path: str, budget: int = 2048) -> D
 
     ``over_limit`` says whether the text has more than ``budget`` tokens and
     ``fitting_chars`` how many of its code points can stay: the longest prefix within
-    the budget, or one that ends before the word if that word isn't plain ASCII. It
-    is null for long texts with other than Latin letters or with special tokens.
+    the budget, or one that ends before the word if that word isn't plain ASCII.
     Null texts count as empty. All rows are returned, also those that repeat or lack a
     ``doc_id``; other columns are ignored.
     """

@@ -12,9 +12,10 @@ import json
 import re
 
 import regex
-from tokenizers import Tokenizer
+from tokenizers import PreTokenizedString, Tokenizer
 from tokenizers.models import BPE
 
+
 def _byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in the vocabulary."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -72,8 +73,19 @@ class WordBpe:
         return [normal[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     def starts(self, text: str) -> list[int]:
-        """Where each word starts, for a text of Latin letters without special tokens."""
-        return [m.start() for m in self._word.finditer(text.lower())]
+        """Where each of the text's words starts in it."""
+        if self.has_special(text):
+            out, at = [], 0
+            for piece in self._special.split(text):
+                out += [at] if piece in self.special else [at + x for x in self.starts(piece)]
+                at += len(piece)
+            return out
+        if is_latin(text):
+            return [m.start() for m in self._word.finditer(text.lower())]
+        split = PreTokenizedString(text)
+        split.normalize(self.tokenizer.normalizer.normalize)
+        self.tokenizer.pre_tokenizer.pre_tokenize(split)
+        return [start for _, (start, _), _ in split.get_splits(offset_referential="original", offset_type="char")]
 
     def decode(self, ids: list[int]) -> str:
         """The tokens joined by blanks, which is how a vocabulary without a decoder has it."""

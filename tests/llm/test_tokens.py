@@ -63,6 +63,17 @@ def test_fitting_prefix_is_the_longest(bpe, library):
         assert sizes[cut] <= budget and sizes[min(cut + 1, len(text))] >= budget
 
 
+@pytest.mark.parametrize("text", ["“Curly” quotes — and dashes… don’t end Counting", "Счёт слов и 東京の tokens e\u0301tude ﬁn", "a <|endoftext|> b<|startoftext|>c — d"])
+def test_every_script_has_a_fitting_prefix(bpe, library, text):
+    counter = token_counts.PrefixCounter(bpe)
+    assert len(bpe.starts(text)) == len(bpe.words(text))
+    size = lambda t: len(library.encode(t, add_special_tokens=False).ids)
+    words = [*bpe.starts(text), len(text)]
+    for budget in range(1, size(text)):
+        cut = counter.fitting(text, counter.counts(text), budget)
+        assert size(text[:cut]) <= budget < size(text[: next(w for w in words if w > cut)])
+
+
 def test_tables_with_odd_rows(odd_docs, no_docs, path, library):
     texts = sorted(((r.doc_id, r.text or "") for r in odd_docs.collect()), key=str)
     ids = [(i, library.encode(t, add_special_tokens=False).ids) for i, t in texts]

@@ -91,6 +91,44 @@ def anchors(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(on_workers(_anchors), "doc_id long, positions array<long>, hashes array<long>")
 
 
+def _passages():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for doc, other, *lists in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "other_id", "positions", "hashes", "other_positions", "other_hashes"))):
+                places, hashes, other_places, other_hashes = (np.array(x, np.int64) for x in lists)
+                order = np.argsort(other_hashes, kind="stable")
+                lo, hi = (np.searchsorted(other_hashes[order], hashes, side) for side in ("left", "right"))
+                mine = np.repeat(np.arange(len(hashes)), hi - lo)
+                theirs = order[np.arange(len(mine)) + np.repeat(lo - np.cumsum(hi - lo) + (hi - lo), hi - lo)]
+                shift = other_places[theirs] - places[mine]
+                along = np.lexsort((mine, shift))
+                mine, shift = mine[along], shift[along]
+                cuts = np.flatnonzero((np.diff(mine) != 1) | (np.diff(shift) != 0)) + 1
+                for a, b in zip([0, *cuts], [*cuts, len(mine)]):
+                    if a < b:
+                        start = int(places[mine[a]])
+                        out.append((doc, other, start, start + int(shift[a]), int(places[mine[b - 1]]) - start + SPAN))
+            columns = zip(*out) if out else [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "other_id", "start", "other_start", "size"])
+
+    return run
+
+
+def shared_passages(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id, other_id, start, other_start, size``: what each of the given ``pairs`` of documents has in common.
+
+    Anchors match by hash, and those that follow each other in both texts at one distance make
+    a passage. It spans from its first anchor to its last, in UTF-8 bytes, so the common part may
+    reach a little further. Texts without a real anchor match only as a whole, with the size of one.
+    Pairs that share nothing, or name an unknown document, are absent.
+    """
+    found = anchors(docs)
+    others = found.select(F.col("doc_id").alias("other_id"), F.col("positions").alias("other_positions"), F.col("hashes").alias("other_hashes"))
+    both = pairs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("other_id").cast("long").alias("other_id")).join(found, "doc_id").join(others, "other_id")
+    return both.mapInArrow(on_workers(_passages), "doc_id long, other_id long, start long, other_start long, size long")
+
+
 def with_fingerprints(docs: DataFrame, column: str = "text", name: str = "fingerprint") -> DataFrame:
     """``docs`` with a fingerprint of the whole text in ``column``: ten hex digits for each kept anchor.
 

@@ -170,6 +170,20 @@ def test_anchors_depend_on_their_passage_alone():
     assert len(shared) > 3 and all(shared <= set(fingerprints.text_anchors(t)[1].tolist()) for t in both)
 
 
+def test_passages_are_matched_by_position(spark):
+    # Made-up texts of random words; the second holds two parts of the first, moved.
+    rng = random.Random(3)
+    text = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    first, second, own = text(60), text(80), text(50)
+    docs = spark.createDataFrame([(1, first + own + second), (2, second + " " + text(20) + first), (3, text(90)), (4, None)], "doc_id long, text string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (1, 4), (1, 9)], "doc_id long, other_id long")
+    texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
+    found = fingerprints.shared_passages(pairs, docs).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(1, 2)}
+    assert all(texts[1][r.start : r.start + r.size] == texts[2][r.other_start : r.other_start + r.size] for r in found)
+    assert len(found) == 2 and sum(r.size for r in found) > 0.9 * len(first + second)
+
+
 def test_likeness_follows_the_shared_part(odd_docs, no_docs, documents):
     printed = fingerprints.with_fingerprints(odd_docs).toPandas().set_index("doc_id").fingerprint
     assert printed[4] == printed[5] == "" and printed[7] == printed[12] != ""

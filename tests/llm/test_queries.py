@@ -45,9 +45,7 @@ def test_source_mix(spark, folder, texts):
         taken[source[i]] += r.taken
         assert 0 <= r.taken <= 2 * r["size"]
     assert all(r.source_size == sizes[source[i]] and abs(taken[source[i]] - r.target) <= 2 for i, r in found.items())
-    limits = {s: 2 * n for s, n in sizes.items()}
-    wanted = sum(min(1.5 * sum(sizes.values()), sum(limits.values())) for _ in (0,))
-    assert abs(sum(taken.values()) - wanted) <= 2 * len(sizes)
+    assert abs(sum(taken.values()) - 1.5 * sum(sizes.values())) <= 2 * len(sizes)
 
 
 def test_duplicate_texts(spark, folder, texts):

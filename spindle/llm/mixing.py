@@ -2,14 +2,16 @@
 
 The mix is cut into blocks of equally many words. Each goes to the source with the
 highest quotient of its target by 1, 3, 5, ... for the blocks it has (Sainte-Laguë),
-so any stretch of the mix keeps the weights and each shard gets whole blocks of
-every source. A source's documents stand in a seeded order; its blocks take their
-words from the start and begin anew at the end, so at most one document per source
-is taken in part.
+so any stretch of the mix keeps the weights and each shard gets its quota of whole
+blocks of every source. A source's documents stand in a seeded order that is cut into
+blocks; one shard after the other takes the next ones, beginning anew at the end. Only
+documents at the cuts are parted.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -47,17 +49,17 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float = 1.5, m
     return filled.select("source", "source_size", F.least("limit", F.coalesce(final * F.col("weight"), "limit")).alias("target"))
 
 
-def block_quotas(targets: DataFrame, blocks: int | None = None, shards: int = 8) -> DataFrame:
+def block_quotas(targets: DataFrame, blocks: int | None = None, shards: int = 8, block_words: int = 1) -> DataFrame:
     """``source, shard, quota, block_words``: the blocks that each source gives each shard.
 
-    The mix has ``blocks`` blocks, or one for each word. The first blocks of a mix, however
+    The mix has ``blocks`` blocks, or as many as ``block_words`` asks for. The first blocks of a mix, however
     many, give each source its target by a common divisor, rounded. Rounding moves their
     number by at most half a block per source, so only quotients that near to the divisor
     are listed and ranked: about two per source, however many blocks there are.
     """
     every = Window.partitionBy()
     total = F.sum("target").over(every)
-    count = F.greatest(F.round(total), F.lit(1)) if blocks is None else F.lit(blocks)
+    count = F.greatest(F.round(total / block_words), F.lit(1)) if blocks is None else F.lit(blocks)
     sized = targets.where("target > 0").select("source", "target", total.alias("total"), count.cast("long").alias("blocks"), (F.count("*").over(every) / 2 + 1).alias("margin"))
     ends = sized.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).withColumn("end", F.ceil((F.col("shard") + 1) * F.col("blocks") / shards))
     seats = lambda number: F.floor(F.col("target") / F.col("total") * F.greatest(number, F.lit(0)) + 0.5)
@@ -73,10 +75,27 @@ def block_quotas(targets: DataFrame, blocks: int | None = None, shards: int = 8)
     return dealt.select("source", "shard", (F.col("so_far") - before).alias("quota"), "block_words")
 
 
-def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, blocks: int | None = None, seed: int = 0) -> DataFrame:
-    """``doc_id, source, size, source_size, target, taken``: how many words of each document the mix takes.
+def _shard_ranges(plan: DataFrame, quotas: DataFrame, shards: int) -> DataFrame:
+    """``plan`` with ``ranges``: the words of a source's line, counted on over its repeats, that each shard takes.
+
+    Whole blocks come short of the source's ``words`` or go past them by about half a block at
+    most. The last one is cut, or a rest added to a shard that depends on the source.
+    """
+    until = F.sum("quota").over(Window.partitionBy("source").orderBy("shard"))
+    edge = lambda number: F.round(number * F.col("block_words")).cast("long")
+    dealt = quotas.select(F.col("source").alias("_from"), F.struct(edge(until - F.col("quota")).alias("first"), edge(until).alias("end"), F.col("shard").cast("int").alias("shard")).alias("range"))
+    dealt = dealt.groupBy("_from").agg(F.array_sort(F.collect_list("range")).alias("dealt"))
+    rest = F.struct(F.element_at("dealt", -1)["end"].alias("first"), F.col("words").alias("end"), F.pmod(F.xxhash64("source"), F.lit(shards)).cast("int").alias("shard"))
+    cut = F.transform(F.concat("dealt", F.array(rest)), lambda x: F.struct(x["first"].alias("first"), F.least(x["end"], "words").alias("end"), x["shard"].alias("shard")))
+    joined = plan.join(dealt, F.col("source").eqNullSafe(F.col("_from")), "left")
+    return joined.withColumn("ranges", F.filter(cut, lambda x: x["end"] > x["first"])).drop("_from", "dealt")
+
+
+def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, block_words: int = 1024, shards: int = 8, seed: int = 0) -> DataFrame:
+    """``doc_id, source, size, source_size, target, taken, parts``: the words of each document that the mix takes.
 
-    ``taken`` counts repeats and is at most ``most`` times the size. The same table
+    ``parts`` lists them by ``shard``, with the ``start`` of the part in the document and its
+    ``words``. ``taken`` is their sum and at most ``most`` times the size. The same table
     and seed give the same mix, whatever its partitions. A null text has size 0;
     null sources are one source. Rows that repeat or lack a ``doc_id`` count as
     documents of their own; other columns are ignored.
@@ -84,7 +103,8 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     ensure_checkpoint_dir(docs.sparkSession)
     sizes = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size_in_words(F.col("text").cast("string")).alias("size")).checkpoint()
     targets = source_targets(sizes, weights, share, most)
-    given = block_quotas(targets, blocks, shards=1).select("source", (F.col("quota") * F.col("block_words")).alias("given"))
+    words = F.least(F.round("target"), F.floor(most * F.col("source_size"))).cast("long")
+    plan = _shard_ranges(targets.withColumn("words", words), block_quotas(targets, shards=shards, block_words=block_words), shards)
 
     # Words before each document in its source's order: those in earlier cells of the
     # order, then those in the cell. A source of any size is spread over all cells.
@@ -97,9 +117,13 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     inside = Window.partitionBy("source", "cell").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     lined = placed.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("cell") == F.col("_cell")))
 
-    plan = targets.join(given.withColumnRenamed("source", "_from"), F.col("source").eqNullSafe(F.col("_from")), "left")
-    plan = plan.select(F.col("source").alias("_of"), "source_size", "target", F.least(F.round(F.coalesce("given", F.lit(0.0))), F.floor(most * F.col("source_size"))).cast("long").alias("words"))
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("words") / F.col("source_size"))).otherwise(0)
-    last = F.col("words") - passes * F.col("source_size") - F.col("cell_start") - F.col("before")
-    taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), last))
-    return lined.join(plan, F.col("source").eqNullSafe(F.col("_of"))).select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    def parts(repeat: Column) -> Column:
+        begin = F.col("cell_start") + F.col("before") + repeat * F.col("source_size")
+        start = lambda x: F.greatest(x["first"] - begin, F.lit(0))
+        return F.transform("ranges", lambda x: F.struct(x["shard"].alias("shard"), start(x).alias("start"), (F.least(x["end"] - begin, "size") - start(x)).alias("words")))
+
+    every = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(ceil(most) - 1)), parts))
+    mixed = lined.join(plan.withColumnRenamed("source", "_of").drop("words"), F.col("source").eqNullSafe(F.col("_of")))
+    mixed = mixed.withColumn("parts", F.coalesce(F.filter(every, lambda x: x["words"] > 0), F.array()))
+    taken = F.aggregate("parts", F.lit(0).cast("long"), lambda total, x: total + x["words"])
+    return mixed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "parts")

@@ -49,6 +49,23 @@ def test_any_stretch_of_the_mix_keeps_the_weights(spark):
     assert {(q.source, q.shard): q.quota for q in quotas} == pytest.approx({(s, i): n for s, n in (("a", 60), ("b", 30), ("c", 10)) for i in range(8)}, abs=1)
 
 
+@pytest.mark.parametrize("table", ["odd_docs", "documents"])
+def test_shards_take_their_blocks_of_each_source(request, table):
+    docs = request.getfixturevalue(table)
+    quotas, found = {}, Counter()
+    mix = mixing.mix_sources(docs, [3, 1, 2], block_words=50, shards=4)
+    for q in mixing.block_quotas(mix.select("source", "target").distinct(), shards=4, block_words=50).collect():
+        quotas[q.source, q.shard] = q.quota * q.block_words
+    for row in mix.collect():
+        times = [0] * row["size"]
+        for part in row.parts:
+            found[row.source, part.shard] += part.words
+            for word in range(part.start, part.start + part.words):
+                times[word] += 1
+        assert sum(times) == row.taken and max(times, default=0) <= 2
+    assert found and all(abs(found[key] - quotas.get(key, 0)) <= 51 for key in {*found, *quotas})
+
+
 def test_quotas_are_those_of_ranking_every_quotient(spark):
     sizes = [float(n) for n in (700, 130, 61, 60, 9, 9, 3, 1, 1, 1)]
     targets = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, target double")

@@ -12,9 +12,17 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    IDF,
+    HashingTF,
+    Imputer,
+    Normalizer,
+    OneHotEncoder,
+    StandardScaler,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -123,75 +131,57 @@ def film_recommendations(
     inventory: DataFrame,
     film: DataFrame,
     k: int = 5,
-    rank: int = 12,
+    groups: int = 16,
+    prior: int = 10,
+    fit_customers: int = 200_000,
     seed: int = 3,
-    margin: int = 20,
 ) -> DataFrame:
-    """Top ``k`` unseen films per customer from implicit-feedback ALS on rental counts.
-
-    Rentals count once per ``rental_id``; the preference for a film is the
-    number of times the customer rented it. ALS factorises the customer-film
-    matrix in distributed blocks, and scoring all customers against all films
-    is done blockwise with a per-block top-k. Films the customer already
-    rented are removed before the final ranking: a first pass keeps
-    ``k + margin`` candidates per customer, and customers left with fewer
-    than ``k`` unseen films are scored against every film in a second pass,
-    so the result is exact without a fixed candidate cap. ALS takes integer
-    ids: customer and film ids above 2^31 - 1 stop the job (ANSI cast)
-    rather than wrap around.
+    """``customer_id, film_id, score, rank``: ``k`` films for each customer that similar customers rented.
+
+    Customers are grouped by the films they rented, rare films weighing more: k-means is fitted
+    on about ``fit_customers`` of them and places all; with fewer than ``groups`` different
+    tastes all are one group. ``score`` is the share of a group that rented a film; ``prior``
+    customers of average taste are added to each group, so small groups lean on everybody's
+    choice. Each customer gets the first films of the group's ranking that they haven't
+    rented, fewer than ``k`` only if they rented nearly all films.
+
+    A customer with n rented films looks at the first n + ``k`` places, so the work grows
+    with the rentals and not with customers times films.
     """
     ensure_checkpoint_dir(rental.sparkSession)
-    counts = (
+    seen = (
         unique_rentals(rental.select("rental_id", "customer_id", "inventory_id"))
         .join(inventory.select("inventory_id", "film_id"), "inventory_id")
         .join(film.select("film_id"), "film_id", "left_semi")
-        .groupBy("customer_id", "film_id")
-        .agg(F.count("*").cast("float").alias("rentals"))
-    )
-    als = ALS(
-        userCol="customer_id",
-        itemCol="film_id",
-        ratingCol="rentals",
-        implicitPrefs=True,
-        rank=rank,
-        regParam=0.05,
-        alpha=10.0,
-        maxIter=10,
-        seed=seed,
-        coldStartStrategy="drop",
-    )
-    model = als.fit(
-        counts.select(
-            F.col("customer_id").cast("int").alias("customer_id"),
-            F.col("film_id").cast("int").alias("film_id"),
-            "rentals",
-        )
-    )
-    seen = counts.select("customer_id", "film_id")
-
-    def unseen(recs: DataFrame) -> DataFrame:
-        flat = recs.select(
-            F.col("customer_id").cast("bigint").alias("customer_id"), F.explode("recommendations").alias("r")
-        ).select(
-            "customer_id",
-            F.col("r.film_id").cast("bigint").alias("film_id"),
-            F.col("r.rating").cast("double").alias("score"),
-        )
-        return flat.join(seen, ["customer_id", "film_id"], "left_anti")
-
-    # First pass: k + margin candidates per customer covers everyone who has
-    # not rented most of the top of their list.
-    first = unseen(model.recommendForAllUsers(k + margin)).checkpoint()
-    short = (
-        counts.select("customer_id")
+        .select("customer_id", "film_id")
         .distinct()
-        .join(first.groupBy("customer_id").agg(F.count("*").alias("_n")).where(F.col("_n") >= k), "customer_id", "left_anti")
+        .checkpoint()
     )
-    # Second pass, exact for the rest: score every film for those customers.
-    n_films = counts.select("film_id").distinct().count()
-    rest = unseen(
-        model.recommendForUserSubset(short.select(F.col("customer_id").cast("int").alias("customer_id")), n_films)
+    customers = seen.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.col("film_id").cast("string"))).alias("films"))
+    total = customers.count()
+    if not total:
+        return seen.select("customer_id", "film_id", F.lit(0.0).alias("score"), F.lit(0).alias("rank"))
+    hashed = [HashingTF(inputCol="films", outputCol="counts", numFeatures=4096), IDF(inputCol="counts", outputCol="weights")]
+    chosen = customers.where(F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(total)) < fit_customers)
+    taste = Pipeline(stages=[*hashed, Normalizer(inputCol="weights", outputCol="taste")]).fit(chosen)
+    placed = taste.transform(customers).withColumn("group", F.lit(0))
+    if taste.transform(chosen).select("taste").distinct().limit(groups).count() == groups:  # k-means needs a point for each group
+        model = KMeans(featuresCol="taste", predictionCol="group", k=groups, seed=seed).fit(taste.transform(chosen))
+        placed = model.transform(placed.drop("group"))
+    grouped = placed.select("customer_id", "group", F.size("films").alias("n_seen")).checkpoint()
+
+    members = grouped.groupBy("group").agg(F.count("*").alias("members"))
+    renters = seen.join(grouped, "customer_id").groupBy("group", "film_id").agg(F.count("*").alias("renters"))
+    # Every film in every group: the groups are few, whatever the number of customers.
+    overall = renters.groupBy("film_id").agg((F.sum("renters") / total).alias("share"))
+    every = overall.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).join(members, "group")
+    liked = every.join(renters, ["group", "film_id"], "left").select(
+        "group", "film_id", ((F.coalesce("renters", F.lit(0)) + prior * F.col("share")) / (F.col("members") + prior)).alias("score")
     )
-    recs = first.join(short, "customer_id", "left_anti").unionByName(rest)
-    w = Window.partitionBy("customer_id").orderBy(F.desc("score"), "film_id")
-    return recs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    by_score = Window.partitionBy("group").orderBy(F.desc("score"), "film_id")
+    ranking = liked.withColumn("place", F.row_number().over(by_score))
+
+    places = grouped.select("customer_id", "group", F.explode(F.sequence(F.lit(1), F.col("n_seen") + k)).alias("place"))
+    unseen = places.join(ranking, ["group", "place"]).join(seen, ["customer_id", "film_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
+    return unseen.select("customer_id", "film_id", "score", rank.alias("rank")).where(F.col("rank") <= k)

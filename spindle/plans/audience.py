@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -11,6 +10,7 @@ from spindle.functions.dates import MICROS_PER_HOUR, micros_between, wall_micros
 from spindle.functions.text import WHITESPACE
 from spindle.operators.graph import connected_components, shared_group_rank
 from spindle.plans.rentals import film_actor_pairs, unique_rentals
+from spindle.session import ensure_checkpoint_dir
 
 # log2 of the HyperLogLog bucket count: 2^14 buckets give a relative
 # standard error near 0.8%, so a 5% error is more than six standard errors.
@@ -93,15 +93,51 @@ FROM s GROUP BY customer_id, spell
 
 
 def films_rented_together(rental: DataFrame, inventory: DataFrame, min_renters: int = 20) -> DataFrame:
-    """Every set of two or more films that at least ``min_renters`` renters have all rented, and how many have."""
+    """Every set of two or more films that at least ``min_renters`` renters have all rented, and how many have.
+
+    Pairs are counted first, and larger sets grow from them a film at a time. The few renters of
+    most films, at most half of ``min_renters``, don't take part in making pairs, as one of them
+    may have rented most of the catalogue. Enough of the others must have a pair in any case, and
+    only such pairs are looked up in what these few rented.
+    """
+    ensure_checkpoint_dir(rental.sparkSession)
     seen = rental.select("customer_id", "inventory_id").distinct().join(inventory.select("inventory_id", "film_id"), "inventory_id")
-    pairs = seen.select("customer_id", "film_id").distinct()
+    # Rentals without a customer count as one renter's, so their renter needs a value that joins.
+    pairs = seen.select(F.coalesce(F.col("customer_id").cast("string"), F.lit("")).alias("renter"), "film_id").distinct()
     often = pairs.groupBy("film_id").count().where(F.col("count") >= min_renters).select("film_id")
-    baskets = pairs.join(often, "film_id").groupBy("customer_id").agg(F.collect_list("film_id").alias("items"))
-    # Half a renter less keeps rounding from asking for one more.
-    support = (min_renters - 0.5) / max(baskets.count(), min_renters)
-    sets = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
-    return sets.where(F.size("items") > 1).select(F.array_sort("items").alias("films"), F.col("freq").alias("renters"))
+    rented = pairs.join(often, "film_id").select("renter", "film_id").checkpoint()
+
+    few = min_renters // 2
+    busiest = rented.groupBy("renter").count().orderBy(F.desc("count"), "renter").limit(few).select("renter").checkpoint()
+    others = rented.join(F.broadcast(busiest), "renter", "left_anti")
+    first, second = (others.select("renter", F.col("film_id").alias(x)) for x in ("film", "next"))
+    sets = first.join(second, "renter").where("film < next").groupBy("film", "next").agg(F.count("*").alias("renters")).where(F.col("renters") >= min_renters - few)
+    theirs = rented.join(F.broadcast(busiest), "renter", "left_semi").groupBy("film_id").agg(F.collect_list("renter").alias("who"))
+    for x in ("film", "next"):
+        sets = sets.join(theirs.select(F.col("film_id").alias(x), F.col("who").alias(f"{x}_who")), x, "left")
+    shared = F.coalesce(F.array_size(F.array_intersect("film_who", "next_who")), F.lit(0))
+    sets = sets.select("film", "next", (F.col("renters") + shared).alias("renters")).where(F.col("renters") >= min_renters).checkpoint()
+
+    def who_has(having: DataFrame, longer: DataFrame) -> DataFrame:
+        """Of the renters that have ``films``, those who also have ``next``, with the longer set."""
+        asked = having.join(longer, "films").join(rented.withColumnRenamed("film_id", "next"), ["renter", "next"], "left_semi")
+        return asked.select("renter", F.array_append("films", F.col("next")).alias("films"))
+
+    links = sets.select("film", "next")
+    having = who_has(rented.select("renter", F.array("film_id").alias("films")), links.select(F.array("film").alias("films"), "next"))
+    sets = sets.select(F.array("film", "next").alias("films"), "renters")
+    found = sets
+    while True:
+        longer = sets.select("films", F.element_at("films", -1).alias("film")).join(links, "film").select("films", "next")
+        # A set can only be frequent if it is without its first film.
+        rest = F.array_append(F.slice("films", 2, F.size("films")), F.col("next"))
+        longer = longer.withColumn("rest", rest).join(sets.select(F.col("films").alias("rest")), "rest", "left_semi").drop("rest").checkpoint()
+        if longer.isEmpty():
+            return found
+        grown = who_has(having, longer).checkpoint()
+        sets = grown.groupBy("films").agg(F.count("*").alias("renters")).where(F.col("renters") >= min_renters).checkpoint()
+        having = grown.join(sets, "films", "left_semi")
+        found = found.union(sets)
 
 
 def _full_name(first: Column, last: Column) -> Column:

@@ -71,6 +71,15 @@ def test_film_sets_match_counting_them_level_by_level(spark, data_root):
     assert audience.films_rented_together(rental, inventory, 10**6).count() == 0
 
 
+def test_film_sets_with_a_renter_of_most_films(spark):
+    # Renter 0 has every film; each other one has two neighbouring films.
+    n = 4000
+    rental = spark.range(n).selectExpr("explode(array(struct(0L c, id f), struct(id + 1 c, id f), struct(id + 1 c, id + 1 f))) x").selectExpr("x.c customer_id", "x.f inventory_id")
+    inventory = spark.range(n).selectExpr("id inventory_id", "id film_id")
+    found = {tuple(r.films): r.renters for r in audience.films_rented_together(rental, inventory, 2).collect()}
+    assert found == {(i, i + 1): 2 for i in range(n - 1)}
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

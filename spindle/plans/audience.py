@@ -156,21 +156,26 @@ def _without_two(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), F.transform(places, one), pairs))
 
 
-def signup_people(signup: DataFrame) -> DataFrame:
+def signup_people(signup: DataFrame, crowd: int = 1000) -> DataFrame:
     """Per sign-up form, the person behind it: forms with one birth date and names at most two edits apart, directly or through others.
 
-    Two names that near to each other are equal once at most two characters are taken from
-    each. So names meet by what is left of them, not by birth date alone, which for a
-    placeholder date would compare very many people.
+    Names of one birth date are compared with each other. Where a date, such as a placeholder,
+    has more than ``crowd`` names, they meet by what is left of them instead: two names that near
+    to each other are equal once at most two characters are taken from each.
     """
+    ensure_checkpoint_dir(signup.sparkSession)
     forms = signup.select("signup_id", "birth_date", _full_name(F.col("first_name"), F.col("last_name")).alias("full_name"))
-    names = forms.where("birth_date is not null and full_name is not null").groupBy("birth_date", "full_name").agg(F.min("signup_id").alias("first_id"), F.count("*").alias("forms"))
-    shared = names.groupBy("birth_date").count().where("count > 1").select("birth_date")
-    keys = names.join(shared, "birth_date", "left_semi").select("first_id", "full_name", F.explode(_without_two(F.col("full_name"))).alias("left"), "birth_date")
-    keys = keys.select("first_id", "full_name", F.xxhash64("birth_date", "left").alias("key"), "birth_date")
-    other = keys.select(F.col("first_id").alias("other_id"), F.col("full_name").alias("other_name"), "key", F.col("birth_date").alias("other_date"))
-    near = keys.join(other, "key").where((F.col("other_id") < F.col("first_id")) & (F.col("birth_date") == F.col("other_date")))
-    near = near.dropDuplicates(["first_id", "other_id"]).where(F.levenshtein("full_name", "other_name", 2) >= 0)
+    names = forms.where("birth_date is not null and full_name is not null").groupBy("birth_date", "full_name").agg(F.min("signup_id").alias("first_id"), F.count("*").alias("forms")).checkpoint()
+    dates = names.groupBy("birth_date").agg(F.count("*").alias("names")).where("names > 1")
+    shared = names.join(dates, "birth_date").select("first_id", "full_name", "birth_date", "names")
+    near = []
+    for part, key in ((shared.where(F.col("names") <= crowd), F.lit(0)), (shared.where(F.col("names") > crowd), F.explode(_without_two(F.col("full_name"))))):
+        keys = part.select("first_id", "full_name", "birth_date", key.alias("left")).select("first_id", "full_name", "birth_date", F.xxhash64("birth_date", "left").alias("key"))
+        other = keys.select(F.col("first_id").alias("other_id"), F.col("full_name").alias("other_name"), "key", F.col("birth_date").alias("other_date"))
+        # The planner doesn't know how many keys a name has, and would send them all to every task.
+        pairs = keys.hint("merge").join(other, "key").where((F.col("other_id") < F.col("first_id")) & (F.col("birth_date") == F.col("other_date")))
+        near.append(pairs.where(F.levenshtein("full_name", "other_name", 2) >= 0).select("first_id", "other_id"))
+    near = near[0].union(near[1].distinct())
     links = near.select("first_id", "other_id").union(names.select("first_id", "first_id"))
     people = connected_components(links, "first_id", "other_id").select("first_id", F.col("component_id").alias("person_id"))
     known = names.join(people, "first_id")

@@ -109,3 +109,9 @@ def test_signup_people_match_comparing_all_names(spark, data_root, folder):
         sizes[p] += 1
     found = {r.signup_id: (r.person_id, r.signups) for r in audience.signup_people(forms).collect()}
     assert max(sizes.values()) > 1 and found == {i: (p, sizes[p]) for i, p in person.items()}
+
+
+def test_crowded_birth_dates_give_the_same_people(spark, data_root):
+    forms = spark.read.parquet(f"{data_root}/odd/signup.parquet")
+    people = lambda crowd: {tuple(r) for r in audience.signup_people(forms, crowd).collect()}
+    assert people(1) == people(10**6)

@@ -45,48 +45,60 @@ def pairwise_distance(x: DataFrame, y: DataFrame, x_id: str, y_id: str, vec: str
     return pairs.select("x_id", "y_id", checked.cast("double").alias("distance"))
 
 
-def nearest_neighbours(points: DataFrame, key: str, coordinates: Sequence[str], k: int = 5, width: int = 4) -> DataFrame:
+def nearest_neighbours(points: DataFrame, key: str, coordinates: Sequence[str], k: int = 5, crowd: int = 8) -> DataFrame:
     """The ``k`` nearest other points of each, by Euclidean distance: ``(key, place, neighbour_id, distance)``.
 
     The two or more coordinates are integers or decimals of up to two places.
     Distances compare exactly, ties go to the lower key, and points that lack a
-    coordinate are left out. Points are laid on a grid over the first two, in cells of ``width``,
-    and meet only those of the cells around them. A point is done when its
-    neighbours found so far are nearer than anything outside these cells can be;
-    the others go on with cells four times as wide. Equal points are searched
+    coordinate are left out. Points are laid on a grid in cells so narrow that a point shares
+    its own with about ``crowd`` others, and meet only those of the cells around them. A point is
+    done when its neighbours found so far are nearer than anything outside these cells can be;
+    the others go on with wider cells, at first twice as wide. Equal points are searched
     for once, and only the lowest ``k + 1`` of them can be anyone's neighbours.
     """
     ensure_checkpoint_dir(points.sparkSession)
-    names = [f"_c{i}" for i in range(len(coordinates))]
-    mine = [f"_q{i}" for i in range(len(coordinates))]
-    placed = points.select(F.col(key).alias("_id"), *[F.col(c).cast("decimal(12,2)").alias(n) for c, n in zip(coordinates, names)])
-    placed = placed.dropna().checkpoint()
+    names, mine = [f"_c{i}" for i in range(len(coordinates))], [f"_q{i}" for i in range(len(coordinates))]
+    hundredths = [(F.col(c).cast("decimal(12,2)") * 100).cast("bigint").alias(n) for c, n in zip(coordinates, names)]
+    placed = points.select(F.col(key).alias("_id"), *hundredths).dropna().checkpoint()
     lowest = F.row_number().over(Window.partitionBy(*names).orderBy("_id"))
     near = placed.withColumn("_n", lowest).where(F.col("_n") <= k + 1).drop("_n").checkpoint()
-    span = near.select(F.greatest(*[F.max(c) - F.min(c) for c in names[:2]])).first()[0] or 0
+    span = near.select(F.greatest(*[F.max(c) - F.min(c) for c in names])).first()[0] or 0
+    whole = "bigint" if span < 10**9 else "decimal(13,0)"  # that holds the squares
     open_ = near.select(*[F.col(n).alias(q) for n, q in zip(names, mine)]).distinct()
 
-    found = []
+    def cell(c: str, width: int) -> Column:
+        return F.col(c) - F.pmod(F.col(c), F.lit(width))
+
+    width = 400
+    while width > 1:
+        cells = near.groupBy(*[cell(c, width) for c in names]).count()
+        if (cells.agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()[0] or 0) <= crowd:
+            break
+        width //= 2
+
+    grid, beside = [f"_g{i}" for i in range(len(names))], [f"_h{i}" for i in range(len(names))]
+    found, wider = [], 2
     while True:
-        def cell(c: str, width: int = width) -> Column:
-            return F.floor(F.col(c) / width).cast("bigint")
-
-        around = open_
-        for i in (0, 1):
-            around = around.withColumn(f"_g{i}", F.explode(F.sequence(cell(mine[i]) - 1, cell(mine[i]) + 1)))
-        there = near.withColumns({"_g0": cell(names[0]), "_g1": cell(names[1])})
-        squares = [(F.col(n) - F.col(q)) * (F.col(n) - F.col(q)) for n, q in zip(names, mine)]
-        pairs = around.join(there, ["_g0", "_g1"]).withColumn("_d", sum(squares[1:], squares[0]))
+        last = width > span
+        asking = open_.withColumns({g: cell(q, width) for g, q in zip(grid, mine)})
+        there = near.withColumns({h: cell(n, width) for h, n in zip(beside, names)})
+        around = asking.select(*grid).distinct()
+        for g, h in zip(grid, beside):
+            around = around.withColumn(h, F.explode(F.array(*[F.col(g) + step * width for step in (-1, 0, 1)])))
+        around = around.join(there.select(*beside).distinct(), beside)
+        squares = [(F.col(n) - F.col(q)).cast(whole) * (F.col(n) - F.col(q)).cast(whole) for n, q in zip(names, mine)]
+        pairs = asking.join(around, grid).join(there, beside).withColumn("_d", sum(squares[1:], squares[0]))
+        if not last:
+            pairs = pairs.where(F.col("_d") <= width * width)
         place = F.row_number().over(Window.partitionBy(*mine).orderBy("_d", "_id"))
         best = pairs.withColumn("_n", place).where(F.col("_n") <= k + 1)
         lists = best.groupBy(*mine).agg(F.array_sort(F.collect_list(F.struct("_d", "_id"))).alias("_near")).checkpoint()
-        done = (F.size("_near") > k) & (F.get("_near", F.lit(k))["_d"] <= width * width)
-        if width > span:
-            found.append(lists)
+        found.append(lists if last else lists.where(F.size("_near") > k))
+        open_ = lists.where(F.size("_near") <= k).select(*mine)
+        if last or open_.isEmpty():
             break
-        found.append(lists.where(done))
-        open_ = lists.where(~done).select(*mine)
-        width *= 4
+        width *= wider
+        wider *= 2
     every = found[0]
     for part in found[1:]:
         every = every.unionAll(part)
@@ -99,7 +111,7 @@ def nearest_neighbours(points: DataFrame, key: str, coordinates: Sequence[str],
             F.col("_id").alias(key),
             (F.col("_at") + 1).cast("bigint").alias("place"),
             F.col("_other._id").alias("neighbour_id"),
-            F.sqrt(F.col("_other._d").cast("double")).alias("distance"),
+            F.sqrt(F.col("_other._d").cast("double") / 10000).alias("distance"),
         )
     )
 

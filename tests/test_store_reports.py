@@ -1,9 +1,11 @@
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from oracle_check import assert_matches
 from spindle.functions.dates import parse_timestamp
+from spindle.operators.matrices import nearest_neighbours
 from spindle.plans import census, history, numeric, operations, quality, queries
 from spindle.sources.tables import CENSUS
 
@@ -44,3 +46,16 @@ def test_every_census_file_needs_the_same_header(spark, tmp_path):
     (tmp_path / "b.csv").write_text(", ".join(swapped) + f"\n{row}\n")
     with pytest.raises(Exception, match="header"):
         census.read_census_csv(spark, str(tmp_path)).collect()
+
+
+def test_nearest_points_of_a_dense_crowd_and_far_ones(spark):
+    # A dense square, and a few points far from it and from each other.
+    places = [(i, i % 60, i // 60) for i in range(3000)] + [(3000 + i, 10**5 * (i + 1), 7) for i in range(4)]
+    points = spark.createDataFrame(places, "id long, a long, b long").selectExpr("id", "a / 100 as a", "b / 100 as b")
+    found = {(r.id, r.place): r.neighbour_id for r in nearest_neighbours(points, "id", ["a", "b"], 3).collect()}
+    at = np.array(places)
+    for i, a, b in places[::97] + places[-4:]:
+        far = (at[:, 1] - a) ** 2 + (at[:, 2] - b) ** 2
+        near = [j for j in np.lexsort((at[:, 0], far)) if j != i][:3]
+        assert [found[i, n] for n in (1, 2, 3)] == near
+    assert len(found) == 3 * len(places)

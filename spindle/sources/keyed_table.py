@@ -35,16 +35,17 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def latest_per_key(df: DataFrame, key: str, order: str | None) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` (any row when ``order`` is None).
+def latest_per_key(df: DataFrame, key: str | list[str], order: str | None) -> DataFrame:
+    """One row per ``key`` (one column or more): the row with the greatest ``order`` (any row when ``order`` is None).
 
     Rows tied on ``(key, order)`` must be exact copies. The reduction is a
     grouped ``max_by`` with map-side partial aggregation.
     """
+    keys = [key] if isinstance(key, str) else key
     if order is None:
-        return df.dropDuplicates([key])
+        return df.dropDuplicates(keys)
     cols = df.columns
-    best = df.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_row"))
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_row"))
     return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
@@ -70,7 +71,8 @@ def merge_into(
     """Merge ``batch`` into the keyed table at ``path``, keeping the latest row per key.
 
     ``combine``, when given, decides instead what stays of the stored and
-    delivered rows of the touched partitions; it must keep all columns.
+    delivered rows of the touched partitions; it must keep all columns. Rows
+    reach it in ranges of partition and key, so grouping by both moves none.
 
     Partitions are key ranges of ``key_range`` ids, or ``buckets`` hash
     buckets when given. Only partitions that receive batch rows are
@@ -89,7 +91,7 @@ def merge_into(
     ensure_checkpoint_dir(spark)
     staging = f"{path.rstrip('/')}/_staging/{batch_tag}" if batch_tag else None
     if staging and finished(spark, staging) and not finished(spark, f"{staging}/_applied"):
-        _swap_in(spark.read.parquet(staging), path, key)
+        _swap_in(spark.read.parquet(staging), path)
         spark.createDataFrame([(batch_tag,)], "tag string").write.mode("overwrite").text(f"{staging}/_applied")
     if buckets:
         part = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
@@ -97,30 +99,30 @@ def merge_into(
         part = F.floor(F.col(key) / F.lit(key_range))
     tagged = batch.withColumn(BUCKET_COL, part.cast("bigint"))
     existing = read_or_none(spark, path)
-    combine = combine or (lambda rows: latest_per_key(rows, key, order))
+    combine = combine or (lambda rows: latest_per_key(rows, [BUCKET_COL, key], order))
     if existing is None:
-        merged = combine(tagged)
+        rows = tagged
     else:
         touched = tagged.select(BUCKET_COL).distinct()
         current = existing.join(F.broadcast(touched), BUCKET_COL, "left_semi").select(*tagged.columns)
-        merged = combine(current.unionByName(tagged))
+        rows = current.unionByName(tagged)
+    merged = combine(rows.repartitionByRange(BUCKET_COL, key))
     if staging:
         merged.write.mode("overwrite").parquet(staging)
-        _swap_in(spark.read.parquet(staging), path, key)
+        _swap_in(spark.read.parquet(staging), path)
         _remove(spark, staging)
     else:
-        _swap_in(merged.checkpoint(), path, key)
+        _swap_in(merged.checkpoint(), path)
 
 
-def _swap_in(staged: DataFrame, path: str, key: str) -> None:
+def _swap_in(staged: DataFrame, path: str) -> None:
     """Replace the partitions that ``staged`` has rows for.
 
-    Rows move by partition and key range first, so that a partition gets few
+    Rows were staged in ranges of partition and key, so a partition gets few
     files however many tasks there are.
     """
     (
-        staged.repartitionByRange(BUCKET_COL, key)
-        .write.mode("overwrite")
+        staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COL)
         .parquet(path)

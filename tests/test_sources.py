@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spindle.plans import census, jobs
+from spindle.sources import keyed_table
 from spindle.sources import files
 from spindle.sources.keyed_table import merge_into, read_keyed
 
@@ -307,3 +308,20 @@ def test_a_merge_writes_few_files_per_range(spark, tmp_path):
     ranges = [d for d in os.listdir(path) if d.startswith("_bucket")]
     files = [f for d in ranges for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")]
     assert len(ranges) == 20 and len(files) <= 20 + 8
+
+
+def test_merging_moves_rows_once(spark, tmp_path):
+    plans = []
+
+    def latest(rows):
+        merged = keyed_table.latest_per_key(rows, [keyed_table.BUCKET_COL, "id"], "at")
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return merged
+
+    for at in (1, 2):
+        batch = spark.range(100).selectExpr("id", f"{at}L as at")
+        keyed_table.merge_into(batch, str(tmp_path / "t"), "id", "at", key_range=10, batch_tag=f"b{at}", combine=latest)
+    assert [p.count("Exchange rangepartitioning") for p in plans] == [1, 1]
+    # Only the list of touched partitions is gathered by hash, not the rows by their ids.
+    assert not any(re.search(r"hashpartitioning\([^)]*\bid#", p) for p in plans)
+    assert {(r.id, r.at) for r in keyed_table.read_keyed(spark, str(tmp_path / "t")).collect()} == {(i, 2) for i in range(100)}

@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+#: Rows that one task groups, sorts or joins at once.
+ROWS_PER_PART = 250_000
+
+
+def parts_for(*tables: DataFrame) -> int:
+    """Parts to move the rows of ``tables`` into by a key, so that what one task holds doesn't grow with them."""
+    return max(1, -(-sum(t.count() for t in tables) // ROWS_PER_PART))
+
+
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from spindle.functions.dates import as_timestamp_literal, elapsed_hours, parse_timestamp
 from spindle.operators.relational import aligned_ratio, labelled_union
-from spindle.plans.rentals import film_category_pairs, payments_per_rental, unique_payments, unique_rentals
+from spindle.plans.rentals import film_category_pairs, payments_per_copy, unique_payments, unique_rentals
 
 # Moment at which still-open rentals are judged: the end of the data's range.
 OPEN_RENTALS_AS_OF = dt.datetime(2026, 1, 1)
@@ -72,13 +72,8 @@ def store_category_revenue_share(
     a film in two categories credits both, so shares of a store can add up
     to more than 1.
     """
-    per_rental = payments_per_rental(payment.select("payment_id", "rental_id", "amount"))
-    rentals = unique_rentals(rental.select("rental_id", "inventory_id"))
-    per_copy = (
-        per_rental.join(rentals, "rental_id")
-        .groupBy("inventory_id")
-        .agg(F.sum("revenue").alias("revenue"))
-        .join(inventory.select("inventory_id", "store_id", "film_id"), "inventory_id")
+    per_copy = payments_per_copy(payment.select("payment_id", "rental_id", "amount"), rental).join(
+        inventory.select("inventory_id", "store_id", "film_id"), "inventory_id"
     )
     per_film = per_copy.groupBy("store_id", "film_id").agg(F.sum("revenue").alias("revenue"))
     store_totals = per_film.groupBy("store_id").agg(F.sum("revenue").alias("store_revenue"))
@@ -355,10 +350,8 @@ def revenue_subtotals(payment: DataFrame, rental: DataFrame, inventory: DataFram
     full in the rows of each, but once in rows over all categories, which come from the films.
     """
     month = F.trunc(parse_timestamp("payment_date").cast("date"), "month")
-    paid = payments_per_rental(payment.select("payment_id", "rental_id", "amount", "payment_date"), month).withColumnRenamed("_x0", "month").where("month is not null")
-    copies = unique_rentals(rental.select("rental_id", "inventory_id"))
+    per_copy = payments_per_copy(payment.select("payment_id", "rental_id", "amount", "payment_date"), rental, month=month).where("month is not null")
     sums = F.sum("payments").alias("payments"), F.sum("revenue").alias("revenue")
-    per_copy = paid.join(copies, "rental_id").groupBy("inventory_id", "month").agg(*sums)
     films = per_copy.join(inventory.select("inventory_id", "store_id", "film_id"), "inventory_id").groupBy("store_id", "film_id", "month").agg(*sums)
     every = films.cube("store_id", "month").agg(*sums).withColumns({"category_id": F.lit(None).cast("bigint"), "category_name": F.lit(None).cast("string")})
     names = category.select("category_id", F.col("name").alias("category_name"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindle.operators.relational import parts_for
 from spindle.operators.sequences import max_after_marker, replace_first_max, run_length_encode
 from spindle.plans.rentals import unique_payments
 
@@ -44,7 +45,7 @@ def renter_store_runs(
     rentals = (
         with_block(rental.select("rental_id", "customer_id", "rental_date", "inventory_id"), "customer_id", since, long_history)
         .join(inventory.select("inventory_id", "store_id"), "inventory_id", "left")
-        .repartition("customer_id", "_block")
+        .repartition(parts_for(rental), "customer_id", "_block")
         .dropDuplicates(["customer_id", "_block", "rental_id"])
     )
     runs = run_length_encode(rentals, ["customer_id"], ["rental_date", "rental_id"], "_block", "store_id")
@@ -75,7 +76,7 @@ def max_payment_after_zero(
     ids = F.floor(F.col("payment_id") / F.lit(block_size))
     pays = (
         with_block(payment.select("payment_id", "customer_id", "amount"), "customer_id", ids, long_history)
-        .repartition("customer_id", "_block")
+        .repartition(parts_for(payment), "customer_id", "_block")
         .dropDuplicates(["customer_id", "_block", "payment_id"])
     )
     out = max_after_marker(pays, ["customer_id"], ["payment_id"], "_block", "amount", 0, "max_after_zero")

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle_check import assert_matches, duck
+from spindle.operators import relational
 from spindle.operators.matrices import containment_semi_join, pairwise_distance
 from spindle.operators.sequences import run_length_encode
-from spindle.plans import audience, numeric, series
+from spindle.plans import audience, numeric, rentals, series
 from spindle.sources.tables import Tables
 
 
@@ -222,3 +223,16 @@ def test_a_hot_series_is_spread_over_many_tasks(spark):
     runs = run_length_encode(df.repartition(16, "s", "blk"), ["s"], ["pos"], "blk", "v")
     assert runs.where("s = 1").count() == 20000
     assert runs.where("s = 1").agg(F.max("run_no")).first()[0] == 20000
+
+
+def test_tasks_hold_no_more_rows_of_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_PART", 20)
+    # Made-up payments and rentals, one each.
+    pays = spark.range(1000).selectExpr("id payment_id", "id rental_id", "cast(1 as decimal(7,2)) amount")
+    largest = rentals.payments_per_rental(pays).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest <= 60
+    assert rentals.payments_per_copy(pays, pays.selectExpr("rental_id", "rental_id % 2 inventory_id")).agg(F.sum("payments")).first()[0] == 1000
+    history = spark.range(1000).selectExpr("id rental_id", "id % 500 customer_id", "id inventory_id", "timestamp_ntz '2024-05-01 09:00:00' rental_date")
+    runs = series.renter_store_runs(history, spark.createDataFrame([], "inventory_id long, store_id long"))
+    assert "hashpartitioning(customer_id#" in (plan := runs._jdf.queryExecution().executedPlan().toString()) and ", 50)" in plan
+    assert runs.agg(F.sum("run_length")).first()[0] == 1000

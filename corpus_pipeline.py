@@ -7,21 +7,27 @@ for the next, so a lost executor never costs more than the running stage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.llm import bpe_encoding, exact_duplicates, mixing, near_duplicates, queries, toxicity
 from spindle.session import new_work_dir
+from spindle.sources.files import with_row_number
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """The documents with a number of their own each, and its column; a ``doc_id`` may be missing or repeated.
 
-    They are written with their numbers and read again, so a number never depends on
-    how a later read splits the files. The copy lies below the shared folder.
+    A number never depends on how a later read splits the files: it is made of the row's file
+    and its place there. Only documents that don't come straight from Parquet files are written
+    with their numbers, below the shared folder, and read again.
     """
     row = next(name for name in ("_row" + "_" * i for i in range(len(docs.columns) + 1)) if name not in docs.columns)
-    path = new_work_dir(docs.sparkSession, "numbered")
+    try:
+        return with_row_number(docs, row), row
+    except AnalysisException:
+        path = new_work_dir(docs.sparkSession, "numbered")
     docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     return docs.sparkSession.read.parquet(path), row
 

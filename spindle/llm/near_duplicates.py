@@ -227,6 +227,16 @@ def links_within(members: DataFrame, content: DataFrame, *compare) -> DataFrame:
     return links.union(compared(known.join(most, "group").select("group", "doc_id", "known_id", F.explode(everywhere).alias("block"))))
 
 
+def fewer_links(links: DataFrame) -> DataFrame:
+    """``doc_id, linked_id`` links that connect the same documents as ``links`` do, without repeats.
+
+    Each document keeps the link to the smallest id, and the others it was linked to get one to that id.
+    Near copies share most of these, so a large group has few links more than documents.
+    """
+    ends = links.groupBy("doc_id").agg(F.min("linked_id").alias("least_id"), F.collect_set("linked_id").alias("ends"))
+    return ends.select(F.explode(F.array_union(F.array("doc_id"), F.array_remove("ends", F.col("least_id")))).alias("doc_id"), F.col("least_id").alias("linked_id")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_shingles: int = 2_000_000, block_members: int = 8_192) -> DataFrame:
     """``doc_id, n_shingles, component_id``: groups of documents with like shingle sets.
 
@@ -271,7 +281,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_sh
     buckets = buckets.where("n > 1 and strangers > 0").select("group", F.ceil(F.col("n") / block_members).alias("blocks"))
     packed = bits.select(F.col("first_id").alias("doc_id"), F.unhex(F.concat(*(F.lpad(F.hex(F.col("bits")[i]), 16, "0") for i in range(MINIMA // 32)))).alias("content"))
     others = links_within(left.join(buckets, "group").select("group", "doc_id", "blocks"), packed, _likes, least)
-    edges = like.union(others).distinct().checkpoint()
+    edges = fewer_links(like.union(others)).checkpoint()
     candidates = connected_components(edges.union(edges.select("linked_id", "linked_id")), "doc_id", "linked_id").select("doc_id", F.col("component_id").alias("group"))
 
     sized = candidates.join(unique.select(F.col("first_id").alias("doc_id"), "n_shingles"), "doc_id")

@@ -7,9 +7,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spindle.llm import arrow_text
+from spindle.llm import arrow_text, near_duplicates as near
 from spindle.llm.exact_duplicates import exact_duplicates
 from spindle.llm.near_duplicates import BAND_ROWS, linked_labels, links_within, minima, near_duplicates, shared_shingles
+from spindle.operators.graph import connected_components
 
 
 def exact_by_hand(docs):
@@ -98,3 +99,12 @@ def test_linked_labels_follow_chains():
 def test_empty_tables(no_docs):
     assert exact_duplicates(no_docs).count() == 0
     assert near_duplicates(no_docs).count() == 0
+
+
+def test_a_large_group_needs_few_links(spark):
+    # 500 documents that are each linked with the same 30 others, and two apart from them.
+    links = spark.range(30, 530).selectExpr("id doc_id", "explode(sequence(0L, 29L)) linked_id").union(spark.sql("select 901L, 900L"))
+    fewer = near.fewer_links(links)
+    assert fewer.count() == 500 + 29 + 1
+    found = connected_components(fewer.union(fewer.select("linked_id", "linked_id")), "doc_id", "linked_id").collect()
+    assert {(r.component_id, r.component_size) for r in found} == {(0, 530), (900, 2)}

@@ -61,3 +61,12 @@ def test_no_text_is_lost_when_files_are_split_anew(spark, tmp_path):
             assert kept.select("text").distinct().count() >= least
         finally:
             spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+
+
+def test_documents_from_files_are_not_copied_to_number_them(spark, tmp_path, monkeypatch):
+    # Made-up texts, each twice.
+    texts = spark.range(200).selectExpr("id doc_id", "concat_ws(' ', transform(sequence(1, 9), x -> hash(id % 100, x))) text", "'a' source")
+    texts.repartition(3).write.parquet(f"{tmp_path}/in")
+    monkeypatch.setattr(corpus_pipeline, "new_work_dir", lambda *_: pytest.fail("a copy is written"))
+    for stage in (corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates):
+        assert stage(spark, spark.read.parquet(f"{tmp_path}/in"), "").count() == 100

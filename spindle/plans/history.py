@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql.window import Window
 
 from spindle.functions.dates import elapsed_hours, parse_timestamp
 from spindle.plans.rentals import payments_per_rental, unique_payments, unique_rentals
-from spindle.sources.keyed_table import BUCKET_COL, DEFAULT_KEY_RANGE, finished, latest_per_key, merge_into, read_or_none
+from spindle.sources.keyed_table import BUCKET_COL, finished, latest_per_key, merge_into, read_or_none
 
 # ---------------------------------------------------------------- wide rental table
 
@@ -170,38 +172,78 @@ FROM p ASOF LEFT JOIN o ON o.rental_id = p.rental_id AND o.last_update <= p.paid
 TOTALS_SCHEMA = "store_id bigint, rental_month date, rentals bigint, payments bigint, revenue decimal(17,2)"
 
 
-def refresh_store_revenue(versions: DataFrame, inventory: DataFrame, paid: DataFrame, path: str, batch_tag: str) -> DataFrame:
+VERSIONS_SCHEMA = (
+    "rental_id bigint, version struct<at:timestamp_ntz,changed:boolean,change_id:bigint>, deleted boolean, "
+    "inventory_id bigint, rental_date timestamp_ntz, return_date timestamp_ntz"
+)
+
+
+@contextmanager
+def _delivered_versions(spark: SparkSession, path: str, parts: int) -> Iterator[str]:
+    """The name, for a while, of the table at ``path/versions``, a folder per delivery, each in ``parts`` buckets of rentals.
+
+    Rows of a rental stand in one bucket, so joins and groups by rental move none.
+    """
+    name = f"rental_versions_{uuid.uuid4().hex}"
+    spark.sql(
+        f"CREATE TABLE {name} ({VERSIONS_SCHEMA}, delivery string) USING parquet PARTITIONED BY (delivery) "
+        f"CLUSTERED BY (rental_id) INTO {int(parts)} BUCKETS LOCATION '{path}/versions'"
+    )
+    try:
+        if read_or_none(spark, f"{path}/versions") is not None:
+            spark.catalog.recoverPartitions(name)
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE {name}")  # the files stay
+
+
+def refresh_store_revenue(versions: DataFrame, inventory: DataFrame, paid: DataFrame, path: str, batch_tag: str, parts: int = 200) -> DataFrame:
     """Take delivered ``versions`` of rentals into the tables below ``path``; return rentals and revenue per store and month.
 
-    ``rentals`` holds the current version of each rental, deleted ones included, so that a late
-    older one changes nothing. For every rental that a delivery changes, what its old version
-    added to the totals is taken away and what the new one adds is put in; ``changes`` keeps
-    these differences per delivery, and ``totals`` is their sum. ``paid`` has the payments and
-    revenue of each rental.
+    ``versions`` keeps the latest version of each rental in each delivery, deleted ones
+    included, so that a late older one changes nothing; a delivery adds its own rows and rewrites
+    none. For every rental that a delivery changes, what its old version added to the totals is
+    taken away and what the new one adds is put in; ``changes`` keeps these differences per
+    delivery, and ``totals`` is their sum. ``paid`` has the payments and revenue of each rental.
+    Rentals are kept in ``parts`` parts, which must be the same for every delivery.
 
-    The differences are written before the rentals are merged, and only once per
-    ``batch_tag``, so a run that died anywhere can be repeated. Deliveries may come in any order
-    and more than once, also under another tag.
+    A delivery counts once per ``batch_tag``, so a run that died anywhere can be repeated.
+    Deliveries may come in any order and more than once, also under another tag.
     """
     spark = versions.sparkSession
-    current, changes = f"{path}/rentals", f"{path}/changes"
-    latest = latest_per_key(versions, "rental_id", "version")
+    changes = f"{path}/changes"
     if not finished(spark, f"{changes}/{batch_tag}"):
-        new = latest.withColumn(BUCKET_COL, F.floor(F.col("rental_id") / DEFAULT_KEY_RANGE))
-        held = read_or_none(spark, current)
-        if held is None:
-            changed = new.withColumn("old", F.lit(None).cast("struct<inventory_id:bigint,rental_date:timestamp_ntz,deleted:boolean>"))
-        else:
-            old = held.select(BUCKET_COL, "rental_id", F.col("version").alias("old_version"), F.struct("inventory_id", "rental_date", "deleted").alias("old"))
-            changed = new.join(old, [BUCKET_COL, "rental_id"], "left").where("old_version is null or version > old_version")
-        sides = F.array(F.struct(F.lit(1).alias("sign"), F.struct("inventory_id", "rental_date", "deleted").alias("v")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("v")))
-        moved = changed.select("rental_id", F.explode(sides).alias("side")).select("rental_id", "side.sign", "side.v.*").where("not deleted")
-        counted = moved.join(inventory.select("inventory_id", "store_id"), "inventory_id").join(paid, "rental_id", "left")
-        signed = {"rentals": F.lit(1), "payments": F.coalesce("payments", F.lit(0)), "revenue": F.coalesce("revenue", F.lit(0))}
-        sums = [F.sum(F.col("sign") * value).cast("decimal(17,2)" if name == "revenue" else "bigint").alias(name) for name, value in signed.items()]
-        counted.groupBy("store_id", F.trunc("rental_date", "month").alias("rental_month")).agg(*sums).write.mode("overwrite").parquet(f"{changes}/{batch_tag}")
-    merge_into(latest, current, "rental_id", "version", batch_tag=batch_tag)
+        with _delivered_versions(spark, path, parts) as table:
+            columns = [c for c in spark.table(table).columns if c != "delivery"]
+            latest = latest_per_key(versions.select(*columns).repartition(parts, "rental_id"), "rental_id", "version")
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (delivery = :tag) SELECT * FROM {{latest}}", args={"tag": batch_tag}, latest=latest)
+            new = spark.table(table).where(F.col("delivery") == batch_tag)
+            held = spark.table(table).where(F.col("delivery") != batch_tag).join(new.select("rental_id"), "rental_id", "left_semi")
+            value = F.struct("inventory_id", "rental_date", "deleted")
+            old = held.groupBy("rental_id").agg(F.max(F.struct("version", value.alias("value"))).alias("old"))
+            changed = new.join(old, "rental_id", "left").where("old is null or version > old.version")
+            sides = F.array(F.struct(F.lit(1).alias("sign"), value.alias("v")), F.struct(F.lit(-1).alias("sign"), F.col("old.value").alias("v")))
+            moved = changed.select("rental_id", F.explode(sides).alias("side")).select("rental_id", "side.sign", "side.v.*").where("not deleted")
+            signed = {"rentals": F.lit(1), "payments": F.coalesce("payments", F.lit(0)), "revenue": F.coalesce("revenue", F.lit(0))}
+            sums = [F.sum(F.col("sign") * value).alias(name) for name, value in signed.items()]
+            month = F.trunc("rental_date", "month").alias("rental_month")
+            per_copy = moved.join(paid, "rental_id", "left").groupBy("inventory_id", month).agg(*sums)
+            counted = per_copy.join(inventory.select("inventory_id", "store_id"), "inventory_id")
+            _sums(counted).write.mode("overwrite").parquet(f"{changes}/{batch_tag}")
     every = spark.read.schema(TOTALS_SCHEMA).option("recursiveFileLookup", "true").parquet(changes)
-    sums = F.sum("rentals").alias("rentals"), F.sum("payments").alias("payments"), F.sum("revenue").cast("decimal(17,2)").alias("revenue")
-    every.groupBy("store_id", "rental_month").agg(*sums).where("rentals > 0").write.mode("overwrite").parquet(f"{path}/totals")
+    _sums(every).where("rentals > 0").write.mode("overwrite").parquet(f"{path}/totals")
     return spark.read.schema(TOTALS_SCHEMA).parquet(f"{path}/totals")
+
+
+def _sums(counted: DataFrame) -> DataFrame:
+    """Rentals, payments and revenue per store and month."""
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in (("rentals", "bigint"), ("payments", "bigint"), ("revenue", "decimal(17,2)"))]
+    return counted.groupBy("store_id", "rental_month").agg(*sums)
+
+
+def write_current_rentals(spark: SparkSession, path: str, parts: int = 200) -> DataFrame:
+    """Write the current version of each rental that is not deleted, from all deliveries, to ``path/rentals`` and return them."""
+    with _delivered_versions(spark, path, parts) as table:
+        latest = latest_per_key(spark.table(table).drop("delivery"), "rental_id", "version")
+        latest.where("not deleted").drop("deleted").write.mode("overwrite").parquet(f"{path}/rentals")
+    return spark.read.parquet(f"{path}/rentals")

@@ -1,7 +1,9 @@
 import datetime as dt
+from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from oracle_check import assert_matches
 from spindle.functions.dates import parse_timestamp
@@ -59,3 +61,30 @@ def test_nearest_points_of_a_dense_crowd_and_far_ones(spark):
         near = [j for j in np.lexsort((at[:, 0], far)) if j != i][:3]
         assert [found[i, n] for n in (1, 2, 3)] == near
     assert len(found) == 3 * len(places)
+
+
+def test_a_delivery_of_changes_rewrites_no_earlier_rows(spark, tmp_path):
+    def versions(*rows):
+        changes = "change_id long, rental_id long, op string, inventory_id long, last_update timestamp_ntz"
+        df = spark.createDataFrame([(*r[:4], dt.datetime(2024, 1, r[4])) for r in rows], changes)
+        return history.recorded_versions(None, df.withColumns({"rental_date": F.lit("2024-01-01").cast("timestamp_ntz"), "return_date": F.lit(None).cast("timestamp_ntz")}))
+
+    inventory = spark.createDataFrame([(1, 1), (2, 2)], "inventory_id long, store_id long")
+    paid = spark.createDataFrame([(1, Decimal(5), 1), (2, Decimal(7), 2)], "rental_id long, revenue decimal(17,2), payments long")
+    deliveries = [
+        ("first", versions((1, 1, "insert", 1, 1), (2, 2, "insert", 1, 1), (3, 3, "insert", 2, 1)), {(1, 2, 3, 12), (2, 1, 0, 0)}),
+        ("moved", versions((5, 1, "update", 2, 5)), {(1, 1, 2, 7), (2, 2, 1, 5)}),
+        ("late", versions((4, 1, "update", 1, 3)), {(1, 1, 2, 7), (2, 2, 1, 5)}),
+        ("gone", versions((6, 2, "delete", 1, 6)), {(2, 2, 1, 5)}),
+        ("gone", versions((6, 2, "delete", 1, 6)), {(2, 2, 1, 5)}),
+        ("late again", versions((2, 2, "insert", 1, 1), (4, 1, "update", 1, 3)), {(2, 2, 1, 5)}),
+    ]
+    written = set()
+    for tag, delivered, expected in deliveries:
+        totals = history.refresh_store_revenue(delivered, inventory, paid, str(tmp_path), tag, 3)
+        assert {(r.store_id, r.rentals, r.payments, r.revenue) for r in totals.collect()} == expected
+        files = {f for f in tmp_path.rglob("part-*") if f.parent.name != "totals"}
+        assert written <= files
+        written = files
+    assert {(r.rental_id, r.inventory_id) for r in history.write_current_rentals(spark, str(tmp_path), 3).collect()} == {(1, 2), (3, 2)}
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("rental_versions_")]

@@ -82,7 +82,8 @@ def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of each page."""
-    return main_text.main_text(_table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    found = main_text.main_text(_table(spark, base_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "repeated_words")
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -243,6 +243,34 @@ def test_a_notice_on_ten_pages_goes_whatever_the_size_of_the_host(spark, size):
     assert {r.page_id: r.text for r in found} == {i: f"own{i} words of page{i}" for i in range(size)}
 
 
+def test_marked_pages_show_what_a_host_repeats(spark):
+    # Made-up pages: a notice stands around one article and on a page without any; two articles share a passage.
+    notice, passage = (" ".join(f"{name}{i}" for i in range(20)) for name in ("notice", "passage"))
+    rows = [
+        (1, "http://a.org/1", f"<p>{notice}</p><article><p>first {passage}</article>"),
+        (2, "http://a.org/2", f"<article><p>{passage} second</article>"),
+        (3, "http://a.org/3", f"<p>{notice}</p><p>third"),
+        (4, "http://b.org/1", f"<p>{notice}</p><p>fourth"),
+    ]
+    found = {r.page_id: (r.text, r.repeated_words) for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: (f"first {passage}", 40), 2: (f"{passage} second", 20), 3: ("third", 20), 4: (f"{notice}\n\nfourth", 0)}
+
+
+def test_repeated_runs_are_those_of_a_plain_search(spark):
+    # Made-up pages of few different words, so that runs of all lengths repeat within and between pages.
+    dice = random.Random(5)
+    passages = [[f"w{dice.randrange(40)}" for _ in range(dice.randrange(5, 40))] for _ in range(12)]
+    texts = [[w for _ in range(6) for w in dice.choice(passages) + [f"w{dice.randrange(40)}"] * dice.randrange(3)] for _ in range(30)]
+    runs = [{tuple(t[i : i + 16]) for i in range(len(t) - 15)} for t in texts]
+    expected = {}
+    for n, text in enumerate(texts):
+        others = set().union(*(r for m, r in enumerate(runs) if m != n and m % 3 == n % 3))
+        gone = {j for i in range(len(text) - 15) if tuple(text[i : i + 16]) in others for j in range(i, i + 16)}
+        expected[n] = (" ".join(w for i, w in enumerate(text) if i not in gone), len(gone))
+    pages = spark.createDataFrame([(n, f"http://host{n % 3}.org/{n}", f"<p>{' '.join(t)}</p>") for n, t in enumerate(texts)], "page_id long, url string, html string")
+    assert {r.page_id: (r.text, r.repeated_words) for r in main_text(pages).collect()} == expected
+
+
 def test_pages_with_and_without_an_article(spark):
     menu = " ".join(f"item{i}" for i in range(20))
     rows = [(1, "http://a.org/1", PAGE), (2, "http://b.org/1", f"<div>{menu}</div><p>own words"), (3, "http://b.org/2", f"<div>{menu}</div><p>other words"), (4, None, None), (None, "x", ""), (5, None, "plain")]

films_rented_together: make film pairs in parts sized by their number

Symptom: Counting pairs of films spilled to disk, as one task held millions of different pairs.
Evidence: Over 2.1 million rentals, 9 tasks made 30.6 million pairs, of which 29.1 million were still different after each task had merged its own; the largest task held 436 MB and 111 MB were spilled.
Fix: Renters are spread over parts of about 250,000 pairs each, counted beforehand. Where pairs repeat a lot, the planner still chooses the parts, since large tasks then merge most of them.
Effect: at 1 GB of input CPU 1604 -> 1219 s, shuffle 6.11 -> 6.94 GB, spill 2.16 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 46 -> 10 s, peak JVM execution memory of a task 1342 -> 604 MB; at 6 GB of input CPU 10295 -> 7931 s, shuffle 48.42 -> 54.34 GB, spill 15.04 -> 0.10 GB, read 0.89 -> 0.89 GB, longest task 100 -> 50 s, peak JVM execution memory of a task 3389 -> 1007 MB.

@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from spindle.functions.dates import MICROS_PER_HOUR, micros_between, wall_micros
 from spindle.functions.text import WHITESPACE
 from spindle.operators.graph import connected_components, shared_group_rank
+from spindle.operators.relational import ROWS_PER_PART
 from spindle.plans.rentals import film_actor_pairs, unique_rentals
 from spindle.session import ensure_checkpoint_dir
 
@@ -92,6 +93,16 @@ FROM s GROUP BY customer_id, spell
 """
 
 
+def _pair_parts(renters: DataFrame, films: int) -> int | None:
+    """Parts to spread ``renters`` over so that none makes too many pairs of their ``count`` films at once.
+
+    A task holds each different pair once. If there are more pairs than ``films`` can form, they
+    repeat, and large tasks send fewer of them on; the planner then chooses the parts (None).
+    """
+    pairs = renters.agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0] or 0
+    return -(-pairs // ROWS_PER_PART) if 0 < pairs < films * (films - 1) // 2 else None
+
+
 def films_rented_together(rental: DataFrame, inventory: DataFrame, min_renters: int = 20) -> DataFrame:
     """Every set of two or more films that at least ``min_renters`` renters have all rented, and how many have.
 
@@ -108,8 +119,13 @@ def films_rented_together(rental: DataFrame, inventory: DataFrame, min_renters:
     rented = pairs.join(often, "film_id").select("renter", "film_id").checkpoint()
 
     few = min_renters // 2
-    busiest = rented.groupBy("renter").count().orderBy(F.desc("count"), "renter").limit(few).select("renter").checkpoint()
+    films = rented.groupBy("renter").count().checkpoint()
+    busiest = films.orderBy(F.desc("count"), "renter").limit(few).select("renter").checkpoint()
     others = rented.join(F.broadcast(busiest), "renter", "left_anti")
+    catalogue = rented.agg(F.approx_count_distinct("film_id")).first()[0]
+    parts = _pair_parts(films.join(F.broadcast(busiest), "renter", "left_anti"), catalogue)
+    if parts:
+        others = others.repartition(parts, "renter")
     first, second = (others.select("renter", F.col("film_id").alias(x)) for x in ("film", "next"))
     sets = first.join(second, "renter").where("film < next").groupBy("film", "next").agg(F.count("*").alias("renters")).where(F.col("renters") >= min_renters - few)
     theirs = rented.join(F.broadcast(busiest), "renter", "left_semi").groupBy("film_id").agg(F.collect_list("renter").alias("who"))

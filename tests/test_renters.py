@@ -80,6 +80,22 @@ def test_film_sets_with_a_renter_of_most_films(spark):
     assert found == {(i, i + 1): 2 for i in range(n - 1)}
 
 
+def test_pairs_that_seldom_repeat_are_made_in_small_parts(spark):
+    renters = spark.range(1000).selectExpr("id renter", "101L count")  # 5,050 pairs each
+    assert audience._pair_parts(renters, 10_000) == 21
+    assert audience._pair_parts(renters, 2000) is None
+    assert audience._pair_parts(renters.limit(0), 10_000) is None
+
+
+def test_film_sets_with_repeated_rentals_and_no_customer(spark):
+    # Copies 0 to 2 are of films 0 to 2, copy 3 is of film 0 too, copy 9 is unknown; one renter has no id.
+    rows = [(c, i) for c in (None, None, 1, 2) for i in (0, 1, 3)] + [(1, 2), (2, 2), (2, 9), (3, 9)]
+    rental = spark.createDataFrame(rows, "customer_id bigint, inventory_id bigint")
+    inventory = spark.createDataFrame([(0, 0), (1, 1), (2, 2), (3, 0)], "inventory_id bigint, film_id bigint")
+    found = {tuple(r.films): r.renters for r in audience.films_rented_together(rental, inventory, 2).collect()}
+    assert found == {(0, 1): 3, (0, 2): 2, (1, 2): 2, (0, 1, 2): 2}
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
